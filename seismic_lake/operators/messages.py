@@ -52,9 +52,18 @@ def latest_by_id(messages: DataFrame) -> DataFrame:
     Carries ``updated_ms``, ``message_id`` and the set of message ids seen, so a
     later batch can be merged with :func:`merge_latest`.
     """
-    rows = _revision_rows(messages)
+    return _revision_rows(messages).groupBy("id").agg(*latest_aggregates())
+
+
+def latest_aggregates() -> list[F.Column]:
+    """Aggregates of revision rows that :func:`latest_by_id` keeps per id."""
     best = F.max(F.struct(F.col("updated_ms"), F.col("message_id"), *[F.col(c) for c in EVENT_COLUMNS]))
-    return rows.groupBy("id").agg(best.alias("_b"), F.collect_set("message_id").alias("message_ids"))
+    return [best.alias("_b"), F.collect_set("message_id").alias("message_ids")]
+
+
+def revision_rows(messages: DataFrame) -> DataFrame:
+    """Well-formed messages with ``updated_ms`` and ``time_ms`` and the event columns."""
+    return _revision_rows(messages)
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:

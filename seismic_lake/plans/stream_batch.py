@@ -98,6 +98,11 @@ def _double(t: str) -> str:
     return f"(CASE WHEN regexp_matches({t}, {_NUMBER}) THEN TRY_CAST({t} AS DOUBLE) END)"
 
 
+def float_sql(t: str) -> str:
+    """DuckDB expression: numeric text to FLOAT, NULL unless a finite decimal number."""
+    return _float(t)
+
+
 def _float(t: str) -> str:
     d = _double(t)
     return f"(CASE WHEN isfinite({d}) THEN {d}::FLOAT END)"
@@ -136,7 +141,8 @@ def _event_select(prefix: str = "properties") -> str:
     return ", ".join(cols)
 
 
-_WELL_FORMED = f"SELECT * FROM quake_features WHERE len({_REASONS}) = 0"
+WELL_FORMED_SQL = f"SELECT * FROM quake_features WHERE len({_REASONS}) = 0"
+_WELL_FORMED = WELL_FORMED_SQL
 
 FLATTEN_FEATURES_SQL = f"SELECT message_id, id, {_event_select()} FROM ({_WELL_FORMED})"
 
