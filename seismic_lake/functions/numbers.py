@@ -14,18 +14,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _as_double(text: Column) -> Column:
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+def _finite(text: Column) -> Column:
+    """The text as a double when it is a finite decimal number, else NULL."""
+    d = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def loose_float(text: Column | str) -> Column:
     """Numeric text to double, then rounded to float; NULL for anything else."""
-    d = _as_double(_col(text))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d).cast("float")
+    return _finite(_col(text)).cast("float")
 
 
 def bad_number(text: Column | str) -> Column:
     """True when the text is present but not a finite decimal number."""
     t = _col(text)
-    d = _as_double(t)
-    return t.isNotNull() & (d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(float("inf"))))
+    return t.isNotNull() & _finite(t).isNull()

@@ -8,6 +8,8 @@ then flattened by the same expressions, so both paths convert alike.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,21 @@ _JSON_OPTIONS = {
 }
 
 
+def _parse_columns(b: Column) -> tuple[Column, Column]:
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), b, F.lit("}")), _WRAPPED_SCHEMA, _JSON_OPTIONS)
+    elements = F.from_json(F.concat(F.lit("["), b, F.lit("]")), _ELEMENTS_SCHEMA, _JSON_OPTIONS)
+    return wrapped, F.size(elements)
+
+
+def _one_object(wrapped: Column, n_elements: Column) -> Column:
+    return (
+        wrapped.isNotNull()
+        & wrapped["_corrupt_record"].isNull()
+        & wrapped["v"].isNotNull()
+        & F.coalesce(n_elements == 1, F.lit(False))
+    )
+
+
 def parse_body(body: Column | str = "body") -> tuple[Column, Column]:
     """Parse a reply body; returns ``(document, is_one_object)``.
 
@@ -50,15 +67,8 @@ def parse_body(body: Column | str = "body") -> tuple[Column, Column]:
     one JSON object, bare ``NaN`` tokens included.
     """
     b = F.col(body) if isinstance(body, str) else body
-    wrapped = F.from_json(F.concat(F.lit('{"v":'), b, F.lit("}")), _WRAPPED_SCHEMA, _JSON_OPTIONS)
-    elements = F.from_json(F.concat(F.lit("["), b, F.lit("]")), _ELEMENTS_SCHEMA, _JSON_OPTIONS)
-    ok = (
-        wrapped.isNotNull()
-        & wrapped["_corrupt_record"].isNull()
-        & wrapped["v"].isNotNull()
-        & F.coalesce(F.size(elements) == 1, F.lit(False))
-    )
-    return wrapped["v"], ok
+    wrapped, n = _parse_columns(b)
+    return wrapped["v"], _one_object(wrapped, n)
 
 
 def classify_replies(replies: DataFrame) -> DataFrame:
@@ -66,19 +76,27 @@ def classify_replies(replies: DataFrame) -> DataFrame:
 
     ``reply_reason`` is the first of ``http_status``, ``empty_body`` and
     ``invalid_json`` that applies, or NULL for a landable reply.  ``doc`` is
-    NULL unless the reply is landable.
+    NULL unless the reply is landable.  The body is parsed in a projection of
+    its own, so each parse runs once per reply.
     """
-    doc, ok = parse_body("body")
+    wrapped, n = _parse_columns(F.col("body"))
+    # Filters on the verdict would otherwise be pushed below this projection
+    # with the parse inlined into them, parsing every body twice (and before
+    # any repartition).  Spark does not push filters through observed metrics,
+    # so the reply count observed here also keeps the parse in one place.
+    parsed = replies.withColumns({"_w": wrapped, "_n": n}).observe(
+        f"replies_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("replies"))
     bad_status = F.col("http_status").isNull() | (F.col("http_status") != 200)
     empty = F.col("body").rlike(r"(?U)\A\s*\z")
+    reason = (
+        F.when(bad_status, F.lit("http_status"))
+        .when(empty, F.lit("empty_body"))
+        .when(~_one_object(F.col("_w"), F.col("_n")), F.lit("invalid_json"))
+    )
     return (
-        replies.withColumn("_doc", doc).withColumn("_ok", ok)
-        .withColumn("reply_reason",
-                    F.when(bad_status, F.lit("http_status"))
-                    .when(empty, F.lit("empty_body"))
-                    .when(~F.col("_ok"), F.lit("invalid_json")))
-        .withColumn("doc", F.when(F.col("reply_reason").isNull(), F.col("_doc")))
-        .drop("_doc", "_ok")
+        parsed.withColumn("reply_reason", reason)
+        .withColumn("doc", F.when(F.col("reply_reason").isNull(), F.col("_w")["v"]))
+        .drop("_w", "_n")
     )
 
 

@@ -19,7 +19,7 @@ from seismic_lake.operators import documents as D
 from seismic_lake.operators.features import classify_replies, n_features, parse_body
 from seismic_lake.schemas import EVENT_COLUMNS
 from seismic_lake.sources import landing as L
-from seismic_lake.sources.tables import ensure_checkpoint_dir, read_table, run_dir
+from seismic_lake.sources.tables import ensure_checkpoint_dir, read_table, run_dir, spread
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,8 @@ class RunFailed(RuntimeError):
 
 def replies(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
     """Fetched replies with the feed of their endpoint."""
-    return D.with_feed(read_table(spark, root, "feed_documents"), read_table(spark, root, "feed_sources"), feed)
+    docs = spread(read_table(spark, root, "feed_documents"), "doc_id")
+    return D.with_feed(docs, read_table(spark, root, "feed_sources"), feed)
 
 
 def _keys(df: DataFrame) -> list[tuple[str, int, str]]:
@@ -200,7 +201,7 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
 
 def verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every fetched reply with its parse and verdict."""
-    return D.with_verdicts(read_table(spark, root, "feed_documents"))
+    return D.with_verdicts(spread(read_table(spark, root, "feed_documents"), "doc_id"))
 
 
 def raw_json_scan(spark: SparkSession, root: str) -> DataFrame:

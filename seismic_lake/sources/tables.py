@@ -20,6 +20,18 @@ _DECLARED = {
 }
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` over all cores when it arrives in fewer partitions.
+
+    A reply body is parsed whole in one task, so a few large files would
+    leave most cores idle; inputs already split wider are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
