@@ -2,7 +2,7 @@
 
 Alternates the large-star and small-star steps of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (SoCC 2014), which converge in O(log^2 n)
-rounds.  Each round is checkpointed to the shared folder, so the plan stays
+rounds.  Each round is written to the shared folder, so the plan stays
 short and a lost executor only repeats the current round.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seismic_lake.sources.tables import materialize
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -36,7 +38,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.count() == b.count() and a.exceptAll(b).isEmpty()
+    """Whether two distinct edge lists are equal, in one job."""
+    x = a.select("u", "v", F.lit(True).alias("_a"))
+    y = b.select("u", "v", F.lit(True).alias("_b"))
+    return x.join(y, ["u", "v"], "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -44,12 +49,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     ``edges`` has long columns ``u`` and ``v``.  Returns ``node`` and
     ``component``; nodes without edges are their own components and are not
-    listed.  Needs a checkpoint folder on the SparkContext.
+    listed.
     """
-    cur = edges.where(F.col("u") != F.col("v")).select(
-        F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct().checkpoint()
+    cur = materialize(edges.where(F.col("u") != F.col("v")).select(
+        F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "edges")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(cur)).checkpoint()
+        nxt = materialize(_small_star(_large_star(cur)), "edges")
         if _same(cur, nxt):
             break
         cur = nxt

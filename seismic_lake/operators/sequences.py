@@ -1,178 +1,245 @@
 """Aftershock sequences: events chained within 10 km and 24 hours of each other.
 
-Two events are linked when their haversine distance is at most ``radius_km``
-and their UTC times differ by at most ``window_s``; a sequence is a connected
-component of those links.
-
-The plan never pairs up the events of one place and day:
-
-1. Events are grouped by (grid cell, UTC day).  Cells are at most
-   ``CELL_KM`` tall and wide, so any two events of a group lie within
-   ``2 * CELL_KM <= radius_km`` of each other and less than a day apart: a
-   group is a clique and becomes a single graph node, however many events
-   a swarm puts into it.
-2. Groups of one cell on consecutive days are linked when the later group's
-   first event is within the window of the earlier group's last one.
-3. Groups of different cells are linked through event pairs.  An event is
-   sent only to the neighbouring cells whose box is within reach of it, and
-   each surviving pair reduces to one edge between groups before the shuffle.
-4. Components of the group graph come from :func:`connected_components`.
+Two events are linked when their haversine distance is at most ``RADIUS_KM``
+and their UTC times differ by at most ``WINDOW_S``; a sequence is a connected
+component of those links.  The plan never pairs up the events of a dense
+place and day:
+
+1. Events are grouped by (grid cell, UTC day).  A cell is at most
+   ``CELL_KM`` tall and wide, so two events of one group are within
+   ``2 * CELL_KM`` and less than a day apart: every group is a clique and
+   becomes one graph node, however many events a swarm puts into it.
+2. Pairs of occupied cells within reach are classified from their corners.
+   When every point of one cell is within the radius of every point of the
+   other, their groups link on the time test alone, which the groups' first
+   and last times decide.  These links give first components.
+3. Only cell pairs on the edge of the radius need event pairs, and only for
+   groups that step 2 left in different components; in a swarm, step 2 has
+   already merged nearly everything.
+4. Components of both steps come from :func:`connected_components`.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismic_lake.operators.graph import connected_components
+from seismic_lake.sources.tables import materialize
 
 EARTH_RADIUS_KM = 6371.0
 RADIUS_KM = 10.0
 WINDOW_S = 24 * 3600
 
-# Height and width of a grid cell, so that two points of one cell are closer than
-# the link radius: along a meridian plus along a parallel is at most 2 * CELL_KM.
-CELL_KM = 4.9
+# Height and width of a grid cell: two points of one cell are within
+# 2 * CELL_KM (along a meridian, then along a parallel), below the radius.
+CELL_KM = 2.5
+# Cell pairs whose bound on the farthest distance comes this close to the
+# radius are checked event by event, which absorbs rounding in the bound.
+_SURE_MARGIN_KM = 0.001
+# Near the poles cells grow wide; they are always checked event by event.
+_POLAR_LAT = 85.0
 
 _CELL_LAT_DEG = math.degrees(CELL_KM / EARTH_RADIUS_KM)
-# Slack on the point-to-box reach test, far above the error of clamping onto a
-# box a few kilometres wide; it only admits a few more pairs to the exact test.
-_REACH_SLACK_KM = 0.5
+_REACH_LAT_DEG = math.degrees(RADIUS_KM / EARTH_RADIUS_KM)
+_REACH_BANDS = math.ceil(_REACH_LAT_DEG / _CELL_LAT_DEG) + 1
 _DAY_OFFSET = 1 << 19
 
 
-def _rad(c):
-    return F.radians(c)
-
-
-def haversine_km(lat1, lon1, lat2, lon2) -> F.Column:
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance in km between two points given in degrees."""
-    dlat = _rad(lat2 - lat1)
-    dlon = _rad(lon2 - lon1)
-    h = F.pow(F.sin(dlat / 2), 2) + F.cos(_rad(lat1)) * F.cos(_rad(lat2)) * F.pow(F.sin(dlon / 2), 2)
+    dlat = F.radians(lat2 - lat1)
+    dlon = F.radians(lon2 - lon1)
+    h = F.pow(F.sin(dlat / 2), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
-def _band(lat) -> F.Column:
+def _band(lat: Column) -> Column:
     return F.floor(lat / F.lit(_CELL_LAT_DEG)).cast("int")
 
 
-def _band_width_deg(band) -> F.Column:
-    """Longitude width of the cells in a latitude band (widest parallel counts)."""
+def _width_deg(band: Column) -> Column:
+    """Longitude width of the cells of a latitude band (its widest parallel counts)."""
     near = F.least(F.abs(band), F.abs(band + 1)) * F.lit(_CELL_LAT_DEG)
-    cos_max = F.greatest(F.cos(F.radians(near)), F.lit(1e-12))
+    cos_max = F.greatest(F.cos(F.radians(F.least(near, F.lit(90.0)))), F.lit(1e-12))
     return F.least(F.lit(360.0), F.degrees(F.lit(CELL_KM / EARTH_RADIUS_KM) / cos_max))
 
 
-def _n_cells(band) -> F.Column:
-    return F.ceil(F.lit(360.0) / _band_width_deg(band)).cast("int")
+def _n_cells(band: Column) -> Column:
+    return F.ceil(F.lit(360.0) / _width_deg(band)).cast("int")
 
 
-def _cell_index(lon, band) -> F.Column:
-    return F.floor(F.pmod(lon + F.lit(180.0), F.lit(360.0)) / _band_width_deg(band)).cast("int")
+def _cell(lon: Column, band: Column) -> Column:
+    return F.floor(F.pmod(lon + F.lit(180.0), F.lit(360.0)) / _width_deg(band)).cast("int")
 
 
-def _node_id(band, cell, day) -> F.Column:
-    return (((band.cast("long") + 4096) * 16384 + cell.cast("long")) * (1 << 20)
+def _node(band: Column, cell: Column, day: Column) -> Column:
+    return (((band.cast("long") + 4096) * 262144 + cell.cast("long")) * (1 << 20)
             + day.cast("long") + _DAY_OFFSET)
 
 
 def _points(latest: DataFrame) -> DataFrame:
-    t = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
-                         F.try_to_timestamp(F.col("time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
-    lat = F.col("geometry.latitude").cast("double")
-    lon = F.col("geometry.longitude").cast("double")
+    utc = F.try_to_timestamp(F.col("time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    t = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), utc)
     pts = (
-        latest.select("net", "code", t.alias("t"), lat.alias("lat"), lon.alias("lon"))
+        latest.select("net", "code", t.alias("t"),
+                      F.col("geometry.latitude").cast("double").alias("lat"),
+                      F.col("geometry.longitude").cast("double").alias("lon"))
         .where(F.col("t").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .withColumn("band", _band(F.col("lat")))
-        .withColumn("cell", _cell_index(F.col("lon"), F.col("band")))
+        .withColumn("cell", _cell(F.col("lon"), F.col("band")))
         .withColumn("day", F.floor(F.col("t") / WINDOW_S).cast("long"))
     )
-    return pts.withColumn("node", _node_id(F.col("band"), F.col("cell"), F.col("day")))
-
-
-def _reach_cells(pts: DataFrame) -> DataFrame:
-    """Each point with every other cell whose box lies within reach of it."""
-    dlat = math.degrees(RADIUS_KM / EARTH_RADIUS_KM)
-    lat, lon = F.col("lat"), F.col("lon")
-    far_lat = F.least(F.lit(90.0), F.abs(lat) + F.lit(dlat))
-    ratio = F.lit(math.sin(RADIUS_KM / EARTH_RADIUS_KM)) / F.greatest(F.cos(F.radians(far_lat)), F.lit(1e-12))
-    dlon = F.when(ratio >= 1, F.lit(180.0)).otherwise(F.degrees(F.asin(ratio)))
-    bands = F.sequence(_band(F.greatest(F.lit(-89.999999), lat - F.lit(dlat))),
-                       _band(F.least(F.lit(89.999999), lat + F.lit(dlat))))
-    with_band = pts.select("*", F.explode(bands).alias("nb"))
-    width = _band_width_deg(F.col("nb"))
-    n = _n_cells(F.col("nb"))
-    # Cell range on x = lon + 180 in [0, 360); a range past either end wraps onto
-    # the cells at the other end, whose last one may be narrower than the rest.
-    xl = lon - dlon + F.lit(180.0)
-    xh = lon + dlon + F.lit(180.0)
-    last = n - 1
-    main = F.sequence(F.greatest(F.lit(0), F.floor(xl / width).cast("int")),
-                      F.least(last, F.floor(xh / width).cast("int")))
-    low = F.when(xl < 0, F.sequence(F.least(last, F.floor((xl + 360.0) / width).cast("int")), last))
-    high = F.when(xh >= 360.0, F.sequence(F.lit(0), F.least(last, F.floor((xh - 360.0) / width).cast("int"))))
+    return pts.withColumn("node", _node(F.col("band"), F.col("cell"), F.col("day")))
+
+
+def _with_box(cells: DataFrame, band: str = "band", cell: str = "cell", prefix: str = "") -> DataFrame:
+    """Add the cell's box: ``lat0``, ``lat1``, ``lon0``, ``lon1`` (with ``prefix``)."""
+    b = F.col(band)
+    w = f"{prefix}width"
+    out = cells.withColumn(w, _width_deg(b))
+    out = out.withColumns({
+        f"{prefix}lat0": b * F.lit(_CELL_LAT_DEG),
+        f"{prefix}lat1": (b + 1) * F.lit(_CELL_LAT_DEG),
+        f"{prefix}lon0": F.col(cell) * F.col(w) - F.lit(180.0),
+    })
+    return out.withColumn(f"{prefix}lon1", F.least(F.col(f"{prefix}lon0") + F.col(w), F.lit(180.0)))
+
+
+def _reachable_cells(cells: DataFrame) -> DataFrame:
+    """Each occupied cell with every cell that may hold a point within reach of it."""
+    boxed = _with_box(cells)
+    bands = boxed.select(
+        "*", F.explode(F.sequence(F.col("band") - _REACH_BANDS, F.col("band") + _REACH_BANDS)).alias("nb"))
+    bands = bands.withColumns({
+        "nb_lat0": F.col("nb") * F.lit(_CELL_LAT_DEG),
+        "nb_lat1": (F.col("nb") + 1) * F.lit(_CELL_LAT_DEG),
+        "nb_width": _width_deg(F.col("nb")),
+    })
+    gap = F.greatest(F.lit(0.0), F.col("nb_lat0") - F.col("lat1"), F.col("lat0") - F.col("nb_lat1"))
+    bands = bands.where((gap <= F.lit(_REACH_LAT_DEG)) & (F.col("nb_lat1") > -90.0) & (F.col("nb_lat0") < 90.0))
+    # Longitude reach at the far latitude of both bands.
+    far = F.least(F.lit(90.0), F.greatest(F.abs("lat0"), F.abs("lat1"), F.abs("nb_lat0"), F.abs("nb_lat1")))
+    ratio = F.lit(math.sin(RADIUS_KM / EARTH_RADIUS_KM)) / F.greatest(F.cos(F.radians(far)), F.lit(1e-12))
+    bands = bands.withColumn("dlon", F.when(ratio >= 1, F.lit(180.0)).otherwise(F.degrees(F.asin(ratio))))
+    bands = bands.withColumns({
+        "last": F.ceil(F.lit(360.0) / F.col("nb_width")).cast("int") - 1,
+        "xl": F.col("lon0") - F.col("dlon") + F.lit(180.0),
+        "xh": F.col("lon1") + F.col("dlon") + F.lit(180.0),
+    })
+    w, last, xl, xh = F.col("nb_width"), F.col("last"), F.col("xl"), F.col("xh")
+    main = F.sequence(F.greatest(F.lit(0), F.floor(xl / w).cast("int")), F.least(last, F.floor(xh / w).cast("int")))
+    low = F.when(xl < 0, F.sequence(F.least(last, F.floor((xl + 360.0) / w).cast("int")), last))
+    high = F.when(xh >= 360.0, F.sequence(F.lit(0), F.least(last, F.floor((xh - 360.0) / w).cast("int"))))
     empty = F.array().cast("array<int>")
     ranged = F.array_distinct(F.concat(F.coalesce(main, empty), F.coalesce(low, empty), F.coalesce(high, empty)))
-    span = F.when(dlon >= 180.0, F.sequence(F.lit(0), last)).otherwise(ranged)
-    cells = with_band.select("*", F.explode(span).alias("nc"))
-    cells = cells.where(~((F.col("nb") == F.col("band")) & (F.col("nc") == F.col("cell"))))
-    # Exact box of the neighbour cell; clamp the point onto it to test reach.
-    box_lat0 = F.col("nb") * F.lit(_CELL_LAT_DEG)
-    box_lat1 = box_lat0 + F.lit(_CELL_LAT_DEG)
-    box_lon0 = F.col("nc") * width - F.lit(180.0)
-    box_lon1 = F.least(box_lon0 + width, F.lit(180.0))
-    clat = F.least(F.greatest(lat, box_lat0), box_lat1)
-    # Move the point's longitude next to the box before clamping (wrap at 180).
-    mid = (box_lon0 + box_lon1) / 2
-    near_lon = lon + F.lit(360.0) * F.round((mid - lon) / F.lit(360.0))
-    clon = F.least(F.greatest(near_lon, box_lon0), box_lon1)
-    reach = haversine_km(lat, near_lon, clat, clon) <= F.lit(RADIUS_KM + _REACH_SLACK_KM)
-    return cells.where(reach).select("node", "t", "lat", "lon", "day", "nb", "nc")
-
-
-def _group_edges(pts: DataFrame) -> DataFrame:
-    # Same cell, consecutive days: compare the groups' time ranges.
-    ranges = pts.groupBy("band", "cell", "day", "node").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
-    nxt = ranges.select("band", "cell", (F.col("day") - 1).alias("day"),
-                        F.col("node").alias("v"), F.col("t0").alias("n_t0"))
-    same_cell = (
-        ranges.join(nxt, ["band", "cell", "day"])
-        .where(F.col("n_t0") - F.col("t1") <= WINDOW_S)
-        .select(F.col("node").alias("u"), "v")
-    )
-    # Different cells: exact test on the pairs that survive the reach filter.
-    probes = _reach_cells(pts).select(
-        F.col("node").alias("u"), F.col("t").alias("ta"), F.col("lat").alias("lat_a"),
-        F.col("lon").alias("lon_a"), F.col("day").alias("day_a"),
-        F.col("nb").alias("band"), F.col("nc").alias("cell"))
-    probes = probes.select("*", F.explode(F.array(F.col("day_a") - 1, F.col("day_a"), F.col("day_a") + 1)).alias("day"))
-    targets = pts.select("band", "cell", "day", F.col("node").alias("v"), "t", "lat", "lon")
-    cross = (
-        probes.join(targets, ["band", "cell", "day"])
-        .where((F.abs(F.col("ta") - F.col("t")) <= WINDOW_S)
-               & (haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat"), F.col("lon")) <= F.lit(RADIUS_KM)))
-        .select("u", "v")
-        .distinct()
+    span = F.when(F.col("dlon") >= 180.0, F.sequence(F.lit(0), last)).otherwise(ranged)
+    return bands.select("band", "cell", "nb", F.explode(span).alias("nc"))
+
+
+def _sure() -> Column:
+    """Whether every point of one cell lies within the radius of every point of the other.
+
+    hav(d / R) = hav(dlat) + cos(lat1) cos(lat2) hav(dlon) grows with each
+    term, so the largest latitude and longitude differences between the boxes,
+    with the largest cosine over both, bound the distance of any two points.
+    Reads the boxes ``lat0..lon1`` and ``b_lat0..b_lon1``.
+    """
+    c = F.col
+    dlat = F.greatest(F.abs(c("b_lat1") - c("lat0")), F.abs(c("lat1") - c("b_lat0")))
+    lo, hi = c("b_lon0") - c("lon1"), c("b_lon1") - c("lon0")
+    shift = F.lit(360.0) * F.round((lo + hi) / 2 / F.lit(360.0))
+    lo, hi = lo - shift, hi - shift
+    dlon = F.when((lo < -180.0) | (hi > 180.0), F.lit(180.0)).otherwise(F.greatest(F.abs(lo), F.abs(hi)))
+    low_lat, high_lat = F.least(c("lat0"), c("b_lat0")), F.greatest(c("lat1"), c("b_lat1"))
+    nearest = F.when((low_lat <= 0) & (high_lat >= 0), F.lit(0.0)).otherwise(
+        F.least(F.abs(low_lat), F.abs(high_lat)))
+    cos_max = F.cos(F.radians(nearest))
+    h = F.pow(F.sin(F.radians(dlat) / 2), 2) + cos_max * cos_max * F.pow(F.sin(F.radians(dlon) / 2), 2)
+    far = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+    polar = F.greatest(F.abs(low_lat), F.abs(high_lat)) > F.lit(_POLAR_LAT)
+    return (far <= F.lit(RADIUS_KM - _SURE_MARGIN_KM)) & ~polar
+
+
+def _cell_pairs(pts: DataFrame) -> DataFrame:
+    """Occupied cell pairs within reach, each once (self pairs included), with ``sure``."""
+    cells = pts.select("band", "cell").distinct()
+    reach = _reachable_cells(cells)
+    other = cells.select(F.col("band").alias("nb"), F.col("cell").alias("nc"))
+    ordered = (F.col("band") < F.col("nb")) | ((F.col("band") == F.col("nb")) & (F.col("cell") <= F.col("nc")))
+    pairs = reach.where(ordered).join(other, ["nb", "nc"])
+    boxed = _with_box(_with_box(pairs), "nb", "nc", "b_")
+    return boxed.select("band", "cell", "nb", "nc", _sure().alias("sure"))
+
+
+def _group_pairs(pts: DataFrame) -> DataFrame:
+    """Pairs of groups in cell pairs within reach and on the same or adjacent days."""
+    groups = pts.groupBy("band", "cell", "day", "node").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
+    g1 = groups.select("band", "cell", "day", F.col("node").alias("u"), F.col("t0").alias("u0"),
+                       F.col("t1").alias("u1"))
+    g2 = groups.select(F.col("band").alias("nb"), F.col("cell").alias("nc"), F.col("day").alias("vday"),
+                       F.col("node").alias("v"), F.col("t0").alias("v0"), F.col("t1").alias("v1"))
+    # Materialised: one row per cell pair, read by both kinds of link below,
+    # and no filter on ``sure`` can be pushed into the neighbour enumeration.
+    cp = materialize(_cell_pairs(pts), "cell_pairs")
+    left = cp.join(g1, ["band", "cell"]).select(
+        "*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("off"))
+    left = left.withColumn("vday", F.col("day") + F.col("off"))
+    both = left.join(g2, ["nb", "nc", "vday"])
+    same_cell = (F.col("band") == F.col("nb")) & (F.col("cell") == F.col("nc"))
+    both = both.where(~same_cell | (F.col("off") == 1))
+    in_time = (
+        (F.col("off") == 0)
+        | ((F.col("off") == 1) & (F.col("v0") - F.col("u1") <= WINDOW_S))
+        | ((F.col("off") == -1) & (F.col("u0") - F.col("v1") <= WINDOW_S))
     )
-    return same_cell.unionByName(cross)
+    return both.select("u", "v", "sure", in_time.alias("in_time"))
+
+
+def _labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Component of every node in ``nodes`` (a node without edges is its own)."""
+    comp = connected_components(edges)
+    return (nodes.join(comp, "node", "left")
+            .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component")))
 
 
 def aftershock_sequences(spark: SparkSession, latest: DataFrame) -> DataFrame:
     """Sequence id (least ``net || code``) and size for every locatable event.
 
     ``latest`` holds one row per event (``net``, ``code``, ``time``,
-    ``geometry``).  Needs a checkpoint folder on the SparkContext.
+    ``geometry``).
     """
-    pts = _points(latest).checkpoint()
-    labels = connected_components(_group_edges(pts))
-    tagged = (
-        pts.join(labels, pts["node"] == labels["node"], "left")
-        .select("net", "code", F.coalesce(labels["component"], pts["node"]).alias("component"))
+    pts = materialize(_points(latest), "points")
+    nodes = pts.select("node").distinct()
+    pairs = materialize(_group_pairs(pts), "group_pairs")
+
+    # Step 2: links decided by cells and time ranges alone.
+    sure = pairs.where(F.col("sure") & F.col("in_time")).select("u", "v")
+    first = materialize(_labels(nodes, sure), "first_components")
+
+    # Step 3: event pairs, only across groups still apart.
+    c1 = first.select(F.col("node").alias("u"), F.col("component").alias("cu"))
+    c2 = first.select(F.col("node").alias("v"), F.col("component").alias("cv"))
+    open_pairs = (pairs.where(~F.col("sure")).select("u", "v").distinct()
+                  .join(c1, "u").join(c2, "v").where(F.col("cu") != F.col("cv")))
+    pu = pts.select(F.col("node").alias("u"), F.col("t").alias("ta"), F.col("lat").alias("lat_a"),
+                    F.col("lon").alias("lon_a"))
+    pv = pts.select(F.col("node").alias("v"), F.col("t").alias("tb"), F.col("lat").alias("lat_b"),
+                    F.col("lon").alias("lon_b"))
+    linked = (
+        open_pairs.join(pu, "u").join(pv, "v")
+        .where((F.abs(F.col("ta") - F.col("tb")) <= WINDOW_S)
+               & (haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) <= F.lit(RADIUS_KM)))
+        .select(F.col("cu").alias("u"), F.col("cv").alias("v")).distinct()
     )
-    stats = tagged.groupBy("component").agg(
+    comps = first.select(F.col("component").alias("node")).distinct()
+    second = _labels(comps, linked)
+    renamed = second.select(F.col("node").alias("component"), F.col("component").alias("sequence"))
+    final = first.join(renamed, "component").select("node", "sequence")
+
+    tagged = pts.join(final, "node").select("net", "code", "sequence")
+    stats = tagged.groupBy("sequence").agg(
         F.min(F.concat("net", "code")).alias("sequence_id"), F.count(F.lit(1)).alias("sequence_size"))
-    return tagged.join(stats, "component").select("net", "code", "sequence_id", "sequence_size")
+    return tagged.join(stats, "sequence").select("net", "code", "sequence_id", "sequence_size")

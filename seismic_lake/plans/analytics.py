@@ -12,7 +12,7 @@ from seismic_lake.operators.sequences import aftershock_sequences as _sequences
 from seismic_lake.plans.gold import AS_OF, EVENTS_WITH_AREA_SQL, events
 from seismic_lake.schemas import EVENT_COLUMNS, PROPERTY_COLUMNS, TABLE_SCHEMA
 from seismic_lake.sources.files import read_json_lines, write_json_lines, write_parquet
-from seismic_lake.sources.tables import ensure_checkpoint_dir, run_dir, shared_dir
+from seismic_lake.sources.tables import run_dir, shared_dir
 
 # The span of as-of dates the rolling reports cover over the bundled tables.
 SPAN_START = "2026-01-01"
@@ -148,7 +148,6 @@ def export_events_json(spark: SparkSession, root: str) -> DataFrame:
 
 def aftershock_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Space-time sequences over the latest revision of each event."""
-    ensure_checkpoint_dir(spark)
     return _sequences(spark, latest(spark, root))
 
 

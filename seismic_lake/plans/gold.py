@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seismic_lake.operators import reports as R
-from seismic_lake.sources.tables import ensure_checkpoint_dir, read_table
+from seismic_lake.sources.tables import materialize, read_table
 
 # The as-of date the weekly reports use over the bundled tables, whose events
 # end on 2026-03-31.
@@ -63,11 +63,10 @@ def gold_reports(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFram
     """Run the nine reports over one read of the event table; row count per report.
 
     The table is read once: the four columns the reports use are written to
-    the checkpoint folder, and all nine reports run over that copy.  A table
+    the shared folder, and all nine reports run over that copy.  A table
     that cannot be read raises here instead of yielding empty reports.
     """
-    ensure_checkpoint_dir(spark)
-    table = events(spark, root).select(*_REPORT_COLUMNS).checkpoint(eager=True)
+    table = materialize(events(spark, root).select(*_REPORT_COLUMNS), "report_columns")
     return R.report_row_counts(R.gold_reports(table, as_of))
 
 

@@ -19,7 +19,7 @@ from seismic_lake.operators import documents as D
 from seismic_lake.operators.features import classify_replies, n_features, parse_body
 from seismic_lake.schemas import EVENT_COLUMNS
 from seismic_lake.sources import landing as L
-from seismic_lake.sources.tables import ensure_checkpoint_dir, read_table, run_dir, spread
+from seismic_lake.sources.tables import materialize, read_table, run_dir, spread
 
 log = logging.getLogger(__name__)
 
@@ -51,12 +51,11 @@ def land(spark: SparkSession, fetched: DataFrame, landing: str) -> DataFrame:
     slots of those feeds, read back: slot, ``doc_id``, ``fetched_at`` and
     ``n_features`` of the landed text.
     """
-    ensure_checkpoint_dir(spark)
-    verdicts = classify_replies(fetched).drop("doc").checkpoint()
+    verdicts = materialize(classify_replies(fetched).drop("doc"), "verdicts")
     for r in verdicts.where(F.col("reply_reason").isNotNull()).select("doc_id", "run_date", "reply_reason").collect():
         log.warning("run %s: reply %s cannot land (%s); the slot keeps its landing",
                     r.run_date, r.doc_id, r.reply_reason)
-    winners = D.landed(verdicts, ["feed", "body"]).checkpoint()
+    winners = materialize(D.landed(verdicts, ["feed", "body"]), "winners")
     L.write_landing(winners, landing)
     slots = _keys(winners)
     if not slots:
@@ -95,8 +94,8 @@ def _slot_status(spark: SparkSession, landing: str, slots: list[tuple[str, int,
     docs = L.read_landing(spark, landing, slots)
     doc, _ = parse_body("body")
     docs = docs.withColumn("doc", doc)
-    return docs.select(*L.PARTITIONS, "doc_id", "fetched_at", n_features("doc").alias("n_features"),
-                       D.has_malformed_feature("doc").alias("malformed")).checkpoint()
+    return materialize(docs.select(*L.PARTITIONS, "doc_id", "fetched_at", n_features("doc").alias("n_features"),
+                                   D.has_malformed_feature("doc").alias("malformed")), "slot_status")
 
 
 def load_slots(spark: SparkSession, landing: str, silver: str, table: str,
@@ -127,7 +126,7 @@ def load_slots(spark: SparkSession, landing: str, silver: str, table: str,
     back = L.read_silver(spark, silver, good).join(status.select(*L.PARTITIONS, "doc_id", "fetched_at"),
                                                     list(L.PARTITIONS))
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.col("fetched_at")
-    loaded = back.withColumn("insert_dt", stamp).drop("fetched_at").checkpoint()
+    loaded = materialize(back.withColumn("insert_dt", stamp).drop("fetched_at"), "loaded")
     for r in loaded.groupBy(*L.PARTITIONS).count().collect():
         log.info("slot %s/%s/%s: %d rows", r.feed, r.source_id, r.run_date, r["count"])
     if append:
@@ -166,7 +165,7 @@ def load_historical(spark: SparkSession, root: str, loaded_at: _dt.datetime | No
     picked = loaded.join(latest, ["source_id", "run_date"], "left_semi")
     if loaded_at is None:
         loaded_at = picked.agg(F.max("insert_dt")).first()[0]
-    full = picked.withColumn("insert_dt", F.lit(loaded_at).cast("timestamp")).checkpoint()
+    full = materialize(picked.withColumn("insert_dt", F.lit(loaded_at).cast("timestamp")), "full_load")
     L.replace_events(full, table)
     return full.select(*_LOAD_OUTPUT)
 
@@ -179,12 +178,11 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     whose reply cannot land loads nothing; a rerun appends again.  The load
     time of a run is its reply's fetch time.  Returns all appended rows.
     """
-    ensure_checkpoint_dir(spark)
     base = run_dir(spark, "daily_run")
     landing, silver, table = f"{base}/landing", f"{base}/silver", f"{base}/table"
     fetched = replies(spark, root, DAY_FEED)
     order = Window.partitionBy(*D.SLOT).orderBy("fetched_at", "doc_id")
-    waves = fetched.select("doc_id", F.row_number().over(order).alias("wave")).checkpoint()
+    waves = materialize(fetched.select("doc_id", F.row_number().over(order).alias("wave")), "waves")
     n_waves = waves.agg(F.max("wave")).first()[0] or 0
     out = None
     for k in range(1, n_waves + 1):

@@ -65,7 +65,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/seismic_lake/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared folder if nothing else is set."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/seismic_lake/rdd-checkpoints")
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the plan once (an
+    unpersisted reliable checkpoint computes it twice) and leaves file
+    statistics the optimizer can size joins by.
+    """
+    path = f"{run_dir(df.sparkSession, 'stages')}/{label}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
