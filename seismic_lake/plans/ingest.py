@@ -19,6 +19,7 @@ from seismic_lake.operators import documents as D
 from seismic_lake.operators.features import classify_replies, n_features, parse_body
 from seismic_lake.schemas import EVENT_COLUMNS
 from seismic_lake.sources import landing as L
+from seismic_lake.sources.fetch import fetch_replies
 from seismic_lake.sources.tables import materialize, read_table, run_dir, spread
 
 log = logging.getLogger(__name__)
@@ -77,6 +78,20 @@ def land_run(spark: SparkSession, reply: DataFrame, landing: str) -> DataFrame:
     return land(spark, reply, landing)
 
 
+def fetch_and_land(spark: SparkSession, sources: DataFrame, landing: str, run_date: str,
+                   fetcher=None) -> DataFrame:
+    """Fetch every endpoint of ``sources`` once for ``run_date`` and land the replies.
+
+    The replies are written to the landing zone's reply log first, so the
+    landing reads fetched bodies back instead of fetching again on a retry.
+    Returns the landed slots; failed fetches are logged and leave their slots.
+    """
+    log_path = f"{landing}/replies/run_date={run_date}"
+    fetch_replies(sources, run_date, fetcher).drop("run_date").write.mode("append").parquet(log_path)
+    fetched = spark.read.parquet(log_path).withColumn("run_date", F.lit(run_date))
+    return land(spark, fetched, landing)
+
+
 def land_daily(spark: SparkSession, root: str) -> DataFrame:
     """Replay every day-feed reply into a fresh landing zone; the landed slots."""
     return land(spark, replies(spark, root, DAY_FEED), run_dir(spark, "land_daily") + "/landing")
