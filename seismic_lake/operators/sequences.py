@@ -243,3 +243,28 @@ def aftershock_sequences(spark: SparkSession, latest: DataFrame) -> DataFrame:
     stats = tagged.groupBy("sequence").agg(
         F.min(F.concat("net", "code")).alias("sequence_id"), F.count(F.lit(1)).alias("sequence_size"))
     return tagged.join(stats, "sequence").select("net", "code", "sequence_id", "sequence_size")
+
+
+def sequence_summary(sequences: DataFrame, latest: DataFrame, min_events: int = 2) -> DataFrame:
+    """One row per sequence of at least ``min_events`` events: span and mainshock.
+
+    The mainshock is the largest magnitude (NULL lowest), then the earliest
+    time, then the smallest ``net`` and ``code``.  ``duration_hours`` runs from
+    the first to the last event.
+    """
+    joined = sequences.where(F.col("sequence_size") >= min_events).join(
+        latest.select("net", "code", "time", "mag", "place"), ["net", "code"])
+    key = F.struct(
+        F.col("mag").isNull().alias("mag_null"), (-F.col("mag")).alias("neg_mag"), F.col("time"),
+        F.col("net"), F.col("code"), F.col("mag"), F.col("place"))
+    agg = joined.groupBy("sequence_id").agg(
+        F.count(F.lit(1)).alias("events"), F.min("time").alias("first_time"), F.max("time").alias("last_time"),
+        F.min(key).alias("m"))
+    seconds = F.timestamp_diff("SECOND", F.to_timestamp_ntz("first_time"), F.to_timestamp_ntz("last_time"))
+    return agg.select(
+        "sequence_id", "events", "first_time", "last_time",
+        (seconds.cast("double") / 3600.0).alias("duration_hours"),
+        F.col("m.net").alias("mainshock_net"), F.col("m.code").alias("mainshock_code"),
+        F.col("m.mag").alias("mainshock_mag"), F.get(F.split(F.col("m.place"), "of", -1), F.lit(1)).alias(
+            "mainshock_area"),
+    )

@@ -9,6 +9,7 @@ from seismic_lake.operators import approx as X
 from seismic_lake.operators import audit as Q
 from seismic_lake.operators import revisions as V
 from seismic_lake.operators.sequences import aftershock_sequences as _sequences
+from seismic_lake.operators.sequences import sequence_summary as _summary
 from seismic_lake.plans.gold import AS_OF, EVENTS_WITH_AREA_SQL, events
 from seismic_lake.schemas import EVENT_COLUMNS, PROPERTY_COLUMNS, TABLE_SCHEMA
 from seismic_lake.sources.files import read_json_lines, write_json_lines, write_parquet
@@ -151,6 +152,12 @@ def aftershock_sequences(spark: SparkSession, root: str) -> DataFrame:
     return _sequences(spark, latest(spark, root))
 
 
+def sequence_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Size, time span and mainshock of every sequence of two or more events."""
+    events_latest = latest(spark, root)
+    return _summary(_sequences(spark, events_latest), events_latest)
+
+
 # Reference SQL (DuckDB dialect) for the analysis jobs; see gold.EVENTS_WITH_AREA_SQL.
 _BASE = EVENTS_WITH_AREA_SQL
 
