@@ -14,16 +14,25 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seismic_lake.functions import event_date
+from seismic_lake.functions import area_after_of, event_date
 from seismic_lake.operators import documents as D
-from seismic_lake.operators.features import classify_replies, n_features, parse_body
-from seismic_lake.schemas import EVENT_COLUMNS
+from seismic_lake.operators.features import (
+    classify_replies,
+    event_columns,
+    n_features,
+    normalize_document_feature,
+    parse_body,
+)
+from seismic_lake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from seismic_lake.sources import landing as L
 from seismic_lake.sources.fetch import fetch_replies
 from seismic_lake.sources.tables import materialize, read_table, run_dir, spread
 
 log = logging.getLogger(__name__)
 
+# The event columns of one feature, as one struct.
+EVENT_ROW_TYPE = EVENT_SCHEMA
+
 DAY_FEED = "all_day"
 MONTH_FEED = "all_month"
 
@@ -45,20 +54,25 @@ def _keys(df: DataFrame) -> list[tuple[str, int, str]]:
 
 # ---------------------------------------------------------------- landing
 
-def land(spark: SparkSession, fetched: DataFrame, landing: str) -> DataFrame:
-    """Land the last landable reply of every slot in ``fetched``.
-
-    Slots without a landable reply keep what they held.  Returns the landed
-    slots of those feeds, read back: slot, ``doc_id``, ``fetched_at`` and
-    ``n_features`` of the landed text.
-    """
+def _land(spark: SparkSession, fetched: DataFrame, landing: str) -> list[tuple[str, int, str]]:
+    """Write the last landable reply of every slot; return the slots written."""
     verdicts = materialize(classify_replies(fetched).drop("doc"), "verdicts")
     for r in verdicts.where(F.col("reply_reason").isNotNull()).select("doc_id", "run_date", "reply_reason").collect():
         log.warning("run %s: reply %s cannot land (%s); the slot keeps its landing",
                     r.run_date, r.doc_id, r.reply_reason)
     winners = materialize(D.landed(verdicts, ["feed", "body"]), "winners")
     L.write_landing(winners, landing)
-    slots = _keys(winners)
+    return _keys(winners)
+
+
+def land(spark: SparkSession, fetched: DataFrame, landing: str) -> DataFrame:
+    """Land the last landable reply of every slot in ``fetched``.
+
+    Slots without a landable reply keep what they held.  Returns the landed
+    slots, read back: slot, ``doc_id``, ``fetched_at`` and ``n_features`` of
+    the landed text.
+    """
+    slots = _land(spark, fetched, landing)
     if not slots:
         return spark.createDataFrame([], "source_id bigint, feed string, run_date string, doc_id bigint, "
                                          "fetched_at timestamp, n_features int")
@@ -104,13 +118,24 @@ def land_historical(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loading
 
-def _slot_status(spark: SparkSession, landing: str, slots: list[tuple[str, int, str]]) -> DataFrame:
-    """Per landed slot: its reply, feature count and whether a feature is malformed."""
+def _parsed_slots(spark: SparkSession, landing: str, slots: list[tuple[str, int, str]]) -> DataFrame:
+    """Landed documents of ``slots``, parsed once and written back as rows.
+
+    One row per feature of each loadable document, plus one row without a
+    feature for every slot, carrying its reply, feature count and verdict.
+    """
     docs = L.read_landing(spark, landing, slots)
     doc, _ = parse_body("body")
-    docs = docs.withColumn("doc", doc)
-    return materialize(docs.select(*L.PARTITIONS, "doc_id", "fetched_at", n_features("doc").alias("n_features"),
-                                   D.has_malformed_feature("doc").alias("malformed")), "slot_status")
+    docs = docs.withColumn("doc", doc).withColumns({
+        "n_features": n_features("doc"), "malformed": D.has_malformed_feature("doc")})
+    status = docs.select(*L.PARTITIONS, "doc_id", "fetched_at", "n_features", "malformed",
+                         F.lit(None).cast(EVENT_ROW_TYPE).alias("event"))
+    features = docs.where(~F.col("malformed")).select(
+        *L.PARTITIONS, "doc_id", "fetched_at", "n_features", "malformed", F.explode(F.col("doc")["features"]).alias("f"))
+    props, geometry = normalize_document_feature(F.col("f"))
+    events = features.select(*L.PARTITIONS, "doc_id", "fetched_at", "n_features", "malformed",
+                             F.struct(*event_columns(props, geometry)).alias("event"))
+    return materialize(status.unionByName(events), "parsed_slots")
 
 
 def load_slots(spark: SparkSession, landing: str, silver: str, table: str,
@@ -126,17 +151,16 @@ def load_slots(spark: SparkSession, landing: str, silver: str, table: str,
     """
     if not slots:
         return _empty_loaded(spark)
-    status = _slot_status(spark, landing, slots)
+    parsed = _parsed_slots(spark, landing, slots)
+    status = parsed.where(F.col("event").isNull()).drop("event")
     for r in status.where("malformed").collect():
         log.warning("slot %s/%s/%s: reply %s has a malformed feature; not loaded",
                     r.feed, r.source_id, r.run_date, r.doc_id)
     good = _keys(status.where(~F.col("malformed") & (F.col("n_features") > 0)))
     empty = _keys(status.where(~F.col("malformed") & (F.col("n_features") == 0)))
     if good:
-        docs = L.read_landing(spark, landing, good)
-        doc, _ = parse_body("body")
-        rows = D.document_event_rows(docs.withColumn("doc", doc), list(L.PARTITIONS))
-        L.write_silver(rows, silver)
+        rows = parsed.where(F.col("event").isNotNull()).select(*L.PARTITIONS, "event.*")
+        L.write_silver(rows.withColumn("area", area_after_of("place")), silver)
     L.empty_silver(spark, silver, empty)
     back = L.read_silver(spark, silver, good).join(status.select(*L.PARTITIONS, "doc_id", "fetched_at"),
                                                     list(L.PARTITIONS))
@@ -160,8 +184,8 @@ _LOAD_OUTPUT = ["source_id", "run_date", *EVENT_COLUMNS, "area", "insert_dt"]
 def load_daily(spark: SparkSession, root: str) -> DataFrame:
     """Land every day-feed reply, then load each landed slot and append it to the table."""
     base = run_dir(spark, "load_daily")
-    landed = land(spark, replies(spark, root, DAY_FEED), f"{base}/landing")
-    out = load_slots(spark, f"{base}/landing", f"{base}/silver", f"{base}/table", _keys(landed))
+    slots = _land(spark, replies(spark, root, DAY_FEED), f"{base}/landing")
+    out = load_slots(spark, f"{base}/landing", f"{base}/silver", f"{base}/table", slots)
     return out.select(*_LOAD_OUTPUT)
 
 
@@ -174,8 +198,8 @@ def load_historical(spark: SparkSession, root: str, loaded_at: _dt.datetime | No
     """
     base = run_dir(spark, "load_historical")
     landing, silver, table = f"{base}/landing", f"{base}/silver", f"{base}/table"
-    landed = land(spark, replies(spark, root, MONTH_FEED), landing)
-    loaded = load_slots(spark, landing, silver, table, _keys(landed), append=False)
+    slots = _land(spark, replies(spark, root, MONTH_FEED), landing)
+    loaded = load_slots(spark, landing, silver, table, slots, append=False)
     latest = loaded.groupBy("source_id").agg(F.max("run_date").alias("run_date"))
     picked = loaded.join(latest, ["source_id", "run_date"], "left_semi")
     if loaded_at is None:
@@ -202,8 +226,7 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for k in range(1, n_waves + 1):
         wave = fetched.join(waves.where(F.col("wave") == k).select("doc_id"), "doc_id", "left_semi")
-        landed = land(spark, wave, landing)
-        rows = load_slots(spark, landing, silver, table, _keys(landed))
+        rows = load_slots(spark, landing, silver, table, _land(spark, wave, landing))
         out = rows if out is None else out.unionByName(rows)
     if out is None:
         out = _empty_loaded(spark)
