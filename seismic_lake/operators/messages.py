@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seismic_lake.functions import area_after_of, bad_number, epoch_ms_to_utc_text, loose_float
+from seismic_lake.functions import bad_number, epoch_ms_to_utc_text, loose_float
 from seismic_lake.operators.features import event_columns, feature_reasons
 from seismic_lake.schemas import EVENT_COLUMNS, FLOAT_PROPERTIES
 
@@ -157,5 +157,6 @@ def distinct_place_areas(events: DataFrame, rule, name: str = "area") -> DataFra
 
 __all__ = [
     "well_formed", "loose_number_cast", "event_time_utc", "latest_by_id", "merge_latest", "latest_view",
-    "revision_history", "review_latency", "magnitude_revision_model", "distinct_place_areas", "area_after_of",
+    "revision_history", "review_latency", "magnitude_revision_model", "distinct_place_areas", "revision_rows",
+    "latest_aggregates",
 ]

@@ -13,7 +13,7 @@ from seismic_lake.operators.sequences import sequence_summary as _summary
 from seismic_lake.plans.gold import AS_OF, EVENTS_WITH_AREA_SQL, events
 from seismic_lake.schemas import EVENT_COLUMNS, PROPERTY_COLUMNS, TABLE_SCHEMA
 from seismic_lake.sources.files import read_json_lines, write_json_lines, write_parquet
-from seismic_lake.sources.tables import run_dir, shared_dir
+from seismic_lake.sources.tables import run_dir
 
 # The span of as-of dates the rolling reports cover over the bundled tables.
 SPAN_START = "2026-01-01"
@@ -141,9 +141,14 @@ def schema_conformance_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_events_json(spark: SparkSession, root: str) -> DataFrame:
-    """Write the event table as JSON lines, replacing the folder, and read it back."""
-    out = f"{shared_dir(spark)}/seismic_lake/export_events_json"
-    write_json_lines(events(spark, root), out)
+    """Write the event table as JSON lines, rerun the export over it, and read it back.
+
+    The second write replaces the first, as a rerun does, so the folder holds
+    each row once.
+    """
+    out = run_dir(spark, "export_events_json") + "/events"
+    for _ in range(2):
+        write_json_lines(events(spark, root), out)
     return read_json_lines(spark, out, TABLE_SCHEMA)
 
 

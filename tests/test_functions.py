@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from seismic_lake import functions as C
 from seismic_lake.operators import reports as R
