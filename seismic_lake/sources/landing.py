@@ -98,11 +98,34 @@ def read_silver(spark: SparkSession, silver: str,
     return reader.parquet(silver)
 
 
+def _is_path(table: str) -> bool:
+    return "/" in table
+
+
 def append_events(rows: DataFrame, table: str) -> None:
-    """Append the table columns of ``rows`` to the event table, without deduplication."""
-    rows.select(*TABLE_COLUMNS).write.mode("append").parquet(table)
+    """Append the table columns of ``rows`` to the event table, without deduplication.
+
+    ``table`` is a Parquet folder or a catalog table name.
+    """
+    out = rows.select(*TABLE_COLUMNS)
+    if _is_path(table):
+        out.write.mode("append").parquet(table)
+    elif out.sparkSession.catalog.tableExists(table):
+        out.write.insertInto(table)
+    else:
+        out.write.mode("append").saveAsTable(table)
 
 
 def replace_events(rows: DataFrame, table: str) -> None:
-    """Replace the event table with the table columns of ``rows``."""
-    rows.select(*TABLE_COLUMNS).write.mode("overwrite").parquet(table)
+    """Replace the event table with the table columns of ``rows``.
+
+    An existing catalog table keeps its definition: its rows are overwritten
+    in place rather than the table being dropped and created again.
+    """
+    out = rows.select(*TABLE_COLUMNS)
+    if _is_path(table):
+        out.write.mode("overwrite").parquet(table)
+    elif out.sparkSession.catalog.tableExists(table):
+        out.write.insertInto(table, overwrite=True)
+    else:
+        out.write.saveAsTable(table)

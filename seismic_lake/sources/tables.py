@@ -45,6 +45,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def scan(spark: SparkSession, source: str, fmt: str | None = None, **options: str) -> DataFrame:
+    """Read a whole table: a catalog name, or a path in ``fmt`` (Parquet by default).
+
+    A name without a slash is looked up in the session catalog unless ``fmt``
+    is given; the read fails loudly when the table cannot be read.
+    """
+    if fmt is None and "/" not in source:
+        return spark.table(source)
+    return spark.read.format(fmt or "parquet").options(**options).load(source)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job output.
 

@@ -28,6 +28,7 @@ def spark():
         .appName("seismic_lake_tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="seismic-warehouse-"))
         # A zone far from UTC, so that any zone dependence shows up.
         .config("spark.sql.session.timeZone", "America/New_York")
     )

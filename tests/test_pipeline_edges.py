@@ -130,3 +130,24 @@ def test_other_run_dates_untouched(spark, zone):
     assert got == {("20260101", 0), ("20260102", 6)}
     landed = L.read_landing(spark, landing).where(F.col("run_date") == "20260102").first()
     assert "\n" not in landed.body and json.loads(landed.body)["features"][1]["id"] == "xx5"
+
+
+def test_catalog_table_append_and_replace(spark):
+    from seismic_lake.sources.tables import scan
+    from seismic_lake.schemas import TABLE_SCHEMA
+
+    location = tempfile.mkdtemp(prefix="events-table-")
+    name = "events_catalog_test"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in TABLE_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{location}'")
+    row = {f.name: None for f in TABLE_SCHEMA.fields}
+    row.update(place="3 km N of Vell", mag=1.0, insert_dt=dt.datetime(2026, 1, 1))
+    rows = spark.createDataFrame([tuple(row.values())] * 3, TABLE_SCHEMA)
+    L.append_events(rows, name)
+    L.append_events(rows, name)
+    assert scan(spark, name).count() == 6
+    L.replace_events(rows.limit(1), name)
+    assert scan(spark, name).count() == 1
+    assert scan(spark, location, "parquet").count() == 1
+    spark.sql(f"DROP TABLE {name}")
