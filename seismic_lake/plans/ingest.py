@@ -149,8 +149,14 @@ def load_slots(spark: SparkSession, landing: str, silver: str, table: str,
     one value per slot.  Returns the rows added to the table, with slot and
     ``doc_id``.
     """
+    return _load(spark, landing, silver, table, slots, loaded_at, append)[0]
+
+
+def _load(spark: SparkSession, landing: str, silver: str, table: str,
+          slots: list[tuple[str, int, str]], loaded_at: _dt.datetime | None = None,
+          append: bool = True) -> tuple[DataFrame, DataFrame | None]:
     if not slots:
-        return _empty_loaded(spark)
+        return _empty_loaded(spark), None
     parsed = _parsed_slots(spark, landing, slots)
     status = parsed.where(F.col("event").isNull()).drop("event")
     for r in status.where("malformed").collect():
@@ -170,7 +176,7 @@ def load_slots(spark: SparkSession, landing: str, silver: str, table: str,
         log.info("slot %s/%s/%s: %d rows", r.feed, r.source_id, r.run_date, r["count"])
     if append:
         L.append_events(loaded, table)
-    return loaded
+    return loaded, status
 
 
 def _empty_loaded(spark: SparkSession) -> DataFrame:
@@ -190,20 +196,30 @@ def load_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_historical(spark: SparkSession, root: str, loaded_at: _dt.datetime | None = None) -> DataFrame:
-    """Full load: replace the table with each month endpoint's latest loadable document.
+    """Full load: replace the table with each month endpoint's latest loadable month document."""
+    return full_load(spark, replies(spark, root, MONTH_FEED), run_dir(spark, "load_historical"), loaded_at)
+
 
-    Every loadable slot is written to silver first; the table is then
-    replaced from silver only, so bad input fails before the table is touched.
+def full_load(spark: SparkSession, fetched: DataFrame, base: str,
+              loaded_at: _dt.datetime | None = None) -> DataFrame:
+    """Replace ``base/table`` with the latest loadable landed document of each endpoint.
+
+    Replies land under ``base/landing`` and every loadable slot is written to
+    ``base/silver`` first; the table is then replaced from silver only, so bad
+    input fails before the table is touched.  The latest loadable slot may be
+    an empty document, and then its endpoint contributes no rows.
     ``loaded_at`` defaults to the latest fetch time among the picked replies.
     """
-    base = run_dir(spark, "load_historical")
     landing, silver, table = f"{base}/landing", f"{base}/silver", f"{base}/table"
-    slots = _land(spark, replies(spark, root, MONTH_FEED), landing)
-    loaded = load_slots(spark, landing, silver, table, slots, append=False)
-    latest = loaded.groupBy("source_id").agg(F.max("run_date").alias("run_date"))
+    slots = _land(spark, fetched, landing)
+    loaded, status = _load(spark, landing, silver, table, slots, append=False)
+    if status is None:
+        return _empty_loaded(spark).select(*_LOAD_OUTPUT)
+    # The latest loadable slot per endpoint, even when its document is empty.
+    latest = status.where(~F.col("malformed")).groupBy("source_id").agg(F.max("run_date").alias("run_date"))
     picked = loaded.join(latest, ["source_id", "run_date"], "left_semi")
     if loaded_at is None:
-        loaded_at = picked.agg(F.max("insert_dt")).first()[0]
+        loaded_at = status.join(latest, ["source_id", "run_date"], "left_semi").agg(F.max("fetched_at")).first()[0]
     full = materialize(picked.withColumn("insert_dt", F.lit(loaded_at).cast("timestamp")), "full_load")
     L.replace_events(full, table)
     return full.select(*_LOAD_OUTPUT)

@@ -151,3 +151,24 @@ def test_catalog_table_append_and_replace(spark):
     assert scan(spark, name).count() == 1
     assert scan(spark, location, "parquet").count() == 1
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_full_load_latest_loadable_slot(spark):
+    base = tempfile.mkdtemp(prefix="full-")
+    # Endpoint 1: a good week, then a malformed week (skipped).  Endpoint 2: a
+    # good week, then an empty week, which is the latest loadable and wins.
+    t0 = dt.datetime(2026, 1, 5, 5, 0)
+    rows = [
+        (0, 1, "all_month", "20260105", t0, 200, "application/json", document([feature(1), feature(2)])),
+        (1, 1, "all_month", "20260112", t0 + dt.timedelta(days=7), 200, "application/json",
+         document([feature(3, mag="abc")])),
+        (2, 2, "all_month", "20260105", t0, 200, "application/json", document([feature(4)])),
+        (3, 2, "all_month", "20260112", t0 + dt.timedelta(days=7), 200, "application/json", document([])),
+        (4, 2, "all_month", "20260119", t0 + dt.timedelta(days=14), 503, "text/html", "<html>down</html>"),
+    ]
+    fetched = spark.createDataFrame(rows, FEED_DOCUMENT_SCHEMA)
+    out = ingest.full_load(spark, fetched, base)
+    got = sorted((r.source_id, r.run_date, r.code) for r in out.collect())
+    assert got == [(1, "20260105", "1"), (1, "20260105", "2")]
+    assert spark.read.parquet(f"{base}/table").count() == 2
+    assert len({r.insert_dt for r in out.collect()}) == 1
