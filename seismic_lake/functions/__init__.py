@@ -13,7 +13,7 @@ from seismic_lake.functions.area import (
     strip_unicode,
 )
 from seismic_lake.functions.numbers import bad_number, loose_float, NUMBER_PATTERN
-from seismic_lake.functions.time import epoch_ms_to_utc_text, event_date, utc_text_to_ntz
+from seismic_lake.functions.time import epoch_ms_to_utc_text, event_date
 
 __all__ = [
     "area_after_of",
@@ -26,5 +26,4 @@ __all__ = [
     "NUMBER_PATTERN",
     "epoch_ms_to_utc_text",
     "event_date",
-    "utc_text_to_ntz",
 ]

@@ -23,11 +23,6 @@ def epoch_ms_to_utc_text(ms: Column | str) -> Column:
     return F.substring(ts.cast("string"), 1, 19)
 
 
-def utc_text_to_ntz(text: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` UTC text to a zone-free timestamp; NULL on junk."""
-    return F.try_to_timestamp(_col(text), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-
-
 def event_date(time_text: Column | str = "time") -> Column:
     """Calendar date of the first ten characters of UTC time text; NULL on junk."""
     return F.try_to_date(F.substring(_col(time_text), 1, 10), "yyyy-MM-dd")
