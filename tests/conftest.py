@@ -8,13 +8,12 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
-from pyspark.sql import SparkSession  # noqa: E402
-
 
 def data_dir(name: str) -> str:
     """Folder ``name`` (e.g. ``sf0.01``) under the test-data root."""

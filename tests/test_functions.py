@@ -9,8 +9,9 @@ import pytest
 from seismic_lake import functions as C
 from seismic_lake.operators import reports as R
 
+# Made-up places covering each rule's cases:
+# place, after "of", last comma, last comma or Unknown, without distance prefix.
 PLACES = [
-    # place, after "of", last comma, last comma or Unknown, without distance prefix
     ("3 km N of Alpha, XX", " Alpha, XX", "XX", "XX", "Alpha, XX"),
     ("Beta Ridge", None, "Beta Ridge", "Unknown", "Beta Ridge"),
     ("Epsilon, QQ", None, "QQ", "QQ", "Epsilon, QQ"),
@@ -96,6 +97,7 @@ def test_loose_numbers(spark):
 
 
 def _events(spark, rows):
+    """A small made-up event table with the columns the reports read."""
     return spark.createDataFrame(rows, "place string, mag float, time string, type string")
 
 

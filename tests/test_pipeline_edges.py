@@ -27,6 +27,7 @@ def feature(code, mag=1.5, coords=(10, 20.5, 3.0), props=True, geometry=True, pl
 
 
 def document(features, pretty=False, drop_features=False):
+    # A made-up feed document around the given features.
     doc = {"type": "FeatureCollection", "metadata": {"generated": 1767225600000, "count": 99}}
     if not drop_features:
         doc["features"] = features
@@ -34,6 +35,7 @@ def document(features, pretty=False, drop_features=False):
 
 
 def replies(spark, bodies, status=200, run_date="20260102", start=0):
+    # Made-up fetched replies of one day-feed endpoint.
     t0 = dt.datetime(2026, 1, 2, 5, 0)
     rows = [(start + i, 1, "all_day", run_date, t0 + dt.timedelta(minutes=start + i), status, "application/json", b)
             for i, b in enumerate(bodies)]
