@@ -11,7 +11,7 @@ from seismic_lake.schemas import PROPERTY_COLUMNS, TABLE_SCHEMA, simple_type_nam
 
 
 class SchemaMismatch(ValueError):
-    """The event table's columns differ from the table contract."""
+    """The event table's columns differ from the event-table schema."""
 
 
 def null_audit(events: DataFrame) -> DataFrame:

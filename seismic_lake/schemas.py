@@ -123,7 +123,7 @@ FEED_SOURCE_SCHEMA = T.StructType([
 
 
 def simple_type_name(dt: T.DataType) -> str:
-    """Type name as the table contract writes it, e.g. ``struct<longitude float, ...>``."""
+    """Type name as the event-table schema is written, e.g. ``struct<longitude float, ...>``."""
     if isinstance(dt, T.StructType):
         inner = ", ".join(f"{f.name} {simple_type_name(f.dataType)}" for f in dt.fields)
         return f"struct<{inner}>"
