@@ -21,10 +21,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     sym = _both_ways(edges)
     mins = sym.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    # Duplicates are left for the small-star step, which removes them anyway.
     return (
         sym.join(mins, "u").where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
     )
 
 
