@@ -13,6 +13,7 @@ Parquet folder holding the table columns; loads append to it or replace it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,6 +73,23 @@ def read_landing(spark: SparkSession, landing: str,
     return text.join(manifest, list(PARTITIONS))
 
 
+def landed_manifest(spark: SparkSession, landing: str) -> DataFrame:
+    """What each slot of a landing zone holds: slot, ``doc_id``, ``fetched_at``; empty if none."""
+    try:
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{landing}/manifest")
+    except AnalysisException:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+
+
+def newer_than_landed(spark: SparkSession, replies: DataFrame, landing: str) -> DataFrame:
+    """Replies later (by ``fetched_at``, then ``doc_id``) than what their slot holds."""
+    current = landed_manifest(spark, landing).select(
+        *PARTITIONS, F.struct(F.col("fetched_at"), F.col("doc_id")).alias("_held"))
+    return (replies.join(current, list(PARTITIONS), "left")
+            .where(F.col("_held").isNull() | (F.struct("fetched_at", "doc_id") > F.col("_held")))
+            .drop("_held"))
+
+
 def write_silver(rows: DataFrame, silver: str) -> None:
     """Replace the silver partitions of the slots present in ``rows``."""
     _dynamic(rows.select(*[f.name for f in SILVER_SCHEMA.fields])).parquet(silver)
