@@ -100,9 +100,10 @@ def test_document_events_and_row_counts(spark, folder):
     assert rows(ingest.snapshot_row_counts(spark, root)) == norm(counts)
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("feed,job", [("all_day", ingest.land_daily), ("all_month", ingest.land_historical)])
-def test_landing(spark, feed, job):
-    root = data_dir("sf0.01")
+def test_landing(spark, feed, job, folder):
+    root = data_dir(folder)
     slots = brute.landed(brute.replies(root, feed))
     want = [(s, r["feed"], d, r["doc_id"], r["fetched_at"], len(brute.features(brute.parse(r["body"]))))
             for (s, d), r in slots.items()]
@@ -120,8 +121,9 @@ def _without_insert_dt(df, key_cols):
     return out
 
 
-def test_load_daily(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_load_daily(spark, folder):
+    root = data_dir(folder)
     want = []
     for (s, d), r in brute.landed(brute.replies(root, "all_day")).items():
         want += [(s, d) + x for x in brute.slot_rows(r)]
@@ -129,8 +131,9 @@ def test_load_daily(spark):
     assert got == norm(want)
 
 
-def test_load_historical(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_load_historical(spark, folder):
+    root = data_dir(folder)
     best = {}
     for (s, d), r in brute.landed(brute.replies(root, "all_month")).items():
         doc = brute.parse(r["body"])
@@ -146,8 +149,9 @@ def test_load_historical(spark):
     assert _without_insert_dt(got, []) == norm(want)
 
 
-def test_daily_run(spark):
-    root = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_daily_run(spark, folder):
+    root = data_dir(folder)
     want = []
     for r in sorted(brute.replies(root, "all_day"), key=lambda r: (r["fetched_at"], r["doc_id"])):
         if brute.reply_reason(r) is None:
