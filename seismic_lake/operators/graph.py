@@ -37,11 +37,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two distinct edge lists are equal, in one job."""
-    x = a.select("u", "v", F.lit(True).alias("_a"))
-    y = b.select("u", "v", F.lit(True).alias("_b"))
-    return x.join(y, ["u", "v"], "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether no node is both a parent and a child: every component is one star.
+
+    After the small-star step every edge points from a node to a smaller
+    parent, so a star forest means each node's parent is its component's
+    least node; one partial aggregate decides it.
+    """
+    roles = edges.select(F.col("u").alias("x"), F.lit(1).alias("child"), F.lit(0).alias("parent")).unionByName(
+        edges.select(F.col("v").alias("x"), F.lit(0).alias("child"), F.lit(1).alias("parent")))
+    both = roles.groupBy("x").agg(F.max("child").alias("child"), F.max("parent").alias("parent"))
+    return both.where((F.col("child") == 1) & (F.col("parent") == 1)).isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -54,10 +60,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     cur = materialize(edges.where(F.col("u") != F.col("v")).select(
         F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "edges")
     for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(cur)), "edges")
-        if _same(cur, nxt):
+        cur = materialize(_small_star(_large_star(cur)), "edges")
+        if _is_star_forest(cur):
             break
-        cur = nxt
     else:
         raise RuntimeError("connected components did not converge")
     star = cur.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component"))
