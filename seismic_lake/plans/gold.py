@@ -59,15 +59,20 @@ def most_active_area(spark: SparkSession, root: str) -> DataFrame:
     return R.most_active_area(events(spark, root))
 
 
-def gold_reports(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """Run the nine reports over one read of the event table; row count per report.
+def reports(spark: SparkSession, root: str, as_of: str = AS_OF) -> dict[str, DataFrame]:
+    """The nine reports, keyed by name, over one read of the event table.
 
     The table is read once: the four columns the reports use are written to
     the shared folder, and all nine reports run over that copy.  A table
     that cannot be read raises here instead of yielding empty reports.
     """
     table = materialize(events(spark, root).select(*_REPORT_COLUMNS), "report_columns")
-    return R.report_row_counts(R.gold_reports(table, as_of))
+    return R.gold_reports(table, as_of)
+
+
+def gold_reports(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Run the nine reports over one read of the event table; row count per report."""
+    return R.report_row_counts(reports(spark, root, as_of))
 
 
 # Reference SQL (DuckDB dialect) for the reports, over a view named after each

@@ -55,3 +55,15 @@ def test_matches_reference_sql(spark, name, folder):
     root = data_dir(folder)
     job, sql = CASES[name]
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_reports_share_one_read(spark):
+    from tests.conftest import data_dir
+
+    root = data_dir("sf0.01")
+    got = gold.reports(spark, root)
+    assert list(got) == list(gold.R.GOLD_REPORTS)
+    for name, df in got.items():
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "quake_events" not in plan, name
+    assert_same(got["count_by_area"], duck(root), gold.COUNT_BY_AREA_SQL)
