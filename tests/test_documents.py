@@ -158,3 +158,47 @@ def test_daily_run(spark, folder):
             want += [(r["source_id"], r["run_date"], r["doc_id"]) + x for x in brute.slot_rows(r)]
     got = _without_insert_dt(ingest.daily_run(spark, root), ["doc_id"])
     assert got == norm(want)
+
+
+def _document_rows(root):
+    out = []
+    for (source_id, run_date), r in brute.landed(brute.replies(root)).items():
+        for x in brute.slot_rows(r):
+            out.append((source_id, r["feed"], run_date, x))
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_snapshot_event_lag(spark, folder):
+    import datetime as dt
+
+    root = data_dir(folder)
+    groups = collections.defaultdict(lambda: [0, set()])
+    time_col = brute.PROPS.index("time")
+    for source_id, feed, run_date, x in _document_rows(root):
+        t = x[time_col]
+        run = dt.datetime.strptime(run_date, "%Y%m%d").date()
+        lag = None if t is None else (run - dt.date.fromisoformat(t[:10])).days
+        g = groups[(feed, lag)]
+        g[0] += 1
+        g[1].add((source_id, run_date))
+    want = [(feed, lag, n, len(slots)) for (feed, lag), (n, slots) in groups.items()]
+    assert rows(ingest.snapshot_event_lag(spark, root)) == norm(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_feed_overlap(spark, folder):
+    root = data_dir(folder)
+    net_col, code_col, mag_col = (brute.PROPS.index(c) for c in ("net", "code", "mag"))
+    ev = collections.defaultdict(lambda: {"all_day": set(), "all_month": set(), "mags": set(), "runs": []})
+    for source_id, feed, run_date, x in _document_rows(root):
+        if x[net_col] is None or x[code_col] is None:
+            continue
+        e = ev[(x[net_col], x[code_col])]
+        e[feed].add((source_id, run_date))
+        if x[mag_col] is not None:
+            e["mags"].add(x[mag_col])
+        e["runs"].append(run_date)
+    want = [(net, code, len(e["all_day"]), len(e["all_month"]), len(e["mags"]), min(e["runs"]), max(e["runs"]))
+            for (net, code), e in ev.items()]
+    assert rows(ingest.feed_overlap(spark, root)) == norm(want)
