@@ -13,13 +13,17 @@ Parquet folder holding the table columns; loads append to it or replace it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seismic_lake.schemas import EVENT_SCHEMA, TABLE_COLUMNS
 
+log = logging.getLogger(__name__)
+
 PARTITIONS = ("feed", "source_id", "run_date")
 _PARTITION_FIELDS = [
     T.StructField("feed", T.StringType()),
@@ -120,12 +124,21 @@ def _is_path(table: str) -> bool:
     return "/" in table
 
 
-def append_events(rows: DataFrame, table: str) -> None:
+def append_events(rows: DataFrame, table: str) -> int:
     """Append the table columns of ``rows`` to the event table, without deduplication.
 
-    ``table`` is a Parquet folder or a catalog table name.
+    ``table`` is a Parquet folder or a catalog table name.  Returns the number
+    of rows appended, observed during the write rather than by another pass.
     """
-    out = rows.select(*TABLE_COLUMNS)
+    seen = Observation("appended_rows")
+    out = rows.select(*TABLE_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
+    _append(out, table)
+    appended = seen.get["rows"]
+    log.info("appended %d rows to %s", appended, table)
+    return appended
+
+
+def _append(out: DataFrame, table: str) -> None:
     if _is_path(table):
         out.write.mode("append").parquet(table)
     elif out.sparkSession.catalog.tableExists(table):
