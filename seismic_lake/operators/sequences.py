@@ -234,10 +234,14 @@ def aftershock_sequences(spark: SparkSession, latest: DataFrame) -> DataFrame:
                & (haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) <= F.lit(RADIUS_KM)))
         .select(F.col("cu").alias("u"), F.col("cv").alias("v")).distinct()
     )
-    comps = first.select(F.col("component").alias("node")).distinct()
-    second = _labels(comps, linked)
-    renamed = second.select(F.col("node").alias("component"), F.col("component").alias("sequence"))
-    final = first.join(renamed, "component").select("node", "sequence")
+    linked = materialize(linked, "component_links")
+    if linked.isEmpty():
+        final = first.select("node", F.col("component").alias("sequence"))
+    else:
+        comps = first.select(F.col("component").alias("node")).distinct()
+        second = _labels(comps, linked)
+        renamed = second.select(F.col("node").alias("component"), F.col("component").alias("sequence"))
+        final = first.join(renamed, "component").select("node", "sequence")
 
     tagged = pts.join(final, "node").select("net", "code", "sequence")
     stats = tagged.groupBy("sequence").agg(
