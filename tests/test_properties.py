@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 import unicodedata
@@ -108,3 +109,50 @@ def test_white_space_list_is_the_unicode_property():
     py_space = {chr(c) for c in range(0x110000) if chr(c).isspace()}
     assert py_space - set(WHITE) == {"\x1c", "\x1d", "\x1e", "\x1f"}
     assert all(unicodedata.category(c) in {"Zs", "Zl", "Zp", "Cc"} for c in WHITE)
+
+
+# Generated JSON: keys avoid the document fields the read schema types, so a
+# valid object is valid for both parsers.
+_keys = st.sampled_from(["a", "b", "x y", "ü", "n1", "arr"])
+_scalars = st.one_of(st.none(), st.booleans(), st.integers(-10**6, 10**6),
+                     st.floats(allow_nan=False, allow_infinity=False, width=32), st.text(max_size=5))
+_values = st.recursive(_scalars, lambda inner: st.one_of(
+    st.lists(inner, max_size=3), st.dictionaries(_keys, inner, max_size=3)), max_leaves=8)
+_objects = st.dictionaries(_keys, _values, max_size=4)
+
+
+@st.composite
+def bodies(draw):
+    text = json.dumps(draw(_objects), indent=draw(st.sampled_from([None, 2])), ensure_ascii=draw(st.booleans()))
+    kind = draw(st.sampled_from(["as_is", "truncated", "trailing", "second", "array", "scalar", "nan"]))
+    if kind == "truncated" and len(text) > 1:
+        text = text[: draw(st.integers(1, len(text) - 1))]
+    elif kind == "trailing":
+        text += draw(st.sampled_from([" junk", "}", "]", ",", " {}", "\n"]))
+    elif kind == "second":
+        text += draw(st.sampled_from([" ", ","])) + text
+    elif kind == "array":
+        text = "[" + text + "]"
+    elif kind == "scalar":
+        text = draw(st.sampled_from(["1", '"s"', "null", "true"]))
+    elif kind == "nan" and text.endswith("}") and text != "{}":
+        text = text[:-1] + ', "zz": NaN}'
+    return text
+
+
+def py_one_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+@SETTINGS
+@given(st.lists(bodies(), min_size=1, max_size=30))
+def test_one_object_rule_matches_python(spark, texts):
+    from seismic_lake.operators.features import parse_body
+
+    df = spark.createDataFrame([(t,) for t in texts], "body string")
+    _, ok = parse_body("body")
+    got = [r[0] for r in df.select(ok).collect()]
+    assert got == [py_one_object(t) for t in texts]
