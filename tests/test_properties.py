@@ -156,3 +156,25 @@ def test_one_object_rule_matches_python(spark, texts):
     _, ok = parse_body("body")
     got = [r[0] for r in df.select(ok).collect()]
     assert got == [py_one_object(t) for t in texts]
+
+
+_MS = st.integers(min_value=-2_208_988_800_000, max_value=4_102_444_800_000)  # 1900 to 2100
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), _MS), min_size=1, max_size=40),
+       st.sampled_from(["UTC", "America/New_York", "Europe/Lisbon", "Asia/Kathmandu", "Pacific/Apia"]))
+def test_utc_text_matches_python(spark, values, zone):
+    import datetime as dt
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(v,) for v in values], "ms bigint")
+        got = [r[0] for r in df.select(C.epoch_ms_to_utc_text("ms")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    epoch = dt.datetime(1970, 1, 1)
+    want = [None if v is None else (epoch + dt.timedelta(milliseconds=v)).strftime("%Y-%m-%d %H:%M:%S")
+            for v in values]
+    assert got == want
