@@ -7,8 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismic_lake.llm.benchmarks import find_benchmark_items
 from seismic_lake.llm.exact_duplicates import exact_duplicates
 from seismic_lake.llm.hosts import judge_pages
+from seismic_lake.llm.language_model import score_texts
+from seismic_lake.llm.mixing import mix_documents
 from seismic_lake.llm.near_duplicates import near_duplicate_groups
 from seismic_lake.llm.passages import remove_repeated_passages
 from seismic_lake.llm.quality import train_quality_model, with_quality_score
@@ -19,6 +22,10 @@ from seismic_lake.sources.tables import read_table
 #: Host, path and verdict: a top-level domain blocked but for one site's English pages, and two language sections.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 QUALITY_THRESHOLD = 0.7
+#: Long documents get three fifths of the words, and English half of either part.
+MIXTURE_LEVELS = ["form", "lang", "source"]
+MIXTURE_WEIGHTS = {("long",): 3.0, ("short",): 2.0} | {(form, "en"): 3.0 for form in ("long", "short")}
+MIXTURE_SHARE = 0.8
 
 
 def _remainder(n: int) -> Column:
@@ -55,16 +62,59 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, root, "documents"))
 
 
-def token_shards(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token ids of all documents in packed shards, read back as each document's place, length and checksum.
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write documents as packed token shards and read back each one's place, length and checksum.
 
     The folder of tokenizer files defaults to the one TOKENIZER_DIR names.
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    return token_shard_documents(write_token_shards(read_table(spark, root, "documents"), tokenizer, end_id=2))
+    return token_shard_documents(write_token_shards(docs, tokenizer, end_id=2))
+
+
+def token_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as packed token shards."""
+    return packed_tokens(read_table(spark, root, "documents"))
 
 
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Pages written as WARC records, repeated payloads once, and read back from the archives."""
     return read_archives(write_archives(read_table(spark, root, "pages"))).drop("payload", "url")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, verbatim or re-parameterised."""
+    return find_benchmark_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """Four fifths of the words, mixed to the weights above; each document once at most."""
+    form = F.when(F.octet_length("text") >= 4000, "long").otherwise("short")
+    return mix_documents(docs.withColumn("form", form), MIXTURE_LEVELS, MIXTURE_WEIGHTS, MIXTURE_SHARE, seed=8)
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """The documents a training run takes when form, language and source are mixed to target weights."""
+    return mixed_documents(read_table(spark, root, "documents")).select("doc_id", "form", "lang", "source", "epoch")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under models learned from nine tenths of them."""
+    scores = score_texts(read_table(spark, root, "documents"), _remainder(10) != 0)
+    return scores.withColumn("held_out", _remainder(10) == 0)
+
+
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents that the quality model does not reject, with their columns as they are."""
+    scored = with_quality_score(docs, train_quality_model(docs, labels), "_quality")
+    return scored.where(F.col("_quality") >= QUALITY_THRESHOLD).select(*docs.columns)
+
+
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates; rows that repeat its id stay with it."""
+    return docs.join(near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+
+
+def uncontaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return docs.join(find_benchmark_items(docs, items).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)

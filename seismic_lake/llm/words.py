@@ -67,17 +67,32 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """One 64-bit hash per word, and the n + 1 bounds of each row's words.
-
-    ``lower`` treats A-Z as a-z; other letters stay as they are.
-    """
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places of the first byte of every word."""
     begins = ~_IS_SPACE[data]
     heads = offsets[:-1][offsets[:-1] < offsets[1:]]
     at_head = begins[heads]
     begins[1:] &= _IS_SPACE[data[:-1]]
     begins[heads] = at_head
-    starts = np.flatnonzero(begins)
+    return np.flatnonzero(begins)
+
+
+def word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places of the last byte of every word."""
+    inside = ~_IS_SPACE[data]
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:]
+    tails = offsets[1:][offsets[:-1] < offsets[1:]] - 1
+    ends[tails] = inside[tails]
+    return np.flatnonzero(ends)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """One 64-bit hash per word, and the n + 1 bounds of each row's words.
+
+    ``lower`` treats A-Z as a-z; other letters stay as they are.
+    """
+    starts = word_starts(data, offsets)
     hashes = np.empty(len(starts), np.uint64)
     values = _VALUES[lower]
     i = 0
