@@ -179,8 +179,7 @@ def log_likelihood(w: Weights, units: np.ndarray, bounds: np.ndarray) -> np.ndar
     for first in range(0, length, window):
         states = []
         for t in range(first, min(first + window, length)):
-            h[begins[t]] = 0
-            h = _step(w, before[t], h)[0]
+            h = _step(w, before[t], h * ~begins[t][:, None])[0]
             states.append(h)
         part = slice(first, first + len(states))
         found, _ = _output(w, np.concatenate(states), grid[part].ravel())
