@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismic_lake.llm import words as W
+from seismic_lake.sources.tables import materialize
 
 
 def _smallest_runs(words: np.ndarray, window: int) -> np.ndarray:
@@ -31,14 +32,29 @@ def _smallest_runs(words: np.ndarray, window: int) -> np.ndarray:
     return smallest
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """128 bits for each whole word sequence."""
+    for batch in W.slices(batches, "text"):
+        hashes, bounds = W.word_hashes(*W.text_bytes(batch.column("text")))
+        place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(bounds[:-1], np.diff(bounds)).astype(np.uint64)
+        sums = [np.concatenate([[np.uint64(0)], np.cumsum(W.joined(hashes ^ np.uint64(salt), place))]) for salt in (0, 99)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), *(pa.array((x[bounds[1:]] - x[bounds[:-1]]).view(np.int64)) for x in sums)], ["doc_id", "low", "high"])
+
+
 def _runs(window: int):
-    """First level: each document's smallest runs, as (run, doc_id)."""
+    """First level: each document's smallest runs, once each, as (run, doc_id)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches, "text"):
             hashes, bounds = W.word_hashes(*W.text_bytes(batch.column("text")))
             at, rows = W.inside(bounds, window)
             if len(at):
                 found = _smallest_runs(hashes, window)[at]
+                changed = np.ones(len(found), bool)
+                changed[1:] = found[1:] != found[:-1]
+                found, rows = found[changed], rows[changed]
+                order = np.lexsort((found, rows))
+                found, rows = found[order], rows[order]
                 new = np.ones(len(found), bool)
                 new[1:] = (found[1:] != found[:-1]) | (rows[1:] != rows[:-1])
                 yield pa.RecordBatch.from_arrays(
@@ -85,7 +101,8 @@ def _cut(window: int):
             at, rows = W.inside(bounds, window)
             covered = np.zeros(len(hashes) + 1, np.int64)
             if len(at):
-                known = at[_within(W.window_hashes(hashes, window)[at], rows, *_listed(batch, "windows"))]
+                copies = batch.column("copy").to_numpy(zero_copy_only=False)
+                known = at[copies[rows] | _within(W.window_hashes(hashes, window)[at], rows, *_listed(batch, "windows"))]
                 np.add.at(covered, known, 1)
                 np.add.at(covered, known + window, -1)
             gone = np.cumsum(covered)[:-1] > 0
@@ -103,12 +120,6 @@ def _cut(window: int):
     return run
 
 
-def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """Keys found in more than one document, with the first of them."""
-    return (rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-            .where("first_id < last_id").select(key, "first_id"))
-
-
 def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """Cut every word covered by a window of ``window`` words that a document with a smaller id holds too.
 
@@ -120,9 +131,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     keep all words.  Windows are told apart by 64-bit hashes.
     """
     texts = W.texts_of(docs)
-    runs = texts.mapInArrow(_runs(window), "run long, doc_id long")
-    shared = runs.join(_shared(runs, "run"), "run").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
-    windows = texts.join(shared, "doc_id").mapInArrow(_windows(window), "window long, doc_id long")
-    repeated = (windows.join(_shared(windows, "window"), "window").where("doc_id > first_id")
+    # A copy of a whole earlier text loses every window; only first copies are searched.
+    digests = materialize(texts.mapInArrow(_digests, "doc_id long, low long, high long"), "digests")
+    firsts = digests.groupBy("low", "high").agg(F.min("doc_id").alias("doc_id"))
+    copies = digests.join(firsts.select("doc_id"), "doc_id", "left_anti").select("doc_id", F.lit(True).alias("copy")).distinct()
+    searched = texts.join(firsts.select("doc_id"), "doc_id", "left_semi")
+    runs = searched.mapInArrow(_runs(window), "run long, doc_id long")
+    shared = runs.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run")
+    listed = runs.join(shared, "run").groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
+    windows = searched.join(listed, "doc_id").mapInArrow(_windows(window), "window long, doc_id long")
+    first_holders = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"))
+    repeated = (windows.join(first_holders, "window").where("doc_id > first_id")
                 .groupBy("doc_id").agg(F.collect_list("window").alias("windows")))
-    return texts.join(repeated, "doc_id", "left").mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, text string")
+    return (texts.join(repeated, "doc_id", "left").join(copies, "doc_id", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
+            .mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, text string"))
