@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seismic_lake.llm import words as W
+from seismic_lake.sources.tables import materialize
 
 UNITS = frozenset("mm cm m km in ft yd mi mg g kg t oz lb lbs ml cl l s sec min h hr hrs ms hz khz mhz ghz w kw mw v a k c f % "
          "$ € £ usd eur gbp dollars euros cents meters metres miles feet inches grams kilograms pounds liters litres "
@@ -115,8 +116,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8, lea
     given = item_windows.select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"), F.col("slots").alias("given"))
     # Windows of one occurrence keep their distance to the item's own places.
     stretch = ["doc_id", "item_id", "shift"]
-    pairs = held.join(given, "window").select(
-        F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "place", "given", F.col("slots").alias("found"))
+    pairs = materialize(held.join(given, "window").select(
+        F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "place", "given", F.col("slots").alias("found")),
+        "matches")
     values = (pairs.select(*stretch, F.explode(F.arrays_zip("given", "found")).alias("v")).select(*stretch, "v.given", "v.found").distinct()
               .groupBy(*stretch, "given").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("given") != F.col("found")).alias("changed"))
               .groupBy(*stretch).agg(F.max("n").alias("n"), F.max("changed").alias("changed")))
