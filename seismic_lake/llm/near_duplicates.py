@@ -7,9 +7,10 @@ which documents meet adapts by itself: where signatures are dense, neighbours
 agree on many values; where they are sparse, on the required few.  Neighbours
 become candidates, and links are confirmed on the full shingle sets.
 
-The reach along the orders grows by a factor of four per pass, looking only at
-documents that are not connected yet, until a pass adds no link.  So a dense
-group is searched further than a sparse one without comparing all its pairs.
+The reach along the orders grows by a factor of four per pass, and with it the
+prefix that neighbours must share, looking only at documents that are not
+connected yet, until a pass adds no link.  So a dense region is searched further
+and deeper than a sparse one without comparing all its pairs.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ from seismic_lake.sources.tables import materialize
 
 _VALUES = 96  # signature values; the estimate's standard error at 0.75 is 0.044
 _TREES = 20
-_PREFIX = 3  # values two documents must share in one order: 0.75 is missed by all 20 in 1 case of 50,000
+_PREFIX = 3  # values close neighbours must share in one order: 0.75 is missed by all 20 in 1 case of 50,000
 _DEPTH = 7  # values an order sorts by
-_MARGIN = 0.17  # candidates whose estimate lies this far under the threshold are not confirmed
+_MARGIN = 0.14  # candidates whose estimate lies this far under the threshold are not confirmed
 
 
 def _shingle_sets(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,32 +97,45 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["label", "doc_id", "component"])
 
 
-def _neighbours(near: int, far: int):
-    """Pairs ``near`` to ``far`` places apart in one order that share the required prefix."""
+def _neighbours(near: int, far: int, depth: int):
+    """Pairs ``near`` to ``far`` places apart in one order that share ``depth`` values.
+
+    A document paired with itself lies in a region that reaches further, even by
+    one value more, and so takes part in the next pass.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads, ids, groups = np.zeros((0, _PREFIX + 1), "u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        heads, ids, groups = np.zeros((0, depth + 2), "u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
             old = len(ids)
             label = np.frombuffer(b"".join(batch.column("label").to_pylist()), ">u4").reshape(batch.num_rows, -1)
-            heads = np.concatenate([heads, label[:, :_PREFIX + 1].astype("u4")])
+            heads = np.concatenate([heads, label[:, :depth + 2].astype("u4")])
             ids = np.concatenate([ids, batch.column("doc_id").to_numpy()])
             groups = np.concatenate([groups, batch.column("component").to_numpy()])
             left, right = [], []
             for step in range(near, min(far, len(ids) - 1) + 1):
                 first = max(0, old - step)
                 a, b = slice(first, len(ids) - step), slice(first + step, len(ids))
-                same = (heads[a] == heads[b]).all(1)
+                same = (heads[a, :-1] == heads[b, :-1]).all(1)
                 if not same.any():
                     break
                 same &= groups[a] != groups[b]
                 left.append(ids[a][same])
                 right.append(ids[b][same])
-            if left:
-                a, b = np.concatenate(left), np.concatenate(right)
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["u", "v"])
-            heads, ids, groups = heads[-far:], ids[-far:], groups[-far:]
+            first = max(0, old - far - 1)
+            a, b = slice(first, max(first, len(ids) - far - 1)), slice(first + far + 1, None)
+            # Everything between two such neighbours shares their values, and stays in order with them.
+            crowded = first + np.flatnonzero((heads[a] == heads[b]).all(1))
+            span = np.zeros(len(ids) + 1, np.int64)
+            span[crowded] += 1
+            span[crowded + far + 2] -= 1
+            both = ids[np.cumsum(span)[:-1] > 0]
+            left.append(both)
+            right.append(both)
+            a, b = np.concatenate(left), np.concatenate(right)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["u", "v"])
+            heads, ids, groups = heads[-far - 1:], ids[-far - 1:], groups[-far - 1:]
     return run
 
 
@@ -184,16 +198,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                          .join(described.select("doc_id", "n_shingles", "signature"), "doc_id")
                          .dropDuplicates(["doc_id"]), "distinct")
     links = components = None
-    near, far = 1, 4
+    near, far, depth, searched = 1, 2, _PREFIX, firsts
     while True:
-        now = firsts.withColumn("component", F.col("doc_id")) if components is None else (
-            firsts.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        now = searched.withColumn("component", F.col("doc_id")) if components is None else (
+            searched.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
-        pairs = (now.select("doc_id", "component", "signature").mapInArrow(_tree_rows, "label binary, doc_id long, component long")
+        near_by = (now.select("doc_id", "component", "signature").mapInArrow(_tree_rows, "label binary, doc_id long, component long")
                  .repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-                 .mapInArrow(_neighbours(near, far), "u long, v long").distinct())
+                 .mapInArrow(_neighbours(near, far, depth), "u long, v long").distinct())
+        near_by = materialize(near_by, "neighbours")
         ends = [firsts.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n{x}"), F.col("signature").alias(f"s{x}")) for x in "uv"]
-        pairs = materialize(pairs.join(ends[0], "u").join(ends[1], "v").select("u", "v", "nu", "nv", "su", "sv")
+        pairs = materialize(near_by.where("u < v").join(ends[0], "u").join(ends[1], "v").select("u", "v", "nu", "nv", "su", "sv")
                             .mapInArrow(_promising(threshold), "u long, v long"), "candidates")
         ids = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
         sets = materialize(texts.join(ids, "doc_id").mapInArrow(_set_rows(shingle_words), "doc_id long, shingles binary"), "sets")
@@ -205,7 +220,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             break
         links = found if links is None else links.unionByName(found)
         components = materialize(connected_components(links), "components")
-        near, far = far + 1, far * 4
+        searched = searched.join(near_by.where("u = v").select(F.col("u").alias("doc_id")), "doc_id", "left_semi")
+        near, far, depth = far + 1, far * 4, min(depth + 1, _DEPTH - 1)
     if components is None:
         grouped = members.withColumn("component_id", F.col("first_id"))
     else:

@@ -64,7 +64,7 @@ def test_rare_words_meet_their_counts_in_the_join(spark, monkeypatch):
 
 
 def test_language_model_learns_order_and_scores_whole_texts():
-    units = np.tile(np.array([5, 9, 5, 30, 0], np.int32), 30_000)
+    units = np.tile(np.array([5, 9, 5, 30, 0], np.int32), 400_000)
     first = np.arange(len(units)) % 5 == 0
     before = gru.initial_weights(np.bincount(units, minlength=gru.UNITS))
     weights = gru.train(before, units, first, 0.01)
