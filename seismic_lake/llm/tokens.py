@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +29,15 @@ from seismic_lake.sources.tables import materialize, run_dir
 
 _MAGIC = 0x3153424B4F544C53
 _SHARD_IDS = 1 << 21  # ids after which a shard is closed; one longer document stays whole
-_KNOWN_WORDS = 1 << 19  # words whose ids a task remembers
+_KNOWN_WORDS = 1 << 20  # words whose ids a worker remembers
 
 
+@lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str, end_id: int):
     """A function from a text's bytes to its ids with the end id, as little-endian 32-bit numbers.
 
     The vocabulary never joins text across white space, so each distinct word
-    is encoded once and remembered.
+    is encoded once and remembered, also for the worker's later tasks.
     """
     from tokenizers import Tokenizer
 
