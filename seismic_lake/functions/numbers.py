@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number as text: optional sign, digits with an optional point, and an
-# optional exponent.  "NaN", "Infinity", padded or empty text do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# optional exponent.  "NaN", "Infinity", padded or empty text, or a line break at the end, do not match.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -103,7 +103,7 @@ def classify_replies(replies: DataFrame) -> DataFrame:
 def n_features(doc: Column | str = "doc") -> Column:
     """Number of feature elements; 0 when features is NULL, absent or empty."""
     d = F.col(doc) if isinstance(doc, str) else doc
-    return F.coalesce(F.size(d["features"]), F.lit(0)).cast("int")
+    return F.coalesce(F.array_size(d["features"]), F.lit(0)).cast("int")
 
 
 def _epoch(text: Column) -> Column:

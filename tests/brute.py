@@ -20,7 +20,7 @@ INTS = ("tz", "felt", "tsunami", "sig", "nst")
 PROPS = ("place", "mag", "time", "updated", "tz", "url", "detail", "felt", "cdi", "mmi", "alert", "status",
          "tsunami", "sig", "net", "code", "ids", "sources", "types", "nst", "dmin", "rms", "gap", "magType",
          "type", "title")
-NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
 
 
 def table(root: str, name: str) -> list[dict]:

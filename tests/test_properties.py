@@ -71,7 +71,7 @@ def test_area_rules_match_python(spark, values):
     _check(spark, values, C.clean_area, clean)
 
 
-NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+NUMBER = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
 texts = st.one_of(
     st.none(),
     st.from_regex(NUMBER, fullmatch=True),
