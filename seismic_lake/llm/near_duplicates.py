@@ -7,7 +7,9 @@ which documents meet adapts by itself: where signatures are dense, neighbours
 agree on many values; where they are sparse, on the required few.  Neighbours
 become candidates, and links are confirmed on the full shingle sets.
 
-The reach along the orders grows by a factor of four per pass, and with it the
+A first pass over few orders joins most copies of large groups, so that the full
+forest confirms only links between documents that are still apart.  Then the
+reach along the orders grows by a factor of four per pass, and with it the
 prefix that neighbours must share, looking only at documents that are not
 connected yet, until a pass adds no link.  So a dense region is searched further
 and deeper than a sparse one without comparing all its pairs.
@@ -28,6 +30,7 @@ from seismic_lake.sources.tables import materialize
 
 _VALUES = 96  # signature values; the estimate's standard error at 0.75 is 0.044
 _TREES = 20
+_FIRST_TREES = 3  # orders of the first pass: three random paths through a group of copies leave it in few parts
 _PREFIX = 3  # values close neighbours must share in one order: 0.75 is missed by all 20 in 1 case of 50,000
 _DEPTH = 7  # values an order sorts by
 _MARGIN = 0.14  # candidates whose estimate lies this far under the threshold are not confirmed
@@ -81,20 +84,22 @@ def _describe(size: int):
     return run
 
 
-def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tree_rows(trees: int):
     """One row per document and order: the order's number, then the values it sorts by."""
-    for batch in batches:
-        n = batch.num_rows
-        if not n:
-            continue
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u4").reshape(n, _VALUES)
-        for tree in range(_TREES):
-            label = np.empty((n, _DEPTH + 1), ">u4")
-            label[:, 0] = tree
-            label[:, 1:] = values[:, (np.arange(_DEPTH) + tree * _PREFIX) % _VALUES]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x.tobytes() for x in label], pa.binary()), batch.column("doc_id"), batch.column("component")],
-                ["label", "doc_id", "component"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u4").reshape(n, _VALUES)
+            for tree in range(trees):
+                label = np.empty((n, _DEPTH + 1), ">u4")
+                label[:, 0] = tree
+                label[:, 1:] = values[:, (np.arange(_DEPTH) + tree * _PREFIX) % _VALUES]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x.tobytes() for x in label], pa.binary()), batch.column("doc_id"), batch.column("component")],
+                    ["label", "doc_id", "component"])
+    return run
 
 
 def _neighbours(near: int, far: int, depth: int):
@@ -198,12 +203,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                          .join(described.select("doc_id", "n_shingles", "signature"), "doc_id")
                          .dropDuplicates(["doc_id"]), "distinct")
     links = components = None
-    near, far, depth, searched = 1, 2, _PREFIX, firsts
+    trees, near, far, depth, searched = _FIRST_TREES, 1, 1, _PREFIX, firsts
     while True:
         now = searched.withColumn("component", F.col("doc_id")) if components is None else (
             searched.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
-        near_by = (now.select("doc_id", "component", "signature").mapInArrow(_tree_rows, "label binary, doc_id long, component long")
+        near_by = (now.select("doc_id", "component", "signature").mapInArrow(_tree_rows(trees), "label binary, doc_id long, component long")
                  .repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
                  .mapInArrow(_neighbours(near, far, depth), "u long, v long").distinct())
         near_by = materialize(near_by, "neighbours")
@@ -216,10 +221,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")), "u")
             .join(sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b")), "v")
             .select("u", "v", "a", "b").mapInArrow(_confirmed(percent), "u long, v long"), "links")
-        if found.isEmpty():
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            components = materialize(connected_components(links), "components")
+        elif trees == _TREES:
             break
-        links = found if links is None else links.unionByName(found)
-        components = materialize(connected_components(links), "components")
+        if trees < _TREES:
+            trees, far = _TREES, 2
+            continue
         searched = searched.join(near_by.where("u = v").select(F.col("u").alias("doc_id")), "doc_id", "left_semi")
         near, far, depth = far + 1, far * 4, min(depth + 1, _DEPTH - 1)
     if components is None:
