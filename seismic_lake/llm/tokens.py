@@ -30,6 +30,28 @@ from seismic_lake.sources.tables import materialize, run_dir
 _MAGIC = 0x3153424B4F544C53
 _SHARD_IDS = 1 << 21  # ids after which a shard is closed; one longer document stays whole
 _KNOWN_WORDS = 1 << 20  # words whose ids a worker remembers
+_MARK = "\x7f"  # a control character that stands between words encoded together
+_TOGETHER = 1000
+
+
+def _word_ids(tokenizer, words: list[bytes]) -> Iterator[bytes]:
+    """The ids of each word, as little-endian 32-bit numbers.
+
+    Words are encoded together as one text, which costs a third of encoding them
+    one by one.  Where the mark's id doesn't tell them apart, they go one by one.
+    """
+    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
+    for i in range(0, len(words), _TOGETHER):
+        part = [w.decode("utf-8", "replace") for w in words[i:i + _TOGETHER]]
+        # A batch of one text runs in this thread and leaves out the offsets.
+        ids = np.array(tokenizer.encode_batch_fast([f" {_MARK} ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+        if len(cuts) == len(part) - 1 and not any(_MARK in w for w in part):
+            data, ends = ids.tobytes(), [4 * int(x) for x in cuts] + [4 * len(ids)]
+            yield from (data[a:b] for a, b in zip([0, *(x + 4 for x in ends[:-1])], ends))
+        else:
+            for word in part:
+                yield np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -52,10 +74,7 @@ def _encoder(tokenizer_json: str, end_id: int):
             if len(known) > _KNOWN_WORDS:
                 known.clear()
                 new = list(set(words))
-            for i in range(0, len(new), 10_000):
-                part = new[i:i + 10_000]
-                found = tokenizer.encode_batch([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
-                known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found))
+            known.update(zip(new, _word_ids(tokenizer, new)))
         return b"".join(map(known.__getitem__, words)) + end
 
     return encode
