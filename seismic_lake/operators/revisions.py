@@ -8,6 +8,8 @@ windows) shrinks to one candidate per task before it moves.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,24 +17,25 @@ from seismic_lake.functions import area_after_of
 from seismic_lake.schemas import EVENT_COLUMNS, TABLE_COLUMNS
 
 
-def latest_event_revisions(events: DataFrame) -> DataFrame:
+def latest_event_revisions(events: DataFrame, columns: Sequence[str] = TABLE_COLUMNS) -> DataFrame:
     """One row per ``(net, code)``: the latest revision, plus its row count.
 
     The kept row has the greatest ``updated`` text (NULL lowest), then the
     latest ``insert_dt``; rows still tied are compared on the remaining
-    columns, so the choice is deterministic.
+    ``columns``, so the choice is deterministic.  Only ``columns`` are returned,
+    and the scan reads no others beyond the keys.
     """
     payload = F.struct(
         F.col("updated").alias("_k_updated"),
         F.col("insert_dt").alias("_k_insert_dt"),
-        *[F.col(c) for c in TABLE_COLUMNS],
+        *[F.col(c) for c in columns],
     )
     best = (
         events.where(F.col("net").isNotNull() & F.col("code").isNotNull())
         .groupBy("net", "code")
         .agg(F.max(payload).alias("_best"), F.count(F.lit(1)).alias("copies"))
     )
-    return best.select(*[F.col("_best")[c].alias(c) for c in TABLE_COLUMNS], "copies")
+    return best.select(*[F.col("_best")[c].alias(c) for c in columns], "copies")
 
 
 def count_by_area_latest(latest: DataFrame, event_type: str = "earthquake") -> DataFrame:
@@ -57,8 +60,8 @@ def duplicate_load_audit(events: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("insert_dt").alias("loads"),
-            F.count_distinct(content).alias("_versions"),
+            F.min(content).eqNullSafe(F.max(content)).alias("identical"),
         )
         .where(F.col("copies") > 1)
-        .select("net", "code", "updated", "copies", "loads", (F.col("_versions") == 1).alias("identical"))
+        .select("net", "code", "updated", "copies", "loads", "identical")
     )

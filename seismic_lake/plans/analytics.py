@@ -36,7 +36,7 @@ def latest_event_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_by_area_latest(spark: SparkSession, root: str) -> DataFrame:
-    return V.count_by_area_latest(V.latest_event_revisions(events(spark, root)))
+    return V.count_by_area_latest(V.latest_event_revisions(events(spark, root), ["place", "type"]))
 
 
 def duplicate_load_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -108,11 +108,11 @@ def event_type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gutenberg_richter_b_value(spark: SparkSession, root: str) -> DataFrame:
-    return A.gutenberg_richter_b_value(V.latest_event_revisions(events(spark, root)))
+    return A.gutenberg_richter_b_value(V.latest_event_revisions(events(spark, root), ["place", "mag", "type"]))
 
 
 def magnitude_of_completeness(spark: SparkSession, root: str) -> DataFrame:
-    return A.magnitude_of_completeness(V.latest_event_revisions(events(spark, root)))
+    return A.magnitude_of_completeness(V.latest_event_revisions(events(spark, root), ["mag", "net"]))
 
 
 def approx_distinct_events_by_day(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ Parquet folder holding the table columns; loads append to it or replace it.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -147,16 +148,47 @@ def _append(out: DataFrame, table: str) -> None:
         out.write.mode("append").saveAsTable(table)
 
 
+def _location(spark: SparkSession, table: str) -> tuple[str, str]:
+    """Folder and format of a catalog table."""
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return about["Location"], about["Provider"]
+
+
+def _switch(spark: SparkSession, new: str, folder: str) -> None:
+    """Put ``new`` in the place of ``folder``, whose former content stays beside it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    new, target = path(new), path(folder)
+    store = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    previous = path(f"{folder}.previous-{uuid.uuid4().hex}")
+    existed = store.exists(target)
+    if existed and not store.rename(target, previous):
+        raise OSError(f"cannot move {folder} aside; it is unchanged")
+    if not store.rename(new, target):
+        if existed:
+            store.rename(previous, target)
+        raise OSError(f"cannot put the new version in place of {folder}")
+
+
 def replace_events(rows: DataFrame, table: str) -> None:
     """Replace the event table with the table columns of ``rows``.
 
-    An existing catalog table keeps its definition: its rows are overwritten
-    in place rather than the table being dropped and created again.
+    The new version is written beside the table and takes its place only when
+    it is complete, so a failed write leaves the table as it was.  The former
+    version stays beside the table as ``<folder>.previous-<id>``, for going
+    back; how long it is kept is up to the store's retention.  A catalog table
+    keeps its definition.
     """
-    out = rows.select(*TABLE_COLUMNS)
-    if _is_path(table):
-        out.write.mode("overwrite").parquet(table)
-    elif out.sparkSession.catalog.tableExists(table):
-        out.write.insertInto(table, overwrite=True)
-    else:
+    spark, out = rows.sparkSession, rows.select(*TABLE_COLUMNS)
+    named = not _is_path(table)
+    if named and not spark.catalog.tableExists(table):
         out.write.saveAsTable(table)
+        return
+    folder, fmt = _location(spark, table) if named else (table, "parquet")
+    folder = folder.rstrip("/")
+    new = f"{folder}.new-{uuid.uuid4().hex}"
+    out.write.format(fmt).save(new)
+    _switch(spark, new, folder)
+    if named:
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.refreshByPath(folder)

@@ -155,6 +155,30 @@ def test_catalog_table_append_and_replace(spark):
     spark.sql(f"DROP TABLE {name}")
 
 
+def test_failed_replacement_keeps_the_table(spark):
+    from pyspark.errors import PySparkException
+    from seismic_lake.schemas import TABLE_SCHEMA
+
+    table = tempfile.mkdtemp(prefix="events-") + "/table"
+    row = {f.name: None for f in TABLE_SCHEMA.fields} | {"place": "3 km N of Vell", "sig": 1}
+    rows = spark.createDataFrame([tuple((row | {"sig": i}).values()) for i in range(40)], TABLE_SCHEMA).repartition(4, "sig")
+    L.replace_events(rows.where("sig < 3"), table)
+    # One row fails while the others are being written.
+    broken = rows.withColumn("place", F.when(F.col("sig") == 39, F.raise_error(F.lit("unreadable row")).cast("string")).otherwise(F.col("place")))
+    with pytest.raises(PySparkException):
+        L.replace_events(broken, table)
+    assert sorted(r.sig for r in spark.read.parquet(table).collect()) == [0, 1, 2]
+    L.replace_events(rows.where("sig > 37"), table)
+    assert sorted(r.sig for r in spark.read.parquet(table).collect()) == [38, 39]
+
+
+def test_latest_revision_reads_only_the_columns_asked_for(spark, sf001):
+    from seismic_lake.plans import analytics
+
+    plan = analytics.magnitude_of_completeness(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "place" not in plan and "geometry" not in plan
+
+
 def test_full_load_latest_loadable_slot(spark):
     base = tempfile.mkdtemp(prefix="full-")
     # Endpoint 1: a good week, then a malformed week (skipped).  Endpoint 2: a
