@@ -33,7 +33,7 @@ _TREES = 20
 _FIRST_TREES = 3  # orders of the first pass: three random paths through a group of copies leave it in few parts
 _PREFIX = 3  # values close neighbours must share in one order: 0.75 is missed by all 20 in 1 case of 50,000
 _DEPTH = 7  # values an order sorts by
-_MARGIN = 0.14  # candidates whose estimate lies this far under the threshold are not confirmed
+_MARGIN = 0.14  # neighbours whose estimate lies this far under the threshold are no candidates
 
 
 def _shingle_sets(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -84,6 +84,22 @@ def _describe(size: int):
     return run
 
 
+def _sketches(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Per document the size of its set (4 bytes) and the last four bits of every signature value."""
+    low = (values & 15).astype(np.uint8)
+    return np.hstack([sizes.astype("<u4").view(np.uint8).reshape(-1, 4), low[:, ::2] | low[:, 1::2] << 4])
+
+
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two documents' sizes and sketches allow an overlap of ``percent``."""
+    sizes = [np.ascontiguousarray(x[:, :4]).view("<u4")[:, 0].astype(np.int64) for x in (a, b)]
+    other = a[:, 4:] ^ b[:, 4:]
+    same = ((other & 15) == 0).sum(1) + (other < 16).sum(1)
+    # Other values agree in four bits by chance in one case of 16.
+    least = percent / 100 + (1 - percent / 100) / 16 - _MARGIN
+    return (same >= least * _VALUES) & (100 * np.minimum(*sizes) >= percent * np.maximum(*sizes))
+
+
 def _tree_rows(trees: int):
     """One row per document and order: the order's number, then the values it sorts by."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,24 +108,26 @@ def _tree_rows(trees: int):
             if not n:
                 continue
             values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u4").reshape(n, _VALUES)
+            sketches = pa.array([x.tobytes() for x in _sketches(values, batch.column("n_shingles").to_numpy())], pa.binary())
             for tree in range(trees):
                 label = np.empty((n, _DEPTH + 1), ">u4")
                 label[:, 0] = tree
                 label[:, 1:] = values[:, (np.arange(_DEPTH) + tree * _PREFIX) % _VALUES]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.tobytes() for x in label], pa.binary()), batch.column("doc_id"), batch.column("component")],
-                    ["label", "doc_id", "component"])
+                    [pa.array([x.tobytes() for x in label], pa.binary()), batch.column("doc_id"), batch.column("component"), sketches],
+                    ["label", "doc_id", "component", "sketch"])
     return run
 
 
-def _neighbours(near: int, far: int, depth: int):
-    """Pairs ``near`` to ``far`` places apart in one order that share ``depth`` values.
+def _neighbours(near: int, far: int, depth: int, percent: int):
+    """Pairs ``near`` to ``far`` places apart in one order that share ``depth`` values and may overlap enough.
 
     A document paired with itself lies in a region that reaches further, even by
     one value more, and so takes part in the next pass.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heads, ids, groups = np.zeros((0, depth + 2), "u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        sketches = np.zeros((0, 4 + _VALUES // 2), np.uint8)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -118,6 +136,8 @@ def _neighbours(near: int, far: int, depth: int):
             heads = np.concatenate([heads, label[:, :depth + 2].astype("u4")])
             ids = np.concatenate([ids, batch.column("doc_id").to_numpy()])
             groups = np.concatenate([groups, batch.column("component").to_numpy()])
+            new = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+            sketches = np.concatenate([sketches, new])
             left, right = [], []
             for step in range(near, min(far, len(ids) - 1) + 1):
                 first = max(0, old - step)
@@ -125,9 +145,10 @@ def _neighbours(near: int, far: int, depth: int):
                 same = (heads[a, :-1] == heads[b, :-1]).all(1)
                 if not same.any():
                     break
-                same &= groups[a] != groups[b]
-                left.append(ids[a][same])
-                right.append(ids[b][same])
+                at = first + np.flatnonzero(same & (groups[a] != groups[b]))
+                at = at[_alike(sketches[at], sketches[at + step], percent)]
+                left.append(ids[at])
+                right.append(ids[at + step])
             first = max(0, old - far - 1)
             a, b = slice(first, max(first, len(ids) - far - 1)), slice(first + far + 1, None)
             # Everything between two such neighbours shares their values, and stays in order with them.
@@ -140,20 +161,7 @@ def _neighbours(near: int, far: int, depth: int):
             right.append(both)
             a, b = np.concatenate(left), np.concatenate(right)
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["u", "v"])
-            heads, ids, groups = heads[-far - 1:], ids[-far - 1:], groups[-far - 1:]
-    return run
-
-
-def _promising(threshold: float):
-    """Pairs whose sizes and signatures allow the threshold."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, _VALUES) for c in ("su", "sv"))
-            small, large = (f(batch.column("nu").to_numpy(), batch.column("nv").to_numpy()) for f in (np.minimum, np.maximum))
-            keep = ((a == b).mean(1) >= threshold - _MARGIN) & (small >= threshold * large)
-            yield batch.select(["u", "v"]).filter(pa.array(keep))
+            heads, ids, groups, sketches = (x[-far - 1:] for x in (heads, ids, groups, sketches))
     return run
 
 
@@ -191,7 +199,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     null or wordless text has no shingles and stays alone.  An empty table gives
     an empty result.
     """
-    threshold = percent / 100
     texts = W.texts_of(docs)
     described = materialize(texts.mapInArrow(
         _describe(shingle_words), "doc_id long, n_shingles long, low long, high long, signature binary"), "signatures")
@@ -208,14 +215,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         now = searched.withColumn("component", F.col("doc_id")) if components is None else (
             searched.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
-        near_by = (now.select("doc_id", "component", "signature").mapInArrow(_tree_rows(trees), "label binary, doc_id long, component long")
+        near_by = (now.select("doc_id", "component", "n_shingles", "signature")
+                 .mapInArrow(_tree_rows(trees), "label binary, doc_id long, component long, sketch binary")
                  .repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-                 .mapInArrow(_neighbours(near, far, depth), "u long, v long").distinct())
+                 .mapInArrow(_neighbours(near, far, depth, percent), "u long, v long").distinct())
         near_by = materialize(near_by, "neighbours")
-        ends = [firsts.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n{x}"), F.col("signature").alias(f"s{x}")) for x in "uv"]
-        pairs = materialize(near_by.where("u < v").join(ends[0], "u").join(ends[1], "v").select("u", "v", "nu", "nv", "su", "sv")
-                            .mapInArrow(_promising(threshold), "u long, v long"), "candidates")
-        ids = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
+        pairs = near_by.where("u < v")
+        ids = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
         sets = materialize(texts.join(ids, "doc_id").mapInArrow(_set_rows(shingle_words), "doc_id long, shingles binary"), "sets")
         found = materialize(
             pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")), "u")
