@@ -101,7 +101,10 @@ def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _tree_rows(trees: int):
-    """One row per document and order: the order's number, then the values it sorts by."""
+    """One row per document and order it is searched in: the order's number, then the values it sorts by.
+
+    Bit i of a document's ``orders`` says whether order i takes part.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
@@ -109,12 +112,15 @@ def _tree_rows(trees: int):
                 continue
             values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u4").reshape(n, _VALUES)
             sketches = pa.array([x.tobytes() for x in _sketches(values, batch.column("n_shingles").to_numpy())], pa.binary())
+            orders = batch.column("orders").to_numpy()
             for tree in range(trees):
-                label = np.empty((n, _DEPTH + 1), ">u4")
+                at = np.flatnonzero(orders >> tree & 1)
+                label = np.empty((len(at), _DEPTH + 1), ">u4")
                 label[:, 0] = tree
-                label[:, 1:] = values[:, (np.arange(_DEPTH) + tree * _PREFIX) % _VALUES]
+                label[:, 1:] = values[at][:, (np.arange(_DEPTH) + tree * _PREFIX) % _VALUES]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.tobytes() for x in label], pa.binary()), batch.column("doc_id"), batch.column("component"), sketches],
+                    [pa.array([x.tobytes() for x in label], pa.binary()), batch.column("doc_id").take(pa.array(at)),
+                     batch.column("component").take(pa.array(at)), sketches.take(pa.array(at))],
                     ["label", "doc_id", "component", "sketch"])
     return run
 
@@ -123,7 +129,8 @@ def _neighbours(near: int, far: int, depth: int, percent: int):
     """Pairs ``near`` to ``far`` places apart in one order that share ``depth`` values and may overlap enough.
 
     A document paired with itself lies in a region that reaches further, even by
-    one value more, and so takes part in the next pass.
+    one value more, and so takes part in the next pass, in the order whose bit is
+    set in ``orders``.  In other orders it has no neighbours left to meet.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heads, ids, groups = np.zeros((0, depth + 2), "u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -156,11 +163,13 @@ def _neighbours(near: int, far: int, depth: int, percent: int):
             span = np.zeros(len(ids) + 1, np.int64)
             span[crowded] += 1
             span[crowded + far + 2] -= 1
-            both = ids[np.cumsum(span)[:-1] > 0]
+            dense = np.cumsum(span)[:-1] > 0
+            both = ids[dense]
+            orders = np.concatenate([np.zeros(sum(map(len, left)), np.int64), np.int64(1) << heads[dense, 0].astype(np.int64)])
             left.append(both)
             right.append(both)
             a, b = np.concatenate(left), np.concatenate(right)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["u", "v"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(orders)], ["u", "v", "orders"])
             heads, ids, groups, sketches = (x[-far - 1:] for x in (heads, ids, groups, sketches))
     return run
 
@@ -210,17 +219,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                          .join(described.select("doc_id", "n_shingles", "signature"), "doc_id")
                          .dropDuplicates(["doc_id"]), "distinct")
     links = components = None
-    trees, near, far, depth, searched = _FIRST_TREES, 1, 1, _PREFIX, firsts
+    trees, near, far, depth, searched = _FIRST_TREES, 1, 1, _PREFIX, firsts.withColumn("orders", F.lit(-1).cast("long"))
     while True:
         now = searched.withColumn("component", F.col("doc_id")) if components is None else (
             searched.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
-        near_by = (now.select("doc_id", "component", "n_shingles", "signature")
+        near_by = (now.select("doc_id", "component", "n_shingles", "signature", "orders")
                  .mapInArrow(_tree_rows(trees), "label binary, doc_id long, component long, sketch binary")
                  .repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-                 .mapInArrow(_neighbours(near, far, depth, percent), "u long, v long").distinct())
+                 .mapInArrow(_neighbours(near, far, depth, percent), "u long, v long, orders long")
+                 .groupBy("u", "v").agg(F.bit_or("orders").alias("orders")))
         near_by = materialize(near_by, "neighbours")
-        pairs = near_by.where("u < v")
+        pairs = near_by.where("u < v").select("u", "v")
         ids = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
         sets = materialize(texts.join(ids, "doc_id").mapInArrow(_set_rows(shingle_words), "doc_id long, shingles binary"), "sets")
         found = materialize(
@@ -235,7 +245,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         if trees < _TREES:
             trees, far = _TREES, 2
             continue
-        searched = searched.join(near_by.where("u = v").select(F.col("u").alias("doc_id")), "doc_id", "left_semi")
+        searched = firsts.join(near_by.where("u = v").select(F.col("u").alias("doc_id"), "orders"), "doc_id")
         near, far, depth = far + 1, far * 4, min(depth + 1, _DEPTH - 1)
     if components is None:
         grouped = members.withColumn("component_id", F.col("first_id"))
