@@ -68,9 +68,14 @@ def landed(replies: DataFrame, payload: list[str]) -> DataFrame:
     """What a landing zone holds after replaying ``replies``: one reply per slot.
 
     Only landable replies (status 200, exactly one JSON object) count; a
-    failing reply leaves its slot as it was.
+    failing reply leaves its slot as it was.  ``replies`` is a written table
+    with a unique ``reply_row``: the last reply is found from narrow columns,
+    and documents are neither sorted nor aggregated.
     """
-    return last_per_slot(replies.where(F.col("reply_reason").isNull()), payload)
+    good = replies.where(F.col("reply_reason").isNull())
+    last = good.groupBy(*SLOT).agg(F.max(F.struct("fetched_at", "doc_id", "reply_row")).alias("_last"))
+    return (good.join(last.select("_last.reply_row"), "reply_row", "left_semi")
+            .select(*SLOT, "fetched_at", "doc_id", *payload))
 
 
 def failed_runs(verdicts: DataFrame) -> DataFrame:

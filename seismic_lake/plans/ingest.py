@@ -9,7 +9,6 @@ of the shared folder and returns what it wrote, read back.
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,16 +22,11 @@ from seismic_lake.operators.features import (
     normalize_document_feature,
     parse_body,
 )
-from seismic_lake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
+from seismic_lake.schemas import EVENT_COLUMNS
 from seismic_lake.sources import landing as L
 from seismic_lake.sources.fetch import fetch_replies
 from seismic_lake.sources.tables import materialize, read_table, run_dir, spread
 
-log = logging.getLogger(__name__)
-
-# The event columns of one feature, as one struct.
-EVENT_ROW_TYPE = EVENT_SCHEMA
-
 DAY_FEED = "all_day"
 MONTH_FEED = "all_month"
 
@@ -47,22 +41,21 @@ def replies(spark: SparkSession, root: str, feed: str | None = None) -> DataFram
     return D.with_feed(docs, read_table(spark, root, "feed_sources"), feed)
 
 
-def _keys(df: DataFrame) -> list[tuple[str, int, str]]:
-    """Slot keys of a small frame of slots, for listing partition folders."""
-    return [(r.feed, r.source_id, r.run_date) for r in df.select(*L.PARTITIONS).distinct().collect()]
+def _classified(fetched: DataFrame, keep: list[str]) -> DataFrame:
+    """Replies with their verdict and ``keep``, parsed once and written with a unique ``reply_row``."""
+    columns = ["doc_id", *L.PARTITIONS, "fetched_at", "reply_reason", *keep]
+    return materialize(classify_replies(fetched).select(*columns, F.monotonically_increasing_id().alias("reply_row")), "verdicts")
 
 
 # ---------------------------------------------------------------- landing
 
-def _land(spark: SparkSession, fetched: DataFrame, landing: str) -> list[tuple[str, int, str]]:
-    """Write the last landable reply of every slot; return the slots written."""
-    verdicts = materialize(classify_replies(fetched).drop("doc"), "verdicts")
-    for r in verdicts.where(F.col("reply_reason").isNotNull()).select("doc_id", "run_date", "reply_reason").collect():
-        log.warning("run %s: reply %s cannot land (%s); the slot keeps its landing",
-                    r.run_date, r.doc_id, r.reply_reason)
-    winners = materialize(D.landed(verdicts, ["feed", "body"]), "winners")
-    L.write_landing(winners, landing)
-    return _keys(winners)
+def _land(fetched: DataFrame, landing: str) -> DataFrame:
+    """Write the last landable reply of every slot, report the failed ones; return the slots written."""
+    verdicts = _classified(fetched, ["body"])
+    failed = verdicts.where(F.col("reply_reason").isNotNull())
+    L.append_report(failed.select("doc_id", *L.PARTITIONS, "fetched_at", "reply_reason"), landing, "failed_replies")
+    L.write_landing(D.landed(verdicts, ["feed", "body"]), landing)
+    return materialize(D.landed(verdicts, ["feed"]).select(*L.PARTITIONS), "slots")
 
 
 def land(spark: SparkSession, fetched: DataFrame, landing: str) -> DataFrame:
@@ -72,13 +65,10 @@ def land(spark: SparkSession, fetched: DataFrame, landing: str) -> DataFrame:
     slots, read back: slot, ``doc_id``, ``fetched_at`` and ``n_features`` of
     the landed text.
     """
-    slots = _land(spark, fetched, landing)
-    if not slots:
-        return spark.createDataFrame([], "source_id bigint, feed string, run_date string, doc_id bigint, "
-                                         "fetched_at timestamp, n_features int")
-    back = L.read_landing(spark, landing, slots)
+    slots = _land(fetched, landing)
     doc, _ = parse_body("body")
-    return back.select("source_id", "feed", "run_date", "doc_id", "fetched_at", n_features(doc).alias("n_features"))
+    return L.read_landing(spark, landing, slots).select(
+        "source_id", "feed", "run_date", "doc_id", "fetched_at", n_features(doc).alias("n_features"))
 
 
 def land_run(spark: SparkSession, reply: DataFrame, landing: str) -> DataFrame:
@@ -86,7 +76,7 @@ def land_run(spark: SparkSession, reply: DataFrame, landing: str) -> DataFrame:
 
     A failing reply leaves the slot's earlier landing untouched.
     """
-    bad = classify_replies(reply).where(F.col("reply_reason").isNotNull()).select("doc_id", "reply_reason").collect()
+    bad = classify_replies(reply).where(F.col("reply_reason").isNotNull()).select("doc_id", "reply_reason").take(20)
     if bad:
         raise RunFailed("; ".join(f"reply {r.doc_id}: {r.reply_reason}" for r in bad))
     return land(spark, reply, landing)
@@ -118,64 +108,45 @@ def land_historical(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loading
 
-def _parsed_slots(spark: SparkSession, landing: str, slots: list[tuple[str, int, str]]) -> DataFrame:
-    """Landed documents of ``slots``, parsed once and written back as rows.
-
-    One row per feature of each loadable document, plus one row without a
-    feature for every slot, carrying its reply, feature count and verdict.
-    """
-    docs = L.read_landing(spark, landing, slots)
+def _parsed_slots(spark: SparkSession, landing: str, slots: DataFrame) -> DataFrame:
+    """Landed documents of ``slots``, parsed once and written with their features, feature count and verdict."""
     doc, _ = parse_body("body")
-    docs = docs.withColumn("doc", doc).withColumns({
-        "n_features": n_features("doc"), "malformed": D.has_malformed_feature("doc")})
-    status = docs.select(*L.PARTITIONS, "doc_id", "fetched_at", "n_features", "malformed",
-                         F.lit(None).cast(EVENT_ROW_TYPE).alias("event"))
-    features = docs.where(~F.col("malformed")).select(
-        *L.PARTITIONS, "doc_id", "fetched_at", "n_features", "malformed", F.explode(F.col("doc")["features"]).alias("f"))
-    props, geometry = normalize_document_feature(F.col("f"))
-    events = features.select(*L.PARTITIONS, "doc_id", "fetched_at", "n_features", "malformed",
-                             F.struct(*event_columns(props, geometry)).alias("event"))
-    return materialize(status.unionByName(events), "parsed_slots")
+    docs = L.read_landing(spark, landing, slots).withColumn("doc", doc)
+    return materialize(docs.select(
+        *L.PARTITIONS, "doc_id", "fetched_at", n_features("doc").alias("n_features"),
+        D.has_malformed_feature("doc").alias("malformed"), F.col("doc")["features"].alias("features")), "parsed_slots")
 
 
-def load_slots(spark: SparkSession, landing: str, silver: str, table: str,
-               slots: list[tuple[str, int, str]], loaded_at: _dt.datetime | None = None,
-               append: bool = True) -> DataFrame:
+def load_slots(spark: SparkSession, landing: str, silver: str, table: str, slots: DataFrame,
+               loaded_at: _dt.datetime | None = None, append: bool = True) -> DataFrame:
     """Flatten the landed documents of ``slots`` into silver, then into the table.
 
     A slot with a malformed feature is not loaded and keeps its silver
     partition; a slot without features gets an empty partition and appends
     nothing.  ``insert_dt`` is ``loaded_at``, or else the slot's fetch time,
-    one value per slot.  Returns the rows added to the table, with slot and
-    ``doc_id``.
+    one value per slot.  Each slot's outcome and row count go to the landing
+    zone's ``loads`` report.  Returns the rows added to the table, with slot
+    and ``doc_id``.
     """
     return _load(spark, landing, silver, table, slots, loaded_at, append)[0]
 
 
-def _load(spark: SparkSession, landing: str, silver: str, table: str,
-          slots: list[tuple[str, int, str]], loaded_at: _dt.datetime | None = None,
-          append: bool = True) -> tuple[DataFrame, DataFrame | None]:
-    if not slots:
-        return _empty_loaded(spark), None
+def _load(spark: SparkSession, landing: str, silver: str, table: str, slots: DataFrame,
+          loaded_at: _dt.datetime | None = None, append: bool = True) -> tuple[DataFrame, DataFrame]:
     parsed = _parsed_slots(spark, landing, slots)
-    status = parsed.where(F.col("event").isNull()).drop("event")
-    for r in status.where("malformed").collect():
-        log.warning("slot %s/%s/%s: reply %s has a malformed feature; not loaded",
-                    r.feed, r.source_id, r.run_date, r.doc_id)
-    good = _keys(status.where(~F.col("malformed") & (F.col("n_features") > 0)))
-    empty = _keys(status.where(~F.col("malformed") & (F.col("n_features") == 0)))
-    if good:
-        rows = parsed.where(F.col("event").isNotNull()).select(*L.PARTITIONS, "event.*")
-        L.write_silver(rows.withColumn("area", area_after_of("place")), silver)
-    L.empty_silver(spark, silver, empty)
-    back = L.read_silver(spark, silver, good).join(status.select(*L.PARTITIONS, "doc_id", "fetched_at"),
-                                                    list(L.PARTITIONS))
+    status = parsed.drop("features")
+    good = parsed.where(~F.col("malformed"))
+    # An empty document keeps one row, without a feature.
+    features = good.select(*L.PARTITIONS, F.explode_outer("features").alias("f"))
+    props, geometry = normalize_document_feature(F.col("f"))
+    rows = features.select(*L.PARTITIONS, F.col("f").isNull().alias("no_events"), *event_columns(props, geometry))
+    L.write_silver(rows.withColumn("area", area_after_of("place")), silver)
+    back = L.read_silver(spark, silver).join(good.select(*L.PARTITIONS, "doc_id", "fetched_at"), list(L.PARTITIONS))
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.col("fetched_at")
     loaded = materialize(back.withColumn("insert_dt", stamp).drop("fetched_at"), "loaded")
-    for r in loaded.groupBy(*L.PARTITIONS).count().collect():
-        log.info("slot %s/%s/%s: %d rows", r.feed, r.source_id, r.run_date, r["count"])
     if append:
         L.append_events(loaded, table)
+    L.append_report(status.withColumn("rows", F.when(F.col("malformed"), 0).otherwise(F.col("n_features"))), landing, "loads")
     return loaded, status
 
 
@@ -190,7 +161,7 @@ _LOAD_OUTPUT = ["source_id", "run_date", *EVENT_COLUMNS, "area", "insert_dt"]
 def load_daily(spark: SparkSession, root: str) -> DataFrame:
     """Land every day-feed reply, then load each landed slot and append it to the table."""
     base = run_dir(spark, "load_daily")
-    slots = _land(spark, replies(spark, root, DAY_FEED), f"{base}/landing")
+    slots = _land(replies(spark, root, DAY_FEED), f"{base}/landing")
     out = load_slots(spark, f"{base}/landing", f"{base}/silver", f"{base}/table", slots)
     return out.select(*_LOAD_OUTPUT)
 
@@ -211,9 +182,9 @@ def full_load(spark: SparkSession, fetched: DataFrame, base: str,
     ``loaded_at`` defaults to the latest fetch time among the picked replies.
     """
     landing, silver, table = f"{base}/landing", f"{base}/silver", f"{base}/table"
-    slots = _land(spark, fetched, landing)
+    slots = _land(fetched, landing)
     loaded, status = _load(spark, landing, silver, table, slots, append=False)
-    if status is None:
+    if status.isEmpty():
         return _empty_loaded(spark).select(*_LOAD_OUTPUT)
     # The latest loadable slot per endpoint, even when its document is empty.
     latest = status.where(~F.col("malformed")).groupBy("source_id").agg(F.max("run_date").alias("run_date"))
@@ -225,6 +196,22 @@ def full_load(spark: SparkSession, fetched: DataFrame, base: str,
     return full.select(*_LOAD_OUTPUT)
 
 
+def run_day(spark: SparkSession, fetched: DataFrame, run_date: str, loaded_at: _dt.datetime,
+            landing: str, silver: str, table: str) -> DataFrame:
+    """One scheduled run: land the replies of ``run_date``, then load the slots that landed.
+
+    ``fetched`` holds replies with their ``feed``.  Landing, silver and table
+    last from run to run.  A reply that cannot land loads nothing, and running
+    a date again appends again.  Returns the appended rows.
+    """
+    return _land_and_load(spark, fetched.where(F.col("run_date") == run_date), landing, silver, table, loaded_at)
+
+
+def _land_and_load(spark: SparkSession, fetched: DataFrame, landing: str, silver: str, table: str,
+                   loaded_at: _dt.datetime | None = None) -> DataFrame:
+    return load_slots(spark, landing, silver, table, _land(fetched, landing), loaded_at)
+
+
 def daily_run(spark: SparkSession, root: str) -> DataFrame:
     """Replay every day-feed reply as a scheduled run: land it, then load it.
 
@@ -242,7 +229,7 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for k in range(1, n_waves + 1):
         wave = fetched.join(waves.where(F.col("wave") == k).select("doc_id"), "doc_id", "left_semi")
-        rows = load_slots(spark, landing, silver, table, _land(spark, wave, landing))
+        rows = _land_and_load(spark, wave, landing, silver, table)
         out = rows if out is None else out.unionByName(rows)
     if out is None:
         out = _empty_loaded(spark)
@@ -274,8 +261,7 @@ def failed_run_report(spark: SparkSession, root: str) -> DataFrame:
 
 def landed_documents(spark: SparkSession, root: str) -> DataFrame:
     """What the day and month landings hold after replaying every reply."""
-    v = classify_replies(replies(spark, root))
-    return D.landed(v, ["feed", "doc"])
+    return D.landed(_classified(replies(spark, root), ["doc"]), ["feed", "doc"])
 
 
 def document_events(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 Layout, each partitioned by ``feed``, ``source_id`` and ``run_date``:
 
-* ``<landing>/documents``: each landed reply as one line of JSON text.
-* ``<landing>/manifest``: the landed reply's ``doc_id`` and ``fetched_at``.
+* ``<landing>/documents``: each landed reply as one line of JSON text, with its
+  ``doc_id`` and ``fetched_at``.
 * ``<silver>``: the flattened event rows of each loaded slot, with ``area``.
 
+Beside them, ``<landing>/failed_replies`` and ``<landing>/loads`` report which
+replies could not land and what each load made of a slot.
+
 Writes use dynamic partition overwrite, so a run replaces only its own slots
 and a failed write leaves every other slot as it was.  The event table is a
 Parquet folder holding the table columns; loads append to it or replace it.
@@ -31,10 +34,10 @@ _PARTITION_FIELDS = [
     T.StructField("source_id", T.LongType()),
     T.StructField("run_date", T.StringType()),
 ]
-LANDING_TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType())] + _PARTITION_FIELDS)
-MANIFEST_SCHEMA = T.StructType([
+LANDING_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
     T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
 ] + _PARTITION_FIELDS)
 SILVER_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("area", T.StringType())] + _PARTITION_FIELDS)
 
@@ -54,36 +57,27 @@ def one_line(body) -> F.Column:
 
 def write_landing(replies: DataFrame, landing: str) -> None:
     """Land one reply per slot (``feed``, ``source_id``, ``run_date``, ``doc_id``, ``fetched_at``, ``body``)."""
-    _dynamic(replies.select(one_line(F.col("body")).alias("value"), *PARTITIONS)).text(f"{landing}/documents")
-    _dynamic(replies.select("doc_id", "fetched_at", *PARTITIONS)).parquet(f"{landing}/manifest")
-
-
-def slot_paths(root: str, slots: list[tuple[str, int, str]]) -> list[str]:
-    return [f"{root}/feed={f}/source_id={s}/run_date={r}" for f, s, r in slots]
+    _dynamic(replies.select("doc_id", "fetched_at", one_line(F.col("body")).alias("body"), *PARTITIONS)).parquet(
+        f"{landing}/documents")
 
 
-def read_landing(spark: SparkSession, landing: str,
-                 slots: list[tuple[str, int, str]] | None = None) -> DataFrame:
-    """Landed replies: slot columns, ``doc_id``, ``fetched_at`` and ``body``.
+def append_report(rows: DataFrame, landing: str, name: str) -> None:
+    """Add rows to one of the landing zone's reports."""
+    rows.write.mode("append").parquet(f"{landing}/{name}")
 
-    With ``slots``, only those partition folders are listed and read.
-    """
-    def load(sub: str, fmt: str, schema: T.StructType) -> DataFrame:
-        base = f"{landing}/{sub}"
-        reader = spark.read.format(fmt).schema(schema).option("basePath", base)
-        return reader.load(slot_paths(base, slots)) if slots is not None else reader.load(base)
 
-    text = load("documents", "text", LANDING_TEXT_SCHEMA).withColumnRenamed("value", "body")
-    manifest = load("manifest", "parquet", MANIFEST_SCHEMA)
-    return text.join(manifest, list(PARTITIONS))
+def read_landing(spark: SparkSession, landing: str, slots: DataFrame | None = None) -> DataFrame:
+    """Landed replies: slot columns, ``doc_id``, ``fetched_at`` and ``body``; of ``slots`` only, if given."""
+    docs = spark.read.schema(LANDING_SCHEMA).parquet(f"{landing}/documents")
+    return docs if slots is None else docs.join(slots.select(*PARTITIONS), list(PARTITIONS), "left_semi")
 
 
 def landed_manifest(spark: SparkSession, landing: str) -> DataFrame:
     """What each slot of a landing zone holds: slot, ``doc_id``, ``fetched_at``; empty if none."""
     try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{landing}/manifest")
+        return read_landing(spark, landing).drop("body")
     except AnalysisException:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+        return spark.createDataFrame([], LANDING_SCHEMA).drop("body")
 
 
 def newer_than_landed(spark: SparkSession, replies: DataFrame, landing: str) -> DataFrame:
@@ -96,29 +90,18 @@ def newer_than_landed(spark: SparkSession, replies: DataFrame, landing: str) ->
 
 
 def write_silver(rows: DataFrame, silver: str) -> None:
-    """Replace the silver partitions of the slots present in ``rows``."""
-    _dynamic(rows.select(*[f.name for f in SILVER_SCHEMA.fields])).parquet(silver)
+    """Replace the silver partitions of the slots present in ``rows``.
 
+    Only partitions that receive rows are replaced, so a document without
+    features is written as one row with ``no_events`` set.
+    """
+    _dynamic(rows.select("no_events", *SILVER_SCHEMA.names)).parquet(silver)
 
-def empty_silver(spark: SparkSession, silver: str, slots: list[tuple[str, int, str]]) -> None:
-    """Empty the silver partition of each slot whose document has no features.
 
-    Dynamic overwrite only touches partitions that receive rows, so an empty
-    frame is written over each such folder instead.
-    """
-    empty_schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField("area", T.StringType())])
-    for path in slot_paths(silver, slots):
-        spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(path)
-
-
-def read_silver(spark: SparkSession, silver: str,
-                slots: list[tuple[str, int, str]] | None = None) -> DataFrame:
-    reader = spark.read.schema(SILVER_SCHEMA).option("basePath", silver)
-    if slots is not None:
-        if not slots:
-            return spark.createDataFrame([], SILVER_SCHEMA)
-        return reader.parquet(*slot_paths(silver, slots))
-    return reader.parquet(silver)
+def read_silver(spark: SparkSession, silver: str) -> DataFrame:
+    """Event rows of all silver partitions; a slot whose document was empty has none."""
+    schema = T.StructType([T.StructField("no_events", T.BooleanType())] + SILVER_SCHEMA.fields)
+    return spark.read.schema(schema).parquet(silver).where(~F.col("no_events")).drop("no_events")
 
 
 def _is_path(table: str) -> bool:

@@ -98,7 +98,7 @@ def _table(spark, path):
 
 def test_reruns(spark, zone):
     landing, silver, table = zone
-    slot = [("all_day", 1, "20260102")]
+    slot = spark.createDataFrame([("all_day", 1, "20260102")], "feed string, source_id long, run_date string")
     ingest.land(spark, replies(spark, [document([feature(1), feature(2)])]), landing)
     ingest.load_slots(spark, landing, silver, table, slot)
     ingest.land(spark, replies(spark, [document([feature(1), feature(2)])], start=5), landing)
@@ -123,6 +123,28 @@ def test_reruns(spark, zone):
     assert L.read_silver(spark, silver).count() == 0 and _table(spark, table) == 4
 
 
+def test_daily_runs_grow_one_table(spark, zone):
+    landing, silver, table = zone
+    fetched = (replies(spark, [document([feature(1), feature(2)])], run_date="20260102")
+               .union(replies(spark, [document([feature(3)])], run_date="20260103", start=1))
+               .union(replies(spark, ["upstream timeout"], run_date="20260104", start=2)))
+    for day, n, total in ((2, 2, 2), (3, 1, 3), (4, 0, 3), (3, 1, 4)):
+        loaded_at = dt.datetime(2026, 1, day, 6)
+        out = ingest.run_day(spark, fetched, f"2026010{day}", loaded_at, *zone).collect()
+        assert len(out) == n and {r.insert_dt for r in out} <= {loaded_at}
+        assert _table(spark, table) == total
+    assert [r.doc_id for r in spark.read.parquet(f"{landing}/failed_replies").collect()] == [2]
+    assert sorted(r.rows for r in spark.read.parquet(f"{landing}/loads").collect()) == [1, 1, 2]
+
+
+def test_documents_are_not_aggregated_and_landed_text_is_parsed_once(spark, zone):
+    fetched = replies(spark, [document([feature(1)])] * 3)
+    landed = D.landed(ingest._classified(fetched, ["doc"]), ["feed", "doc"])
+    plan = landed._jdf.queryExecution().optimizedPlan().toString()
+    assert all("doc#" not in line for line in plan.splitlines() if "Aggregate" in line)
+    assert landed.count() == 1
+
+
 def test_other_run_dates_untouched(spark, zone):
     landing, silver, table = zone
     ingest.land(spark, replies(spark, [document([feature(1)])], run_date="20260101"), landing)
