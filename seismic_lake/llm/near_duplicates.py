@@ -8,11 +8,11 @@ agree on many values; where they are sparse, on the required few.  Neighbours
 become candidates, and links are confirmed on the full shingle sets.
 
 A first pass over few orders joins most copies of large groups, so that the full
-forest confirms only links between documents that are still apart.  Then the
-reach along the orders grows by a factor of four per pass, and with it the
-prefix that neighbours must share, looking only at documents that are not
-connected yet, until a pass adds no link.  So a dense region is searched further
-and deeper than a sparse one without comparing all its pairs.
+forest confirms only links between documents that are still apart.  Documents
+that share the required values in an order form a run.  Runs longer than the
+reach are searched again with a longer one, until no run is left that has
+documents further apart and not connected.  So every two documents of a run are
+either connected or compared; what is already connected costs no comparison.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ _TREES = 20
 _FIRST_TREES = 3  # orders of the first pass: three random paths through a group of copies leave it in few parts
 _PREFIX = 3  # values close neighbours must share in one order: 0.75 is missed by all 20 in 1 case of 50,000
 _DEPTH = 7  # values an order sorts by
+_GROWTH = 16  # how much further each pass over long runs reaches
 _MARGIN = 0.14  # neighbours whose estimate lies this far under the threshold are no candidates
 
 
@@ -125,55 +126,78 @@ def _tree_rows(trees: int):
     return run
 
 
-def _neighbours(near: int, far: int, depth: int, percent: int):
-    """Pairs ``near`` to ``far`` places apart in one order that share ``depth`` values and may overlap enough.
+def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, bool]]:
+    """Sorted rows cut only between runs, the n + 1 bounds of the runs, and whether the last one ends the input."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = _run_keys(batch)
+        if held and (_run_keys(held[-1].slice(held[-1].num_rows - 1)) != keys[0]).any():
+            yield *_with_bounds(held), False
+            held = []
+        last = int(np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)]))[-1])
+        if last:
+            yield *_with_bounds([*held, batch.slice(0, last)]), False
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield *_with_bounds(held), True
+
+
+def _run_keys(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The order's number and the values that a run shares, one row per document."""
+    return np.frombuffer(b"".join(rows.column("label").to_pylist()), ">u4").reshape(rows.num_rows, -1)[:, :_PREFIX + 1]
+
+
+def _with_bounds(held: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
+    rows = pa.Table.from_batches(held)
+    keys = _run_keys(rows)
+    return rows, np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, [len(keys)]])
+
 
-    A document paired with itself lies in a region that reaches further, even by
-    one value more, and so takes part in the next pass, in the order whose bit is
-    set in ``orders``.  In other orders it has no neighbours left to meet.
+def _neighbours(near: int, far: int, percent: int, whole: bool):
+    """Pairs ``near`` to ``far`` places apart in one run that are not connected and may overlap enough.
+
+    A document paired with itself lies in a run that reaches further and is not
+    all connected, and so takes part in the next pass, in the order whose bit is
+    set in ``orders``.  Unless runs are ``whole``, those at either end of the
+    input may go on elsewhere and take part too.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        heads, ids, groups = np.zeros((0, depth + 2), "u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        sketches = np.zeros((0, 4 + _VALUES // 2), np.uint8)
-        for batch in batches:
-            if not batch.num_rows:
+        begins = True
+        for rows, bounds, ends in _whole_runs(batches):
+            sizes = np.diff(bounds)
+            ids, groups = rows.column("doc_id").to_numpy(), rows.column("component").to_numpy()
+            apart = np.minimum.reduceat(groups, bounds[:-1]) != np.maximum.reduceat(groups, bounds[:-1])
+            dense = apart & (sizes > far + 1)
+            if not whole:
+                dense[0] |= begins
+                dense[-1] |= ends
+            begins = False
+            both = np.flatnonzero(np.repeat(dense, sizes))
+            bits = np.int64(1) << _run_keys(rows)[both, 0].astype(np.int64)
+            yield _pair_rows(ids[both], ids[both], bits)
+            after = np.repeat(bounds[1:], sizes) - np.arange(len(ids))  # places up to the end of the run
+            at = np.flatnonzero(np.repeat(apart, sizes))
+            if not len(at):
                 continue
-            old = len(ids)
-            label = np.frombuffer(b"".join(batch.column("label").to_pylist()), ">u4").reshape(batch.num_rows, -1)
-            heads = np.concatenate([heads, label[:, :depth + 2].astype("u4")])
-            ids = np.concatenate([ids, batch.column("doc_id").to_numpy()])
-            groups = np.concatenate([groups, batch.column("component").to_numpy()])
-            new = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-            sketches = np.concatenate([sketches, new])
-            left, right = [], []
-            for step in range(near, min(far, len(ids) - 1) + 1):
-                first = max(0, old - step)
-                a, b = slice(first, len(ids) - step), slice(first + step, len(ids))
-                same = (heads[a, :-1] == heads[b, :-1]).all(1)
-                if not same.any():
+            sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+            for step in range(near, far + 1):
+                at = at[after[at] > step]
+                if not len(at):
                     break
-                at = first + np.flatnonzero(same & (groups[a] != groups[b]))
-                at = at[_alike(sketches[at], sketches[at + step], percent)]
-                left.append(ids[at])
-                right.append(ids[at + step])
-            first = max(0, old - far - 1)
-            a, b = slice(first, max(first, len(ids) - far - 1)), slice(first + far + 1, None)
-            # Everything between two such neighbours shares their values, and stays in order with them.
-            crowded = first + np.flatnonzero((heads[a] == heads[b]).all(1))
-            span = np.zeros(len(ids) + 1, np.int64)
-            span[crowded] += 1
-            span[crowded + far + 2] -= 1
-            dense = np.cumsum(span)[:-1] > 0
-            both = ids[dense]
-            orders = np.concatenate([np.zeros(sum(map(len, left)), np.int64), np.int64(1) << heads[dense, 0].astype(np.int64)])
-            left.append(both)
-            right.append(both)
-            a, b = np.concatenate(left), np.concatenate(right)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(orders)], ["u", "v", "orders"])
-            heads, ids, groups, sketches = (x[-far - 1:] for x in (heads, ids, groups, sketches))
+                new = at[groups[at] != groups[at + step]]
+                new = new[_alike(sketches[new], sketches[new + step], percent)]
+                if len(new):
+                    yield _pair_rows(ids[new], ids[new + step], np.zeros(len(new), np.int64))
     return run
 
 
+def _pair_rows(a: np.ndarray, b: np.ndarray, orders: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(orders)], ["u", "v", "orders"])
+
+
 def _set_rows(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches, "text", 2 << 20):
@@ -219,17 +243,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                          .join(described.select("doc_id", "n_shingles", "signature"), "doc_id")
                          .dropDuplicates(["doc_id"]), "distinct")
     links = components = None
-    trees, near, far, depth, searched = _FIRST_TREES, 1, 1, _PREFIX, firsts.withColumn("orders", F.lit(-1).cast("long"))
+    trees, near, far, whole, searched = _FIRST_TREES, 1, 1, False, firsts.withColumn("orders", F.lit(-1).cast("long"))
     while True:
         now = searched.withColumn("component", F.col("doc_id")) if components is None else (
             searched.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
-        near_by = (now.select("doc_id", "component", "n_shingles", "signature", "orders")
-                 .mapInArrow(_tree_rows(trees), "label binary, doc_id long, component long, sketch binary")
-                 .repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
-                 .mapInArrow(_neighbours(near, far, depth, percent), "u long, v long, orders long")
-                 .groupBy("u", "v").agg(F.bit_or("orders").alias("orders")))
-        near_by = materialize(near_by, "neighbours")
+        rows = (now.select("doc_id", "component", "n_shingles", "signature", "orders")
+                .mapInArrow(_tree_rows(trees), "label binary, doc_id long, component long, sketch binary"))
+        # Over all documents a run may be cut between two tasks; the next pass then gets it whole.
+        rows = rows.repartition(F.substring("label", 1, 4 * (_PREFIX + 1))) if whole else rows.repartitionByRange("label", "doc_id")
+        near_by = materialize(rows.sortWithinPartitions("label", "doc_id")
+                              .mapInArrow(_neighbours(near, far, percent, whole), "u long, v long, orders long")
+                              .groupBy("u", "v").agg(F.bit_or("orders").alias("orders")), "neighbours")
         pairs = near_by.where("u < v").select("u", "v")
         ids = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
         sets = materialize(texts.join(ids, "doc_id").mapInArrow(_set_rows(shingle_words), "doc_id long, shingles binary"), "sets")
@@ -240,13 +265,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             components = materialize(connected_components(links), "components")
-        elif trees == _TREES:
-            break
         if trees < _TREES:
             trees, far = _TREES, 2
             continue
-        searched = firsts.join(near_by.where("u = v").select(F.col("u").alias("doc_id"), "orders"), "doc_id")
-        near, far, depth = far + 1, far * 4, min(depth + 1, _DEPTH - 1)
+        dense = near_by.where("u = v").select(F.col("u").alias("doc_id"), "orders")
+        if dense.isEmpty():
+            break
+        searched = firsts.join(dense, "doc_id")
+        near, far, whole = far + 1 if whole else 1, far * _GROWTH, True
     if components is None:
         grouped = members.withColumn("component_id", F.col("first_id"))
     else:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 
 import pytest
@@ -72,6 +73,21 @@ def test_near_duplicates(spark, seed):
     assert len(set(label.values())) < len(label) - 5
 
 
+def test_links_between_pages_of_one_template(spark):
+    # Made-up pages: any two overlap by about 0.70, and each even one with the next by about 0.78.
+    rng = random.Random(4)
+    own = lambda k: " ".join(f"w{rng.randrange(10**9)}" for _ in range(k))
+    template, data = own(150), []
+    for i in range(0, 400, 2):
+        shared = own(10)
+        data += [(i + k, f"{template} {shared} {own(22)}", None, None, 1, "") for k in (0, 1)]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (r[1].split() for r in data)]
+    alike = lambda i, j: len(sets[i] & sets[j]) / len(sets[i] | sets[j])
+    assert alike(0, 1) > 0.76 and alike(1, 2) < 0.72
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(corpus.table(spark, data).repartition(4)).collect()}
+    assert got == {i: i - i % 2 for i in range(400)}
+
+
 @pytest.mark.parametrize("job", [exact_duplicates, near_duplicate_groups, remove_repeated_passages])
 def test_empty_repeated_and_unnamed_rows(spark, job):
     assert job(corpus.table(spark, [])).collect() == []
