@@ -4,7 +4,9 @@ Texts are compared as templates: numbers, units and names become typed
 placeholders, and the rest is compared without case and punctuation.  Windows
 of template words are joined by hash.  What stood in the placeholders must then
 match consistently: one value of the item always meets the same value of the
-document.
+document.  A capitalised word that opens a sentence may be a name or not, so it
+is read both ways.  Windows of little but placeholders, and items shorter than a
+window inside longer documents, are compared by their very words.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -47,50 +50,98 @@ class _Templates:
         # A sentence's first word is capitalised too, so whether one ends here is kept beside the kind.
         return blake2b(lower.encode() or word, digest_size=8).digest() + bytes((kind, 0, 0, 0, 0, 0, 0, 0, text[-1] in ".!?:;", 0, 0, 0, 0, 0, 0, 0))
 
-    def __call__(self, text: bytes) -> np.ndarray:
-        """One row per word: value hash, template hash and whether it is a slot."""
-        words = text.split()
+    def __call__(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Value hash and kind of every word, whether it is a capitalised sentence opener, and the texts' n + 1 bounds."""
+        split = [(text or b"").split() for text in texts]
+        words = list(chain.from_iterable(split))
+        bounds = np.cumsum([0, *map(len, split)])
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()
         for word in set(words).difference(self.known):
             self.known[word] = self._describe(word)
         rows = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint64).reshape(-1, 3)
-        kind = rows[:, 1].copy()
         opens = np.ones(len(rows), bool)
         opens[1:] = rows[:-1, 2] != 0
-        kind[opens & (kind == _NAME_SLOT)] = _PLAIN
-        return np.column_stack([rows[:, 0], np.where(kind == _PLAIN, rows[:, 0], kind), kind != _PLAIN])
-
-
-def _windows(size: int, wanted: np.ndarray | None):
-    """Template windows of each text that may be wanted, with the values in their slots."""
+        opens[bounds[:-1][np.diff(bounds) > 0]] = True
+        opens &= rows[:, 1] == _NAME_SLOT
+        return rows[:, 0].copy(), np.where(opens, _PLAIN, rows[:, 1]).astype(np.uint64), opens, bounds
+
+
+def _row_hashes(rows: np.ndarray) -> np.ndarray:
+    """The hash that ``window_hashes`` gives a window, for one window per row."""
+    size = rows.shape[1]
+    if size == 1:
+        return rows[:, 0]
+    half = (size + 1) // 2
+    return W.joined(_row_hashes(rows[:, :half]), _row_hashes(rows[:, size - half:]))
+
+
+def _name_readings(at: np.ndarray, length: int, labels: np.ndarray, slots: np.ndarray, opens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Windows with one or more of their sentence openers read as names: starts, hashes and the openers' places."""
+    before = np.concatenate([[0], np.cumsum(opens)])
+    openers, places = before[at + length] - before[at], np.flatnonzero(opens)
+    taken = np.concatenate([[0], np.cumsum(slots)])
+    taken = taken[at + length] - taken[at]
+    for n in range(1, int(openers.max(initial=0)) + 1):
+        own = openers == n
+        for chosen in chain.from_iterable(combinations(range(n), k) for k in range(1, n + 1)):
+            start = at[own & (2 * (taken + len(chosen)) <= length)]
+            if len(start):
+                names = places[before[start][:, None] + np.array(chosen)] - start[:, None]
+                rows = labels[start[:, None] + np.arange(length)]
+                np.put_along_axis(rows, names, np.uint64(_NAME_SLOT), 1)
+                yield start, _row_hashes(rows), names
+
+
+def _windows(size: int, wanted: np.ndarray | None = None, lengths: tuple[int, ...] = ()):
+    """Windows of each text, with the values in their slots; given ``wanted``, only those that it may hold.
+
+    Without ``wanted`` the texts are items: one shorter than a window is a window
+    of its own length.  Otherwise they are searched for items of these ``lengths`` too.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = _Templates()
         for batch in W.slices(batches, "text", 4 << 20):
-            ids, found, places, slots, values = [], [], [], [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist()):
-                rows = templates(text or b"")
-                if not len(rows):
-                    continue
-                # A text shorter than a window is one window.
-                length = min(size, len(rows))
-                hashes = W.window_hashes(rows[:, 1], length)
-                plain = np.cumsum(np.concatenate([[0], 1 - rows[:, 2].astype(np.int64)]))
-                # Windows of little but slots would fit anything.
-                at = np.flatnonzero(2 * (plain[length:] - plain[:-length]) >= length)
+            ids = batch.column("doc_id").to_numpy()
+            values, kinds, opens, bounds = templates(batch.column("text").cast(pa.large_binary()).to_pylist())
+            slots, counts = kinds != _PLAIN, np.diff(bounds)
+            labels = np.where(slots, kinds, values)
+            # The lowest bit of a slot's value says that it is a sentence opener read as a name.
+            values_even = values & ~np.uint64(1)
+            in_slots = np.concatenate([[0], np.cumsum(slots)])
+
+            def found(at, hashes, length, exact, names=None):
                 if wanted is not None:
-                    at = at[wanted[hashes[at] >> np.uint64(64 - _FILTER_BITS)]]
-                for i in at:
-                    slot = np.flatnonzero(rows[i:i + length, 2])
-                    slots.append(slot.tolist())
-                    values.append(rows[i:i + length, 0][slot].view(np.int64).tolist())
-                ids += [doc_id] * len(at)
-                places += at.tolist()
-                found.append(hashes[at])
-            if ids:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.array(np.concatenate(found).view(np.int64)), pa.array(places),
-                     pa.array(values, pa.list_(pa.int64()))], ["id", "window", "place", "slots"])
+                    keep = wanted[hashes >> np.uint64(64 - _FILTER_BITS)]
+                    at, hashes, names = at[keep], hashes[keep], names if names is None else names[keep]
+                inside = at[:, None] + np.arange(length)
+                # Case decides what is a name, but not what the very words are.
+                filled = slots[inside] & ~(exact & (kinds[inside] == _NAME_SLOT))
+                value = values_even[inside]
+                if names is not None:
+                    np.put_along_axis(filled, names, True, 1)
+                    np.put_along_axis(value, names, np.take_along_axis(value, names, 1) | np.uint64(1), 1)
+                text = np.searchsorted(bounds, at, "right") - 1
+                ends = np.concatenate([[0], np.cumsum(filled.sum(1))]).astype(np.int32)
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(ids[text]), pa.array(hashes.view(np.int64)), pa.array(at - bounds[text]),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(value[filled].view(np.int64))),
+                     pa.array(np.full(len(at), exact)), pa.array(np.full(len(at), length))],
+                    ["id", "window", "place", "slots", "exact", "length"])
+
+            for length in range(1, size + 1) if wanted is None else (*lengths, size):
+                every = W.inside(bounds, length)[0]
+                whole = every if length == size else bounds[:-1][counts == length]
+                # As a template, a window of little but slots would fit anything.
+                open_ = 2 * (in_slots[whole + length] - in_slots[whole]) <= length
+                at = whole[open_]
+                if len(at):
+                    yield found(at, W.window_hashes(labels, length)[at], length, False)
+                    for start, hashes, names in _name_readings(at, length, labels, slots, opens):
+                        yield found(start, hashes, length, False, names)
+                at = every if wanted is not None else whole[~open_] if length == size else whole
+                if len(at):
+                    yield found(at, W.window_hashes(values, length)[at], length, True)
     return run
 
 
@@ -101,28 +152,44 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, window: int = 8, lea
     further columns are ignored, as are rows without an id and empty texts.  An
     item counts as held if one stretch of the document has ``least_share`` of its
     template windows, or ``enough`` of them, and each slot value of the item
-    always meets the same value there.  An item shorter than a window must be the
-    whole document.  Returns ``doc_id``, ``item_id``, ``share`` (of the windows)
-    and ``changed`` (whether any slot has another value than in the item).
+always meets the same value there.  An item shorter than a window is held
+    wherever its very words stand, and with other values if it is the whole
+    document.  Returns ``doc_id``, ``item_id``, ``share`` (of the windows) and
+    ``changed`` (whether any slot has another value than in the item).
     """
-    schema = "id long, window long, place long, slots array<long>"
-    item_windows = W.texts_of(items.select(F.col("item_id").alias("doc_id"), "text")).mapInArrow(_windows(window, None), schema)
+    schema = "id long, window long, place long, slots array<long>, exact boolean, length long"
+    item_windows = materialize(W.texts_of(items.select(F.col("item_id").alias("doc_id"), "text")).mapInArrow(_windows(window), schema), "items")
     # A fixed-size filter keeps most windows out of the join; at most 2**20 numbers reach the driver.
     prefixes = item_windows.select(F.shiftrightunsigned("window", 64 - _FILTER_BITS).cast("int").alias("prefix")).distinct()
     wanted = np.zeros(1 << _FILTER_BITS, bool)
     wanted[prefixes.toPandas()["prefix"].to_numpy(int)] = True
-    sizes = item_windows.groupBy(F.col("id").alias("item_id")).agg(F.count(F.lit(1)).alias("n_windows"))
-    held = W.texts_of(docs).mapInArrow(_windows(window, wanted), schema)
-    given = item_windows.select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"), F.col("slots").alias("given"))
+    lengths = tuple(r.length for r in item_windows.where(F.col("length") < window).select("length").distinct().collect())
+    # Copies with other values can hold only the windows that are templates.
+    sizes = item_windows.groupBy(F.col("id").alias("item_id")).agg(
+        F.countDistinct("place").alias("n_windows"), F.countDistinct(F.when(~F.col("exact"), F.col("place"))).alias("n_templates"))
+    held = W.texts_of(docs).mapInArrow(_windows(window, wanted, lengths), schema)
+    given = item_windows.select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"), F.col("slots").alias("given"),
+                                F.col("exact").alias("item_exact"))
+    is_opener = lambda value: value.bitwiseAND(F.lit(1)) == 1
+    # Each stretch is judged with and without openers read as names: where these do not match consistently, the rest still can.
+    named = F.exists("given", is_opener) | F.exists("slots", is_opener)
     # Windows of one occurrence keep their distance to the item's own places.
-    stretch = ["doc_id", "item_id", "shift"]
+    stretch = ["doc_id", "item_id", "shift", "names"]
     pairs = materialize(held.join(given, "window").select(
-        F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "place", "given", F.col("slots").alias("found")),
+        F.col("id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("shift"), "place", "item_exact", "given",
+        F.col("slots").alias("found"), F.explode(F.when(named, F.array(F.lit(True))).otherwise(F.array(F.lit(True), F.lit(False)))).alias("names")),
         "matches")
-    values = (pairs.select(*stretch, F.explode(F.arrays_zip("given", "found")).alias("v")).select(*stretch, "v.given", "v.found").distinct()
-              .groupBy(*stretch, "given").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("given") != F.col("found")).alias("changed"))
+    slots = pairs.select(*stretch, F.explode(F.arrays_zip("given", "found")).alias("v")).select(*stretch, "v.given", "v.found").distinct()
+    # An opener that is the same word in both needs no reading as a name.
+    opener = is_opener(F.col("given")) | is_opener(F.col("found"))
+    values = (slots.select(*stretch, opener.alias("opener"), F.shiftright("given", 1).alias("given"), F.shiftright("found", 1).alias("found"))
+              .where("given is not null and found is not null and not (opener and given = found)")
+              .groupBy(*stretch, "given").agg(F.countDistinct("found").alias("n"), F.max(F.col("given") != F.col("found")).alias("changed"))
               .groupBy(*stretch).agg(F.max("n").alias("n"), F.max("changed").alias("changed")))
-    return (pairs.groupBy(*stretch).agg(F.countDistinct("place").alias("n_held")).join(sizes, "item_id").join(values, stretch, "left")
-            .where((F.col("n_held") >= F.least(F.lit(enough), least_share * F.col("n_windows"))) & (F.coalesce("n", F.lit(1)) == 1))
-            .groupBy("doc_id", "item_id").agg(F.max(F.col("n_held") / F.col("n_windows")).alias("share"),
+    enough_of = lambda n, of: (F.col(n) > 0) & (F.col(n) >= F.least(F.lit(enough), least_share * F.col(of)))
+    return (pairs.groupBy(*stretch).agg(F.countDistinct("place").alias("n_held"),
+                                        F.countDistinct(F.when(~F.col("item_exact"), F.col("place"))).alias("n_held_templates"))
+            .join(sizes, "item_id").join(values, stretch, "left")
+            .where((enough_of("n_held", "n_windows") | enough_of("n_held_templates", "n_templates")) & (F.coalesce("n", F.lit(1)) == 1))
+            .groupBy("doc_id", "item_id").agg(F.max(F.greatest(F.col("n_held") / F.col("n_windows"), F.try_divide("n_held_templates", "n_templates"))).alias("share"),
                                               F.min(F.coalesce("changed", F.lit(False))).alias("changed")))

@@ -114,3 +114,16 @@ def test_benchmark_items_with_other_values_are_found(spark):
     got = {(r.doc_id, r.item_id): r.changed for r in find_benchmark_items(docs, items).collect()}
     assert got == {(1, 50): False, (2, 50): True, (9, 53): False}
     assert find_benchmark_items(docs, items.where("false")).collect() == []
+
+
+def leaks(spark, items, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id): r.changed for r in find_benchmark_items(docs, table).collect()}
+
+
+def test_names_that_open_sentences_may_change(spark):
+    # Made-up exam questions.
+    item = "Tom reads 5 pages every day. Tom has a book of 3 pages. How long does it take?"
+    texts = [item.replace("Tom", "Lee"), item, "Words before it. " + item.replace("Tom", "Ann") + " Words after it."]
+    assert leaks(spark, [item], texts) == {(0, 0): True, (1, 0): False, (2, 0): True}
