@@ -127,3 +127,11 @@ def test_names_that_open_sentences_may_change(spark):
     item = "Tom reads 5 pages every day. Tom has a book of 3 pages. How long does it take?"
     texts = [item.replace("Tom", "Lee"), item, "Words before it. " + item.replace("Tom", "Ann") + " Words after it."]
     assert leaks(spark, [item], texts) == {(0, 0): True, (1, 0): False, (2, 0): True}
+
+
+def test_items_of_little_but_values_are_found_verbatim(spark):
+    # Made-up exam questions.
+    items = ["Convert 5 km 300 m and 12 km 40 m to cm.", "WHICH PLANET IS CLOSEST TO THE SUN AND HAS NO MOON?"]
+    fill = "some other words that stand around here "
+    texts = [fill + items[0] + " " + fill, fill + items[1] + " " + fill, fill + items[1].lower(), fill + items[0].replace("5", "6").replace("12", "13")]
+    assert leaks(spark, items, texts) == {(0, 0): False, (1, 1): False, (2, 1): False}
