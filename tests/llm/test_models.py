@@ -135,3 +135,11 @@ def test_items_of_little_but_values_are_found_verbatim(spark):
     fill = "some other words that stand around here "
     texts = [fill + items[0] + " " + fill, fill + items[1] + " " + fill, fill + items[1].lower(), fill + items[0].replace("5", "6").replace("12", "13")]
     assert leaks(spark, items, texts) == {(0, 0): False, (1, 1): False, (2, 1): False}
+
+
+def test_short_items_are_found_inside_longer_documents(spark):
+    # Made-up exam questions.
+    items = ["What is the capital of France?", "What is 5 plus 7?"]
+    fill = "some other words that stand around here "
+    texts = [fill + items[0] + " " + fill, fill + "what is the capital of Spain? " + fill, fill + items[1], fill + "What is 5 plus 8?", "What is 6 plus 8?"]
+    assert leaks(spark, items, texts) == {(0, 0): False, (2, 1): False, (4, 1): True}
