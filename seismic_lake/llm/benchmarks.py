@@ -83,9 +83,10 @@ def _name_readings(at: np.ndarray, length: int, labels: np.ndarray, slots: np.nd
     taken = np.concatenate([[0], np.cumsum(slots)])
     taken = taken[at + length] - taken[at]
     for n in range(1, int(openers.max(initial=0)) + 1):
-        own = openers == n
+        own = np.flatnonzero((openers == n) & (2 * taken < length))
+        starts, room = at[own], length // 2 - taken[own]
         for chosen in chain.from_iterable(combinations(range(n), k) for k in range(1, n + 1)):
-            start = at[own & (2 * (taken + len(chosen)) <= length)]
+            start = starts[room >= len(chosen)]
             if len(start):
                 names = places[before[start][:, None] + np.array(chosen)] - start[:, None]
                 rows = labels[start[:, None] + np.arange(length)]
@@ -101,7 +102,7 @@ def _windows(size: int, wanted: np.ndarray | None = None, lengths: tuple[int, ..
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         templates = _Templates()
-        for batch in W.slices(batches, "text", 4 << 20):
+        for batch in W.slices(batches, "text", 1 << 20):
             ids = batch.column("doc_id").to_numpy()
             values, kinds, opens, bounds = templates(batch.column("text").cast(pa.large_binary()).to_pylist())
             slots, counts = kinds != _PLAIN, np.diff(bounds)
