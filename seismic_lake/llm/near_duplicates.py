@@ -34,7 +34,7 @@ _FIRST_TREES = 3  # orders of the first pass: three random paths through a group
 _PREFIX = 3  # values close neighbours must share in one order: 0.75 is missed by all 20 in 1 case of 50,000
 _DEPTH = 7  # values an order sorts by
 _GROWTH = 16  # how much further each pass over long runs reaches
-_MARGIN = 0.14  # neighbours whose estimate lies this far under the threshold are no candidates
+_MARGIN = 0.2  # neighbours whose estimate lies this far under the threshold are no candidates: 1 link at 0.75 of 100,000
 
 
 def _shingle_sets(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:

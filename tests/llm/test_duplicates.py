@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 
+import numpy as np
 import pytest
 
+from seismic_lake.llm import near_duplicates
 from seismic_lake.llm.exact_duplicates import directory, exact_duplicates
 from seismic_lake.llm.near_duplicates import near_duplicate_groups
 from seismic_lake.llm.passages import remove_repeated_passages
@@ -88,6 +91,17 @@ def test_links_between_pages_of_one_template(spark):
     assert got == {i: i - i % 2 for i in range(400)}
 
 
+def test_sketches_lose_no_more_links_than_the_orders():
+    n, agree = near_duplicates._VALUES, 0.75 + 0.25 / 16  # two values of a pair at 0.75 are equal in four bits so often
+    values = np.zeros((n + 1, n), np.uint32)
+    for k in range(n + 1):
+        values[k, k:] = 1
+    sketches = near_duplicates._sketches(values, np.full(n + 1, 100))
+    passed = near_duplicates._alike(sketches, np.repeat(sketches[-1:], n + 1, 0), 75)
+    lost = sum(math.comb(n, k) * agree**k * (1 - agree)**(n - k) for k in range(n + 1) if not passed[k])
+    assert lost <= (1 - 0.75**near_duplicates._PREFIX)**near_duplicates._TREES
+
+
 @pytest.mark.parametrize("job", [exact_duplicates, near_duplicate_groups, remove_repeated_passages])
 def test_empty_repeated_and_unnamed_rows(spark, job):
     assert job(corpus.table(spark, [])).collect() == []
