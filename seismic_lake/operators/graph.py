@@ -53,9 +53,9 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Component label (the least node id) of every node that has an edge.
 
-    ``edges`` has long columns ``u`` and ``v``.  Returns ``node`` and
-    ``component``; nodes without edges are their own components and are not
-    listed.
+    ``edges`` has columns ``u`` and ``v`` of one ordered type, such as numbers
+    or text.  Returns ``node`` and ``component``; nodes without edges to others
+    are their own components and are not listed.
     """
     cur = materialize(edges.where(F.col("u") != F.col("v")).select(
         F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct(), "edges")

@@ -8,7 +8,7 @@ partially, so a busy event never gathers all its messages in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seismic_lake.functions import bad_number, epoch_ms_to_utc_text, loose_float
@@ -86,6 +86,35 @@ def latest_view(state: DataFrame) -> DataFrame:
                         F.size("message_ids").cast("bigint").alias("revisions"))
 
 
+def event_versions(messages: DataFrame) -> DataFrame:
+    """Every revision that was an event's current one, with the time it was valid.
+
+    A message becomes its event's version on arrival unless one received
+    earlier or at the same moment has a larger ``updated`` (null lowest), then
+    ``message_id``.  ``valid_to`` is the next version's ``valid_from``, null
+    for the last, so an event's versions neither overlap nor leave gaps.
+
+    The running maximum is taken within each event's day of arrival, on top of
+    the maximum over its earlier days: an event with very many messages is
+    spread over as many tasks as it has days.
+    """
+    day = F.floor(F.unix_seconds("received_at") / 86400).alias("day")
+    rows = _revision_rows(messages).select("*", day, F.struct("updated_ms", "message_id").alias("rank"))
+    rows = rows.repartition("id", "day").dropDuplicates(["id", "day", "message_id"])
+    days = rows.groupBy("id", "day").agg(F.max("rank").alias("best"))
+    before = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("id", "day", F.max("best").over(before).alias("earlier"))
+    so_far = Window.partitionBy("id", "day").orderBy("received_at").rangeBetween(Window.unboundedPreceding, 0)
+    current = (F.col("rank.message_id") == F.col("best.message_id")) & (F.col("earlier").isNull() | (F.col("rank") > F.col("earlier")))
+    versions = rows.join(days, ["id", "day"]).withColumn("best", F.max("rank").over(so_far)).where(current)
+    # A day's last version ends with the first version of the event's next day that has one.
+    first = versions.groupBy("id", "day").agg(F.min("received_at").alias("first"))
+    later = first.select("id", "day", F.lead("first").over(Window.partitionBy("id").orderBy("day")).alias("later"))
+    following = F.lead("received_at").over(Window.partitionBy("id", "day").orderBy("received_at"))
+    return versions.join(later, ["id", "day"]).select(
+        "id", "message_id", *EVENT_COLUMNS, F.col("received_at").alias("valid_from"), F.coalesce(following, "later").alias("valid_to"))
+
+
 def revision_history(messages: DataFrame) -> DataFrame:
     """Per id: revision count, first and last revision, final status, receive span."""
     rows = _revision_rows(messages)
@@ -158,5 +187,5 @@ def distinct_place_areas(events: DataFrame, rule, name: str = "area") -> DataFra
 __all__ = [
     "well_formed", "loose_number_cast", "event_time_utc", "latest_by_id", "merge_latest", "latest_view",
     "revision_history", "review_latency", "magnitude_revision_model", "distinct_place_areas", "revision_rows",
-    "latest_aggregates",
+    "latest_aggregates", "event_versions",
 ]

@@ -22,9 +22,9 @@ from seismic_lake.operators.features import (
     normalize_document_feature,
     parse_body,
 )
-from seismic_lake.schemas import EVENT_COLUMNS
+from seismic_lake.schemas import EVENT_COLUMNS, LOADED_SCHEMA
 from seismic_lake.sources import landing as L
-from seismic_lake.sources.fetch import fetch_replies
+from seismic_lake.sources.fetch import Fetcher, fetch_addresses, fetch_replies
 from seismic_lake.sources.tables import materialize, read_table, run_dir, spread
 
 DAY_FEED = "all_day"
@@ -96,6 +96,20 @@ def fetch_and_land(spark: SparkSession, sources: DataFrame, landing: str, run_da
     return land(spark, fetched, landing)
 
 
+def fetch_feeds(addresses: DataFrame, fetcher: Fetcher | None = None) -> DataFrame:
+    """Fetch every row's ``url`` in one job: the other columns, ``outcome`` and ``body``.
+
+    ``outcome`` is ``failed`` (nothing came back, or a status other than 200;
+    ``body`` is null), ``not_json`` (the text is not exactly one JSON object)
+    or ``ok``.  ``body`` is the fetched text unchanged.
+    """
+    got = materialize(fetch_addresses(addresses, fetcher), "replies")
+    failed = F.col("http_status") != 200
+    outcome = F.when(failed, "failed").when(F.col("reply_reason").isNotNull(), "not_json").otherwise("ok")
+    keep = [c for c in addresses.columns if c != "url"]
+    return classify_replies(got).select(*keep, outcome.alias("outcome"), F.when(~failed, F.col("body")).alias("body"))
+
+
 def land_daily(spark: SparkSession, root: str) -> DataFrame:
     """Replay every day-feed reply into a fresh landing zone; the landed slots."""
     return land(spark, replies(spark, root, DAY_FEED), run_dir(spark, "land_daily") + "/landing")
@@ -136,16 +150,17 @@ def _load(spark: SparkSession, landing: str, silver: str, table: str, slots: Dat
     parsed = _parsed_slots(spark, landing, slots)
     status = parsed.drop("features")
     good = parsed.where(~F.col("malformed"))
-    # An empty document keeps one row, without a feature.
-    features = good.select(*L.PARTITIONS, F.explode_outer("features").alias("f"))
+    features = good.select(*L.PARTITIONS, F.explode("features").alias("f"))
     props, geometry = normalize_document_feature(F.col("f"))
-    rows = features.select(*L.PARTITIONS, F.col("f").isNull().alias("no_events"), *event_columns(props, geometry))
+    rows = features.select(*L.PARTITIONS, *event_columns(props, geometry))
     L.write_silver(rows.withColumn("area", area_after_of("place")), silver)
-    back = L.read_silver(spark, silver).join(good.select(*L.PARTITIONS, "doc_id", "fetched_at"), list(L.PARTITIONS))
+    L.empty_silver(spark, silver, good.where(F.col("n_features") == 0))
+    slot = good.select(*L.PARTITIONS, "doc_id", "fetched_at")
+    back = L.read_silver(spark, silver, slot).join(slot, list(L.PARTITIONS))
     stamp = F.lit(loaded_at).cast("timestamp") if loaded_at is not None else F.col("fetched_at")
     loaded = materialize(back.withColumn("insert_dt", stamp).drop("fetched_at"), "loaded")
     if append:
-        L.append_events(loaded, table)
+        L.append_events(loaded.select(*_LOAD_OUTPUT), table)
     L.append_report(status.withColumn("rows", F.when(F.col("malformed"), 0).otherwise(F.col("n_features"))), landing, "loads")
     return loaded, status
 
@@ -155,15 +170,18 @@ def _empty_loaded(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-_LOAD_OUTPUT = ["source_id", "run_date", *EVENT_COLUMNS, "area", "insert_dt"]
+_LOAD_OUTPUT = LOADED_SCHEMA.names
 
 
-def load_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Land every day-feed reply, then load each landed slot and append it to the table."""
-    base = run_dir(spark, "load_daily")
+def load_days(spark: SparkSession, root: str, base: str) -> DataFrame:
+    """Land every day-feed reply, then load each landed slot into ``base/table``; the rows appended."""
     slots = _land(replies(spark, root, DAY_FEED), f"{base}/landing")
-    out = load_slots(spark, f"{base}/landing", f"{base}/silver", f"{base}/table", slots)
-    return out.select(*_LOAD_OUTPUT)
+    return load_slots(spark, f"{base}/landing", f"{base}/silver", f"{base}/table", slots)
+
+
+def load_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The event table after landing every day-feed reply and loading each landed slot."""
+    return load_days(spark, root, run_dir(spark, "load_daily")).select(*_LOAD_OUTPUT)
 
 
 def load_historical(spark: SparkSession, root: str, loaded_at: _dt.datetime | None = None) -> DataFrame:
@@ -191,9 +209,8 @@ def full_load(spark: SparkSession, fetched: DataFrame, base: str,
     picked = loaded.join(latest, ["source_id", "run_date"], "left_semi")
     if loaded_at is None:
         loaded_at = status.join(latest, ["source_id", "run_date"], "left_semi").agg(F.max("fetched_at")).first()[0]
-    full = materialize(picked.withColumn("insert_dt", F.lit(loaded_at).cast("timestamp")), "full_load")
-    L.replace_events(full, table)
-    return full.select(*_LOAD_OUTPUT)
+    L.replace_events(picked.withColumn("insert_dt", F.lit(loaded_at).cast("timestamp")).select(*_LOAD_OUTPUT), table)
+    return L.read_events(spark, table)
 
 
 def run_day(spark: SparkSession, fetched: DataFrame, run_date: str, loaded_at: _dt.datetime,
@@ -202,11 +219,25 @@ def run_day(spark: SparkSession, fetched: DataFrame, run_date: str, loaded_at: _
 
     ``fetched`` holds replies with their ``feed``.  Landing, silver and table
     last from run to run.  A reply that cannot land loads nothing, and running
-    a date again appends again.  Returns the appended rows.
+    a date again appends again.  Each slot's outcome and row count go to the
+    landing zone's reports.  Returns the appended rows.
     """
     return _land_and_load(spark, fetched.where(F.col("run_date") == run_date), landing, silver, table, loaded_at)
 
 
+def run_one_day(spark: SparkSession, root: str) -> DataFrame:
+    """The event table after the scheduled runs of the two latest run dates, one call each.
+
+    A run's load time is its last reply's fetch time.
+    """
+    base = run_dir(spark, "run_one_day")
+    fetched = replies(spark, root, DAY_FEED)
+    days = fetched.groupBy("run_date").agg(F.max("fetched_at").alias("at")).orderBy(F.desc("run_date")).limit(2).collect()
+    for day in reversed(days):
+        run_day(spark, fetched, day.run_date, day["at"], f"{base}/landing", f"{base}/silver", f"{base}/table")
+    return L.read_events(spark, f"{base}/table")
+
+
 def _land_and_load(spark: SparkSession, fetched: DataFrame, landing: str, silver: str, table: str,
                    loaded_at: _dt.datetime | None = None) -> DataFrame:
     return load_slots(spark, landing, silver, table, _land(fetched, landing), loaded_at)
@@ -224,12 +255,12 @@ def daily_run(spark: SparkSession, root: str) -> DataFrame:
     landing, silver, table = f"{base}/landing", f"{base}/silver", f"{base}/table"
     fetched = replies(spark, root, DAY_FEED)
     order = Window.partitionBy(*D.SLOT).orderBy("fetched_at", "doc_id")
-    waves = materialize(fetched.select("doc_id", F.row_number().over(order).alias("wave")), "waves")
-    n_waves = waves.agg(F.max("wave")).first()[0] or 0
+    waves = fetched.select("doc_id", F.row_number().over(order).alias("wave"))
+    # Written once with a folder per wave, so that no wave reads the replies of another.
+    by_wave = materialize(fetched.join(waves, "doc_id"), "waves", "wave")
     out = None
-    for k in range(1, n_waves + 1):
-        wave = fetched.join(waves.where(F.col("wave") == k).select("doc_id"), "doc_id", "left_semi")
-        rows = _land_and_load(spark, wave, landing, silver, table)
+    for k in range(1, (by_wave.agg(F.max("wave")).first()[0] or 0) + 1):
+        rows = _land_and_load(spark, by_wave.where(F.col("wave") == k).drop("wave"), landing, silver, table)
         out = rows if out is None else out.unionByName(rows)
     if out is None:
         out = _empty_loaded(spark)
@@ -259,14 +290,14 @@ def failed_run_report(spark: SparkSession, root: str) -> DataFrame:
     return D.failed_runs(verdicts(spark, root))
 
 
-def landed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """What the day and month landings hold after replaying every reply."""
-    return D.landed(_classified(replies(spark, root), ["doc"]), ["feed", "doc"])
+def landed_documents(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
+    """What the day and month landings hold after replaying every reply, or those of one feed."""
+    return D.landed(_classified(replies(spark, root, feed), ["doc"]), ["feed", "doc"])
 
 
-def document_events(spark: SparkSession, root: str) -> DataFrame:
-    """Event rows of every loadable landed document, with slot and area."""
-    rows = D.document_event_rows(landed_documents(spark, root), ["source_id", "feed", "run_date"])
+def document_events(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
+    """Event rows of every loadable landed document, with slot and area; of one feed, if given."""
+    rows = D.document_event_rows(landed_documents(spark, root, feed), ["source_id", "feed", "run_date"])
     return rows.select("source_id", "feed", "run_date", *EVENT_COLUMNS, "area")
 
 

@@ -40,6 +40,11 @@ def revision_history(spark: SparkSession, root: str) -> DataFrame:
     return M.revision_history(messages(spark, root))
 
 
+def event_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of an event with the time it was valid, to rerun reports as of any moment."""
+    return M.event_versions(messages(spark, root))
+
+
 def review_latency(spark: SparkSession, root: str) -> DataFrame:
     return M.review_latency(messages(spark, root))
 

@@ -46,6 +46,12 @@ EVENT_SCHEMA = T.StructType([T.StructField(c, _event_type(c)) for c in EVENT_COL
 # The event table as loaded: the event columns plus the load time.
 TABLE_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("insert_dt", T.TimestampType())])
 
+# The rows that loads add to an event table: the slot they come from, the event
+# columns, the derived area and the load time.
+LOADED_SCHEMA = T.StructType([
+    T.StructField("source_id", T.LongType()), T.StructField("run_date", T.StringType()), *EVENT_SCHEMA.fields,
+    T.StructField("area", T.StringType()), T.StructField("insert_dt", T.TimestampType())])
+
 
 def _message_property_type(name: str) -> T.DataType:
     if name in FLOAT_PROPERTIES:

@@ -10,21 +10,22 @@ Beside them, ``<landing>/failed_replies`` and ``<landing>/loads`` report which
 replies could not land and what each load made of a slot.
 
 Writes use dynamic partition overwrite, so a run replaces only its own slots
-and a failed write leaves every other slot as it was.  The event table is a
-Parquet folder holding the table columns; loads append to it or replace it.
+and a failed write leaves every other slot as it was.  Loads append to the event
+table or replace it as a whole.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seismic_lake.schemas import EVENT_SCHEMA, TABLE_COLUMNS
+from seismic_lake.schemas import EVENT_SCHEMA, LOADED_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -66,10 +67,20 @@ def append_report(rows: DataFrame, landing: str, name: str) -> None:
     rows.write.mode("append").parquet(f"{landing}/{name}")
 
 
+def _of_slots(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """The rows of ``slots``; only partitions of their run dates are read.
+
+    Run dates go to the driver as a filter on the scan: one short text per
+    calendar day, however many endpoints there are.
+    """
+    dates = [r.run_date for r in slots.select("run_date").distinct().collect()]
+    return rows.where(F.col("run_date").isin(dates)).join(slots.select(*PARTITIONS), list(PARTITIONS), "left_semi")
+
+
 def read_landing(spark: SparkSession, landing: str, slots: DataFrame | None = None) -> DataFrame:
     """Landed replies: slot columns, ``doc_id``, ``fetched_at`` and ``body``; of ``slots`` only, if given."""
     docs = spark.read.schema(LANDING_SCHEMA).parquet(f"{landing}/documents")
-    return docs if slots is None else docs.join(slots.select(*PARTITIONS), list(PARTITIONS), "left_semi")
+    return docs if slots is None else _of_slots(docs, slots)
 
 
 def landed_manifest(spark: SparkSession, landing: str) -> DataFrame:
@@ -90,88 +101,115 @@ def newer_than_landed(spark: SparkSession, replies: DataFrame, landing: str) ->
 
 
 def write_silver(rows: DataFrame, silver: str) -> None:
-    """Replace the silver partitions of the slots present in ``rows``.
+    """Replace the silver partitions of the slots present in ``rows``."""
+    _dynamic(rows.select(*SILVER_SCHEMA.names)).parquet(silver)
 
-    Only partitions that receive rows are replaced, so a document without
-    features is written as one row with ``no_events`` set.
+
+def read_silver(spark: SparkSession, silver: str, slots: DataFrame | None = None) -> DataFrame:
+    """Event rows of all silver partitions, or of ``slots`` only; none while nothing was written."""
+    try:
+        rows = spark.read.schema(SILVER_SCHEMA).parquet(silver)
+    except AnalysisException:
+        return spark.createDataFrame([], SILVER_SCHEMA)
+    return rows if slots is None else _of_slots(rows, slots)
+
+
+def empty_silver(spark: SparkSession, silver: str, slots: DataFrame) -> None:
+    """Leave no rows in the silver partitions of ``slots``.
+
+    A partition overwrite replaces only partitions that receive rows, so each
+    of these is overwritten by itself.  Only slots that still hold rows need
+    it: those whose document had events in an earlier run and has none now.
     """
-    _dynamic(rows.select("no_events", *SILVER_SCHEMA.names)).parquet(silver)
+    nothing = spark.createDataFrame([], T.StructType(SILVER_SCHEMA.fields[:-len(PARTITIONS)]))
+    for slot in read_silver(spark, silver, slots).select(*PARTITIONS).distinct().toLocalIterator():
+        folder = "/".join(f"{name}={quote(str(slot[name]), safe=' ')}" for name in PARTITIONS)
+        nothing.write.mode("overwrite").parquet(f"{silver}/{folder}")
 
 
-def read_silver(spark: SparkSession, silver: str) -> DataFrame:
-    """Event rows of all silver partitions; a slot whose document was empty has none."""
-    schema = T.StructType([T.StructField("no_events", T.BooleanType())] + SILVER_SCHEMA.fields)
-    return spark.read.schema(schema).parquet(silver).where(~F.col("no_events")).drop("no_events")
+# ------------------------------------------------------------- event table
+#
+# A table given as a path is a folder of complete versions, ``version=<n>``.
+# Spark marks a version as complete by the ``_SUCCESS`` file that ends its
+# first write; readers take the latest complete version.  That one small file
+# is the whole switch: whenever a job or its driver dies, readers find the
+# version before it.  A catalog table switches by its location instead, which
+# is one update of the catalog.
+
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def _is_path(table: str) -> bool:
     return "/" in table
 
 
+def _versions(spark: SparkSession, table: str) -> dict[int, bool]:
+    """Number of each version of a table folder, and whether it is complete."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    store = path(table).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not store.exists(path(table)):
+        return {}
+    names = [f.getPath().getName() for f in store.listStatus(path(table))]
+    return {int(n.split("=")[1]): store.exists(path(f"{table}/{n}/_SUCCESS")) for n in names if n.startswith("version=")}
+
+
+def _current(spark: SparkSession, table: str) -> str | None:
+    done = [n for n, complete in _versions(spark, table).items() if complete]
+    return f"{table}/version={max(done)}" if done else None
+
+
+def read_events(spark: SparkSession, table: str) -> DataFrame:
+    """The event table, a catalog name or a folder, as its last complete load left it."""
+    if not _is_path(table):
+        return spark.table(table)
+    folder = _current(spark, table.rstrip("/"))
+    return spark.read.parquet(folder) if folder else spark.createDataFrame([], LOADED_SCHEMA)
+
+
 def append_events(rows: DataFrame, table: str) -> int:
-    """Append the table columns of ``rows`` to the event table, without deduplication.
+    """Append ``rows`` to the event table, without deduplication.
 
-    ``table`` is a Parquet folder or a catalog table name.  Returns the number
-    of rows appended, observed during the write rather than by another pass.
+    ``table`` is a folder or a catalog table name; an existing catalog table
+    takes the columns it has.  Returns the number of rows appended, observed
+    during the write rather than by another pass.
     """
     seen = Observation("appended_rows")
-    out = rows.select(*TABLE_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows"))
-    _append(out, table)
+    _append(rows.observe(seen, F.count(F.lit(1)).alias("rows")), table)
     appended = seen.get["rows"]
     log.info("appended %d rows to %s", appended, table)
     return appended
 
 
 def _append(out: DataFrame, table: str) -> None:
+    spark = out.sparkSession
     if _is_path(table):
-        out.write.mode("append").parquet(table)
-    elif out.sparkSession.catalog.tableExists(table):
-        out.write.insertInto(table)
+        table = table.rstrip("/")
+        folder = _current(spark, table) or f"{table}/version={max(_versions(spark, table), default=0) + 1}"
+        out.write.mode("append").option(_MARK_COMPLETE, "true").parquet(folder)
+    elif spark.catalog.tableExists(table):
+        out.select(*spark.table(table).columns).write.insertInto(table)
     else:
         out.write.mode("append").saveAsTable(table)
 
 
-def _location(spark: SparkSession, table: str) -> tuple[str, str]:
-    """Folder and format of a catalog table."""
-    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
-    return about["Location"], about["Provider"]
-
-
-def _switch(spark: SparkSession, new: str, folder: str) -> None:
-    """Put ``new`` in the place of ``folder``, whose former content stays beside it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    new, target = path(new), path(folder)
-    store = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    previous = path(f"{folder}.previous-{uuid.uuid4().hex}")
-    existed = store.exists(target)
-    if existed and not store.rename(target, previous):
-        raise OSError(f"cannot move {folder} aside; it is unchanged")
-    if not store.rename(new, target):
-        if existed:
-            store.rename(previous, target)
-        raise OSError(f"cannot put the new version in place of {folder}")
-
-
 def replace_events(rows: DataFrame, table: str) -> None:
-    """Replace the event table with the table columns of ``rows``.
+    """Replace the event table with ``rows``.
 
-    The new version is written beside the table and takes its place only when
-    it is complete, so a failed write leaves the table as it was.  The former
-    version stays beside the table as ``<folder>.previous-<id>``, for going
-    back; how long it is kept is up to the store's retention.  A catalog table
-    keeps its definition.
+    The new version is written beside the current one, and readers see it
+    only once it is complete, so a failed write or a lost driver leaves the
+    table as it was.  Former versions stay, for going back; how long they are
+    kept is up to the store's retention.
     """
-    spark, out = rows.sparkSession, rows.select(*TABLE_COLUMNS)
-    named = not _is_path(table)
-    if named and not spark.catalog.tableExists(table):
-        out.write.saveAsTable(table)
-        return
-    folder, fmt = _location(spark, table) if named else (table, "parquet")
-    folder = folder.rstrip("/")
-    new = f"{folder}.new-{uuid.uuid4().hex}"
-    out.write.format(fmt).save(new)
-    _switch(spark, new, folder)
-    if named:
-        spark.catalog.refreshTable(table)
+    spark = rows.sparkSession
+    if _is_path(table):
+        table = table.rstrip("/")
+        version = max(_versions(spark, table), default=0) + 1
+        rows.write.option(_MARK_COMPLETE, "true").parquet(f"{table}/version={version}")
+    elif not spark.catalog.tableExists(table):
+        rows.write.saveAsTable(table)
     else:
-        spark.catalog.refreshByPath(folder)
+        about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        folder = f"{about['Location'].rstrip('/')}.{uuid.uuid4().hex}"
+        rows.select(*spark.table(table).columns).write.format(about["Provider"]).save(folder)
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)

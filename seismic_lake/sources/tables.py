@@ -76,7 +76,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/seismic_lake/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
     Cuts the lineage like ``checkpoint()``, but computes the plan once (an
@@ -84,5 +84,5 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     statistics the optimizer can size joins by.
     """
     path = f"{run_dir(df.sparkSession, 'stages')}/{label}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("quake_events", "quake_features", "feed_documents", "feed_sources")
+TABLES = ("quake_events", "quake_features", "feed_documents", "feed_sources", "network_reports")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -93,7 +93,7 @@ def zone():
 
 
 def _table(spark, path):
-    return spark.read.parquet(path).count()
+    return L.read_events(spark, path).count()
 
 
 def test_reruns(spark, zone):
@@ -121,6 +121,11 @@ def test_reruns(spark, zone):
     ingest.land(spark, replies(spark, [document([])], start=11), landing)
     ingest.load_slots(spark, landing, silver, table, slot)
     assert L.read_silver(spark, silver).count() == 0 and _table(spark, table) == 4
+    # No reader sees a row there, and a later document fills the partition again.
+    assert spark.read.parquet(f"{silver}/feed=all_day").count() == 0
+    ingest.land(spark, replies(spark, [document([feature(1)])], start=12), landing)
+    ingest.load_slots(spark, landing, silver, table, slot)
+    assert spark.read.parquet(silver).count() == 1 and _table(spark, table) == 5
 
 
 def test_daily_runs_grow_one_table(spark, zone):
@@ -145,6 +150,17 @@ def test_documents_are_not_aggregated_and_landed_text_is_parsed_once(spark, zone
     assert landed.count() == 1
 
 
+def test_a_run_reads_only_its_own_run_date(spark, zone):
+    landing, silver, table = zone
+    for day in (1, 2, 3):
+        ingest.land(spark, replies(spark, [document([feature(day)])], run_date=f"2026010{day}", start=day), landing)
+    slot = spark.createDataFrame([("all_day", 1, "20260102")], "feed string, source_id long, run_date string")
+    docs = L.read_landing(spark, landing, slot)
+    assert [r.doc_id for r in docs.collect()] == [2]
+    plan = docs._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_date" in plan and "= 20260102)" in plan
+
+
 def test_other_run_dates_untouched(spark, zone):
     landing, silver, table = zone
     ingest.land(spark, replies(spark, [document([feature(1)])], run_date="20260101"), landing)
@@ -173,7 +189,10 @@ def test_catalog_table_append_and_replace(spark):
     assert scan(spark, name).count() == 6
     L.replace_events(rows.limit(1), name)
     assert scan(spark, name).count() == 1
-    assert scan(spark, location, "parquet").count() == 1
+    # The former version stays readable where it was.
+    assert scan(spark, location, "parquet").count() == 6
+    L.append_events(rows, name)
+    assert scan(spark, name).count() == 4
     spark.sql(f"DROP TABLE {name}")
 
 
@@ -189,9 +208,14 @@ def test_failed_replacement_keeps_the_table(spark):
     broken = rows.withColumn("place", F.when(F.col("sig") == 39, F.raise_error(F.lit("unreadable row")).cast("string")).otherwise(F.col("place")))
     with pytest.raises(PySparkException):
         L.replace_events(broken, table)
-    assert sorted(r.sig for r in spark.read.parquet(table).collect()) == [0, 1, 2]
+    assert sorted(r.sig for r in L.read_events(spark, table).collect()) == [0, 1, 2]
+    # A driver that dies before the last file of a version leaves the table as it was, and appends go there.
+    rows.where("sig = 9").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/version=7")
+    assert sorted(r.sig for r in L.read_events(spark, table).collect()) == [0, 1, 2]
+    L.append_events(rows.where("sig = 5"), table)
+    assert sorted(r.sig for r in L.read_events(spark, table).collect()) == [0, 1, 2, 5]
     L.replace_events(rows.where("sig > 37"), table)
-    assert sorted(r.sig for r in spark.read.parquet(table).collect()) == [38, 39]
+    assert sorted(r.sig for r in L.read_events(spark, table).collect()) == [38, 39]
 
 
 def test_latest_revision_reads_only_the_columns_asked_for(spark, sf001):
@@ -218,5 +242,5 @@ def test_full_load_latest_loadable_slot(spark):
     out = ingest.full_load(spark, fetched, base)
     got = sorted((r.source_id, r.run_date, r.code) for r in out.collect())
     assert got == [(1, "20260105", "1"), (1, "20260105", "2")]
-    assert spark.read.parquet(f"{base}/table").count() == 2
+    assert L.read_events(spark, f"{base}/table").count() == 2
     assert len({r.insert_dt for r in out.collect()}) == 1
