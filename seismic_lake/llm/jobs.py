@@ -14,10 +14,13 @@ from seismic_lake.llm.language_model import score_texts
 from seismic_lake.llm.mixing import mix_documents
 from seismic_lake.llm.near_duplicates import near_duplicate_groups
 from seismic_lake.llm.passages import remove_repeated_passages
+from seismic_lake.llm.phrases import collocations
 from seismic_lake.llm.quality import train_quality_model, with_quality_score
 from seismic_lake.llm.tokens import token_shard_documents, write_token_shards
+from seismic_lake.llm.top_matches import top_matches
 from seismic_lake.llm.warc import read_archives, write_archives
-from seismic_lake.sources.tables import read_table
+from seismic_lake.llm.whitening import fit_whitening, identity_error, with_whitened
+from seismic_lake.sources.tables import materialize, read_table
 
 #: Host, path and verdict: a top-level domain blocked but for one site's English pages, and two language sections.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -118,3 +121,40 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 def uncontaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents that hold no benchmark item."""
     return docs.join(find_benchmark_items(docs, items).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
+def _whole_vectors(spark: SparkSession, root: str, steps: int, shift: int = 0) -> DataFrame:
+    """``vec_id`` and ``vector`` of the embeddings, each component in whole ``1 / steps`` and moved by ``shift``.
+
+    Vectors that are null or hold a null or a number that is not finite are left out.
+    """
+    broken = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    rows = read_table(spark, root, "embeddings").where(F.col("embedding").isNotNull() & ~F.exists("embedding", broken))
+    return rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * steps) + shift).alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth id, over all embeddings."""
+    items = _whole_vectors(spark, root, 256).withColumnRenamed("vec_id", "id")
+    return top_matches(items.where(F.col("id") % 50 == 0), items, 5).select("query_id", "rank", F.col("item_id").alias("vec_id"), "score")
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the 16 main axes of the distinct ones, with what each axis explains and how well it is whitened."""
+    rows = _whole_vectors(spark, root, 64, 1_000_000)
+    distinct = materialize(rows.select("vector").distinct(), "distinct_vectors")
+    model = fit_whitening(distinct, "vector", 16)
+    error = identity_error(with_whitened(distinct, "vector", model, "white"), "white")
+    # Squares of n * x - sums are exact whole numbers; one that passes 64 bits gives null.
+    distance = F.zip_with("vector", F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>"), lambda x, s: F.coalesce(x, F.lit(0)) * model.n - s)
+    deviation = F.aggregate(distance, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    white = with_whitened(rows.withColumn("deviation", deviation), "vector", model, "white")
+    explained = F.array(*[F.lit(float(e / model.trace)) for e in model.eigenvalues]).cast("array<double>")
+    return white.select("vec_id", "deviation", F.posexplode("white").alias("axis", "whitened")).select(
+        "vec_id", (F.col("axis") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("axis")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two and three words, from all documents."""
+    return collocations(read_table(spark, root, "documents"))
