@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from seismic_lake.llm.words import slices
 from seismic_lake.sources.tables import materialize
 
-_SLICE = 16 << 20  # bytes of text coded together; a longer text stays whole
-_WAITING = 4 * _SLICE  # bytes of all languages that a task collects
+_PART = 1 << 20  # bytes of text split together; a longer text stays whole
+_SLICE = 3 << 19  # words coded together
+_WAITING = 3 * _SLICE  # words of all languages that a task collects
 _WORD_BITS, _PHRASE_BITS = 29, 34  # of a pair's 63: half a billion frequent words, 17 billion frequent phrases
 _SIDE = 9  # a tile has 2**_SIDE ids on either side
 _DENSE = 1 << 14  # pairs in a tile from which an array is cheaper than sorting
@@ -34,40 +35,41 @@ _DENSE = 1 << 14  # pairs in a tile from which an array is cheaper than sorting
 _CLEAN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t.,;:!?\v\f\r", string.ascii_lowercase.encode() + b" " + b"\n" * 9)
 
 
-def _coded(texts: list[pa.Array]) -> tuple[np.ndarray, pa.Array]:
-    """The texts' words as places in a list of distinct words, with -1 between pieces, and that list."""
-    data = b"\n".join(text or b"" for part in texts for text in part.cast(pa.large_binary()).to_pylist())
-    data = data.translate(_CLEAN).replace(b"\n", b" \n ")
-    words = pc.split_pattern(pa.array([b"\n " + data], pa.large_binary()), b" ").values
-    coded = words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
-    # The line feed comes first, so it has place 0 and the words have those after it.
-    return coded.indices.to_numpy() - 1, coded.dictionary.slice(1)
+def _split(texts: pa.Array) -> pa.DictionaryArray:
+    """All words of some texts, coded by a list of the distinct ones; line feeds stand between pieces and come first."""
+    data = b"\n".join(text or b"" for text in texts.cast(pa.large_binary()).to_pylist())
+    data = b"\n " + data.translate(_CLEAN).replace(b"\n", b" \n ")
+    words = pc.split_pattern(pa.array([data], pa.large_binary()), b" ").values
+    return words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
 
 
 def _code_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting, sizes = defaultdict(list), defaultdict(int)
+    """Per slice of one language's texts, its words as places in its vocabulary, with -1 between pieces."""
+    waiting = defaultdict(list)
+    size = lambda parts: sum(len(part) for part in parts)
 
     def flush(lang: str) -> pa.RecordBatch:
-        sizes.pop(lang)
-        codes, words = _coded(waiting.pop(lang))
+        coded = pa.chunked_array(waiting.pop(lang)).unify_dictionaries()
+        # The line feed has place 0 in the list, and the words have those after it.
+        codes = np.concatenate([part.indices.to_numpy() for part in coded.chunks]).astype(np.int32) - np.int32(1)
+        words = coded.chunk(0).dictionary.slice(1)
         counts = np.bincount(codes[codes >= 0], minlength=len(words))
-        lists = [pa.array([0, len(words)], pa.int32())] * 2
+        ends = pa.array([0, len(words)], pa.int32())
         return pa.RecordBatch.from_arrays([
-            pa.array([lang]), pa.array([codes.astype(np.int32).tobytes()], pa.binary()), pa.array([int(counts.sum())]),
-            pa.ListArray.from_arrays(lists[0], words.cast(pa.string())), pa.ListArray.from_arrays(lists[1], pa.array(counts, pa.int64()))],
+            pa.array([lang]), pa.array([codes.tobytes()], pa.binary()), pa.array([int(counts.sum())]),
+            pa.ListArray.from_arrays(ends, words.cast(pa.string())), pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))],
             ["lang", "words", "n_words", "vocabulary", "counts"])
 
-    for batch in slices(batches, "text", _SLICE):
+    for batch in slices(batches, "text", _PART):
         langs = batch.column("lang").dictionary_encode()
         for i, lang in enumerate(langs.dictionary.to_pylist()):
-            texts = batch.column("text").filter(pc.equal(langs.indices, i))
-            waiting[lang].append(texts)
-            sizes[lang] += texts.nbytes
-            if sizes[lang] >= _SLICE:
+            waiting[lang].append(_split(batch.column("text").filter(pc.equal(langs.indices, i))))
+            if size(waiting[lang]) >= _SLICE:
                 yield flush(lang)
-        if sum(sizes.values()) >= _WAITING:
+        if sum(map(size, waiting.values())) >= _WAITING:
             for lang in list(waiting):
                 yield flush(lang)
+        pa.default_memory_pool().release_unused()
     for lang in list(waiting):
         yield flush(lang)
 
