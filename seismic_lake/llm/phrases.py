@@ -26,8 +26,8 @@ from seismic_lake.llm.words import slices
 from seismic_lake.sources.tables import materialize
 
 _PART = 1 << 20  # bytes of text split together; a longer text stays whole
-_SLICE = 3 << 19  # words coded together
-_WAITING = 3 * _SLICE  # words of all languages that a task collects
+_SLICE = 1 << 19  # words coded together
+_WAITING = 6 * _SLICE  # words of all languages that a task collects
 _WORD_BITS, _PHRASE_BITS = 29, 34  # of a pair's 63: half a billion frequent words, 17 billion frequent phrases
 _SIDE = 9  # a tile has 2**_SIDE ids on either side
 _DENSE = 1 << 14  # pairs in a tile from which an array is cheaper than sorting
