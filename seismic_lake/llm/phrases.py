@@ -137,42 +137,46 @@ def _count_tiles(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*found, rest[0]]), np.concatenate([*counts, rest[1]])
 
 
-def _count_pairs(coded: DataFrame, size: int) -> DataFrame:
-    """Per slice, each frequent phrase of ``size`` words with the word after it: ``key`` and ``count``."""
+def _rows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Each coded slice as a batch of its own, with its words and the phrases of ``size`` words that start at them."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1)
+            words = np.frombuffer(row.column("words")[0].as_buffer(), np.int32)
+            yield row, words, words if size == 1 else np.frombuffer(row.column("phrases")[0].as_buffer(), np.int64)
+
+
+def _count_pairs(coded: DataFrame, size: int, before=iter) -> DataFrame:
+    """Per slice, each frequent phrase of ``size`` words with the word after it: ``key`` and ``count``.
+
+    ``before`` prepares the batches in the same Python worker.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                words = np.frombuffer(batch.column("words")[row].as_buffer(), np.int32)
-                phrases = words if size == 1 else np.frombuffer(batch.column("phrases")[row].as_buffer(), np.int64)
-                keys, counts = _count_tiles(_pairs(phrases, words, size)[1])
-                for i in range(0, len(keys), 1 << 16):
-                    part = slice(i, i + (1 << 16))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(np.full(len(keys[part]), batch.column("slice")[row].as_py())), pa.array(keys[part]), pa.array(counts[part])],
-                        ["slice", "key", "count"])
+        for row, words, phrases in _rows(before(batches), size):
+            keys, counts = _count_tiles(_pairs(phrases, words, size)[1])
+            for i in range(0, len(keys), 1 << 16):
+                part = slice(i, i + (1 << 16))
+                own = np.full(len(keys[part]), row.column("slice")[0].as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(keys[part]), pa.array(counts[part])], ["slice", "key", "count"])
 
     return coded.mapInArrow(count, "slice long, key long, count long")
 
 
-def _with_phrases(coded: DataFrame, frequent: DataFrame, numbered: DataFrame, size: int) -> DataFrame:
-    """Coded slices with the id of the frequent phrase of ``size`` + 1 words that starts at each word, or -1."""
+def _renumber_phrases(size: int):
+    """A step that gives each word of a slice the id of the frequent phrase of ``size`` + 1 words that starts there, or -1."""
     def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                words = np.frombuffer(batch.column("words")[row].as_buffer(), np.int32)
-                phrases = words if size == 1 else np.frombuffer(batch.column("phrases")[row].as_buffer(), np.int64)
-                found = batch.column("found")[row].values
-                keys, ids = found.field("key").to_numpy(), found.field("id").to_numpy()
-                order = np.argsort(keys)
-                starts, own = _pairs(phrases, words, size)
-                at = order[np.minimum(np.searchsorted(keys, own, sorter=order), len(keys) - 1)]
-                longer = np.full(len(words), -1, np.int64)
-                longer[starts] = np.where(keys[at] == own, ids[at], -1)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("slice").slice(row, 1), batch.column("words").slice(row, 1), pa.array([longer.tobytes()], pa.binary())],
-                    ["slice", "words", "phrases"])
-
-    return _met(coded, frequent.join(numbered.select("key", "id"), "key")).mapInArrow(renumber, "slice long, words binary, phrases binary")
+        for row, words, phrases in _rows(batches, size):
+            found = row.column("found").flatten()
+            keys, ids = found.field("key").to_numpy(), found.field("id").to_numpy()
+            order = np.argsort(keys)
+            starts, own = _pairs(phrases, words, size)
+            at = order[np.minimum(np.searchsorted(keys, own, sorter=order), len(keys) - 1)]
+            longer = np.full(len(words), -1, np.int64)
+            longer[starts] = np.where(keys[at] == own, ids[at], -1)
+            yield pa.RecordBatch.from_arrays([row.column("slice"), row.column("words"), pa.array([longer.tobytes()], pa.binary())],
+                                             ["slice", "words", "phrases"])
+
+    return renumber
 
 
 def _met(coded: DataFrame, entries: DataFrame) -> DataFrame:
@@ -195,17 +199,17 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
     words = materialize(_by_frequency(frequent.select("lang", "phrase", "total").distinct(), _WORD_BITS), "words")
     slices_met = _met(coded.select("slice", "words"), frequent.join(words.select("lang", "phrase", "id"), ["lang", "phrase"]))
     sequences = materialize(slices_met.mapInArrow(_renumber_words, "slice long, words binary"), "sequences")
-    lengths = [words]
+    lengths, step = [words], iter
     for size in range(1, longest):
-        pairs = _count_pairs(sequences, size)
+        pairs = _count_pairs(sequences, size, step)
         if size + 1 == longest:
             numbered = pairs.groupBy("key").agg(F.sum("count").alias("total")).where(F.col("total") >= least).withColumn("id", F.lit(0))
         else:
             frequent = _frequent(pairs, ["key"], least)
             numbered = materialize(_by_frequency(frequent.select("key", "total").distinct(), _PHRASE_BITS), "phrases")
-            sequences = _with_phrases(sequences, frequent, numbered, size)
-            if size + 2 < longest:
-                sequences = materialize(sequences, "sequences")
+            sequences, step = _met(sequences, frequent.join(numbered.select("key", "id"), "key")), _renumber_phrases(size)
+            if size + 2 < longest:  # read more than once
+                sequences, step = materialize(sequences.mapInArrow(step, "slice long, words binary, phrases binary"), "sequences"), iter
         start = lengths[-1].select(F.col("id").alias("start"), "lang", F.col("phrase").alias("head"))
         end = words.select(F.col("id").alias("end"), F.col("phrase").alias("last"))
         spelled = numbered.withColumn("start", F.shiftright("key", _WORD_BITS)).withColumn("end", F.col("key").bitwiseAND((1 << _WORD_BITS) - 1))
