@@ -26,3 +26,15 @@ def epoch_ms_to_utc_text(ms: Column | str) -> Column:
 def event_date(time_text: Column | str = "time") -> Column:
     """Calendar date of the first ten characters of UTC time text; NULL on junk."""
     return F.try_to_date(F.substring(_col(time_text), 1, 10), "yyyy-MM-dd")
+
+
+def utc_text_to_seconds(text: Column) -> Column:
+    """Seconds since 1970 of ``yyyy-MM-dd HH:mm:ss`` text in UTC; null for any other text.
+
+    No timestamp with a zone is involved: an hour that the session's zone skips
+    in spring exists in UTC.
+    """
+    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
+    clock = [F.substring(text, at, 2).try_cast("int") for at in (12, 15, 18)]
+    valid = text.rlike(r"^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z")
+    return F.when(valid, day * 86400 + clock[0] * 3600 + clock[1] * 60 + clock[2])

@@ -13,9 +13,12 @@ place and day:
    When every point of one cell is within the radius of every point of the
    other, their groups link on the time test alone, which the groups' first
    and last times decide.  These links give first components.
-3. Only cell pairs on the edge of the radius need event pairs, and only for
+3. Only cell pairs on the edge of the radius need a closer look, and only for
    groups that step 2 left in different components; in a swarm, step 2 has
-   already merged nearly everything.
+   already merged nearly everything.  One pair of events within reach links two
+   groups, so both are split into ever smaller boxes of place and time: boxes
+   too far apart are dropped, and few events are left to compare by the time
+   boxes are small.  A dense ring at the radius costs about its own size.
 4. Components of both steps come from :func:`connected_components`.
 """
 
@@ -26,6 +29,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seismic_lake.functions.time import utc_text_to_seconds
 from seismic_lake.operators.graph import connected_components
 from seismic_lake.sources.tables import materialize
 
@@ -42,6 +46,13 @@ _SURE_MARGIN_KM = 0.001
 # Near the poles cells grow wide; they are always checked event by event.
 _POLAR_LAT = 85.0
 
+# Event pairs of two boxes that are compared rather than splitting the boxes
+# further, how often boxes are halved at most (then a side is below a second and
+# a millimetre), and what rounding may add to a distance.
+_COMPARED = 256
+_MAX_LEVEL = 20
+_ROUNDING_KM = 1e-6
+
 _CELL_LAT_DEG = math.degrees(CELL_KM / EARTH_RADIUS_KM)
 _REACH_LAT_DEG = math.degrees(RADIUS_KM / EARTH_RADIUS_KM)
 _REACH_BANDS = math.ceil(_REACH_LAT_DEG / _CELL_LAT_DEG) + 1
@@ -81,10 +92,8 @@ def _node(band: Column, cell: Column, day: Column) -> Column:
 
 
 def _points(latest: DataFrame) -> DataFrame:
-    utc = F.try_to_timestamp(F.col("time"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-    t = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), utc)
     pts = (
-        latest.select("net", "code", t.alias("t"),
+        latest.select("net", "code", utc_text_to_seconds(F.col("time")).alias("t"),
                       F.col("geometry.latitude").cast("double").alias("lat"),
                       F.col("geometry.longitude").cast("double").alias("lon"))
         .where(F.col("t").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
@@ -205,6 +214,81 @@ def _labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component")))
 
 
+def _boxed(pts: DataFrame, level: int) -> DataFrame:
+    """Events with the ``box`` of their group they lie in when each side is halved ``level`` times, and its ``parent``."""
+    parts = float(1 << level)
+    lon = F.pmod(F.col("lon") + F.lit(180.0), F.lit(360.0))
+    width = _width_deg(F.col("band"))
+    places = [(F.col("lat") / F.lit(_CELL_LAT_DEG) - F.col("band")), lon / width - F.col("cell"), F.col("t") / WINDOW_S - F.col("day")]
+    halves = [F.least(F.greatest(F.floor(x * parts), F.lit(0)), F.lit((1 << level) - 1)) for x in places]
+
+    def name(h: list[Column]) -> Column:
+        return F.shiftleft(h[0], 42).bitwiseOR(F.shiftleft(h[1], 21)).bitwiseOR(h[2])
+
+    return pts.select("node", "t", "lat", (lon - F.lit(180.0)).alias("lon"), name(halves).alias("box"),
+                      name([F.shiftright(h, 1) for h in halves]).alias("parent"))
+
+
+def _nearest_km() -> Column:
+    """A lower bound on the distance between points of two boxes, ``lat0..lon1`` and ``b_lat0..b_lon1``."""
+    c = F.col
+    dlat = F.greatest(F.lit(0.0), c("b_lat0") - c("lat1"), c("lat0") - c("b_lat1"))
+    lo, hi = c("b_lon0") - c("lon1"), c("b_lon1") - c("lon0")
+    shift = F.lit(360.0) * F.round((lo + hi) / 2 / F.lit(360.0))
+    lo, hi = lo - shift, hi - shift
+    apart = ((lo > 0) | (hi < 0)) & (lo >= -180.0) & (hi <= 180.0)
+    dlon = F.when(apart, F.least(F.abs(lo), F.abs(hi))).otherwise(F.lit(0.0))
+    cos_min = F.cos(F.radians(F.least(F.lit(90.0), F.greatest(*[F.abs(c(x)) for x in ("lat0", "lat1", "b_lat0", "b_lat1")]))))
+    h = F.pow(F.sin(F.radians(dlat) / 2), 2) + cos_min * cos_min * F.pow(F.sin(F.radians(dlon) / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
+
+
+def _in_reach(a: str, b: str) -> Column:
+    """Whether two events, structs of ``t``, ``lat`` and ``lon``, are linked."""
+    a, b = F.col(a), F.col(b)
+    return (F.abs(a["t"] - b["t"]) <= WINDOW_S) & (haversine_km(a["lat"], a["lon"], b["lat"], b["lon"]) <= F.lit(RADIUS_KM))
+
+
+def _edge_links(pts: DataFrame, open_pairs: DataFrame) -> DataFrame:
+    """Pairs of components (``cu``, ``cv``) that two events of the groups ``u`` and ``v`` link.
+
+    Each round halves the boxes of all open pairs on every side.  A pair of boxes
+    is settled when one event of each is within reach, dropped when no two
+    points of them can be, and compared event by event when few events are left.
+    """
+    # Groups as single boxes, without the events that repeat a place and time.
+    pts = pts.join(open_pairs.select(F.col("u").alias("node")).union(open_pairs.select("v")).distinct(), "node", "left_semi")
+    pts = materialize(pts.select("node", "band", "cell", "day", "t", "lat", "lon").distinct(), "edge_events")
+    pairs = open_pairs.select("u", "v", "cu", "cv", F.lit(0).cast("long").alias("u_parent"), F.lit(0).cast("long").alias("v_parent"))
+    links = None
+    for level in range(_MAX_LEVEL + 1):
+        events = _boxed(pts, level)
+        boxes = events.groupBy("node", "parent", "box").agg(
+            F.min("lat").alias("lat0"), F.max("lat").alias("lat1"), F.min("lon").alias("lon0"), F.max("lon").alias("lon1"),
+            F.min("t").alias("t0"), F.max("t").alias("t1"), F.count(F.lit(1)).alias("n"), F.min(F.struct("t", "lat", "lon")).alias("one"))
+        near = boxes.select(F.col("node").alias("u"), F.col("parent").alias("u_parent"), F.col("box").alias("u_box"), *boxes.columns[3:])
+        far = boxes.select(F.col("node").alias("v"), F.col("parent").alias("v_parent"), F.col("box").alias("v_box"),
+                           *[F.col(c).alias(f"b_{c}") for c in boxes.columns[3:]])
+        both = pairs.join(near, ["u", "u_parent"]).join(far, ["v", "v_parent"])
+        gap = F.greatest(F.col("b_t0") - F.col("t1"), F.col("t0") - F.col("b_t1"))
+        possible = (gap <= WINDOW_S) & (_nearest_km() <= F.lit(RADIUS_KM + _ROUNDING_KM))
+        few = F.lit(level == _MAX_LEVEL) | (F.col("n") * F.col("b_n") <= _COMPARED)
+        state = F.when(_in_reach("one", "b_one"), "linked").when(few, "compare").otherwise("split")
+        both = materialize(both.where(possible).select("u", "v", "cu", "cv", "u_box", "v_box", state.alias("state")), "edge_boxes")
+        event = F.struct("t", "lat", "lon")
+        found = (both.where(F.col("state") == "compare")
+                 .join(events.select(F.col("node").alias("u"), F.col("box").alias("u_box"), event.alias("a")), ["u", "u_box"])
+                 .join(events.select(F.col("node").alias("v"), F.col("box").alias("v_box"), event.alias("b")), ["v", "v_box"])
+                 .where(_in_reach("a", "b")).select("cu", "cv"))
+        found = found.union(both.where(F.col("state") == "linked").select("cu", "cv"))
+        links = materialize((found if links is None else found.union(links)).distinct(), "edge_links")
+        pairs = (both.where(F.col("state") == "split").join(links, ["cu", "cv"], "left_anti")
+                 .select("u", "v", "cu", "cv", F.col("u_box").alias("u_parent"), F.col("v_box").alias("v_parent")))
+        if pairs.isEmpty():
+            break
+    return links
+
+
 def aftershock_sequences(spark: SparkSession, latest: DataFrame) -> DataFrame:
     """Sequence id (least ``net || code``) and size for every locatable event.
 
@@ -219,21 +303,12 @@ def aftershock_sequences(spark: SparkSession, latest: DataFrame) -> DataFrame:
     sure = pairs.where(F.col("sure") & F.col("in_time")).select("u", "v")
     first = materialize(_labels(nodes, sure), "first_components")
 
-    # Step 3: event pairs, only across groups still apart.
+    # Step 3: only groups still apart.
     c1 = first.select(F.col("node").alias("u"), F.col("component").alias("cu"))
     c2 = first.select(F.col("node").alias("v"), F.col("component").alias("cv"))
     open_pairs = (pairs.where(~F.col("sure")).select("u", "v").distinct()
                   .join(c1, "u").join(c2, "v").where(F.col("cu") != F.col("cv")))
-    pu = pts.select(F.col("node").alias("u"), F.col("t").alias("ta"), F.col("lat").alias("lat_a"),
-                    F.col("lon").alias("lon_a"))
-    pv = pts.select(F.col("node").alias("v"), F.col("t").alias("tb"), F.col("lat").alias("lat_b"),
-                    F.col("lon").alias("lon_b"))
-    linked = (
-        open_pairs.join(pu, "u").join(pv, "v")
-        .where((F.abs(F.col("ta") - F.col("tb")) <= WINDOW_S)
-               & (haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) <= F.lit(RADIUS_KM)))
-        .select(F.col("cu").alias("u"), F.col("cv").alias("v")).distinct()
-    )
+    linked = _edge_links(pts, open_pairs).select(F.col("cu").alias("u"), F.col("cv").alias("v"))
     linked = materialize(linked, "component_links")
     if linked.isEmpty():
         final = first.select("node", F.col("component").alias("sequence"))
@@ -264,7 +339,7 @@ def sequence_summary(sequences: DataFrame, latest: DataFrame, min_events: int =
     agg = joined.groupBy("sequence_id").agg(
         F.count(F.lit(1)).alias("events"), F.min("time").alias("first_time"), F.max("time").alias("last_time"),
         F.min(key).alias("m"))
-    seconds = F.timestamp_diff("SECOND", F.to_timestamp_ntz("first_time"), F.to_timestamp_ntz("last_time"))
+    seconds = utc_text_to_seconds(F.col("last_time")) - utc_text_to_seconds(F.col("first_time"))
     return agg.select(
         "sequence_id", "events", "first_time", "last_time",
         (seconds.cast("double") / 3600.0).alias("duration_hours"),
