@@ -45,11 +45,13 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first[text] = min(i, first.get(text, i))
             count[text] = count.get(text, 0) + 1
         digests = {text: hashlib.sha256(text).digest() for text in first}
+        # A repeated row may have the first id as well; only one row brings the text and its count.
+        at = {text: k for k, (i, text) in reversed(list(enumerate(zip(ids, texts)))) if first[text] == i}
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids), pa.array([first[t] for t in texts]), pa.array([digests[t].hex() for t in texts]),
              pa.array([int.from_bytes(digests[t][:8], "big", signed=True) for t in texts]),
-             pa.array([count[t] if first[t] == i else None for i, t in zip(ids, texts)], pa.int64()),
-             pa.array([t if first[t] == i else None for i, t in zip(ids, texts)], pa.binary())],
+             pa.array([count[t] if at[t] == k else None for k, t in enumerate(texts)], pa.int64()),
+             pa.array([t if at[t] == k else None for k, t in enumerate(texts)], pa.binary())],
             ["doc_id", "entry_id", "text_sha256", "key", "copies", "text"])
 
 
@@ -92,9 +94,9 @@ def exact_duplicates(docs: DataFrame, bucket_bytes: int = 16 << 20) -> DataFrame
     """Group documents whose texts are identical up to runs of white space.
 
     ``docs`` has ``doc_id`` and ``text``; further columns are ignored, rows without
-    a ``doc_id`` are left out, and a repeated row gets the same answer each time, and a null text counts as empty.  Returns one row per document:
-    ``doc_id``, ``keep_id`` (the smallest id with that text), ``group_size``,
-    ``kept`` and ``text_sha256`` of the normalised text.  ``bucket_bytes`` bounds
+    a ``doc_id`` are left out, and a null text counts as empty.  Returns one row per document:
+    ``doc_id``, ``keep_id`` (the smallest id with that text), ``group_size`` (rows
+    with that text; a repeated row counts and is answered each time), ``kept`` and ``text_sha256`` of the normalised text.  ``bucket_bytes`` bounds
     the text one task compares, except for a single key's entries.
     """
     spark = docs.sparkSession

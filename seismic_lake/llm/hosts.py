@@ -69,22 +69,26 @@ def _shares(links: DataFrame, kind: str, start: str, end: str) -> DataFrame:
                                             (F.col("links") / F.col("all_links")).alias("share"))
 
 
-def host_scores(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
+def host_scores(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-6, damping: float = 0.85) -> DataFrame:
     """``trust`` and ``distrust`` of every host they reach.
 
     ``seeds`` has ``host`` and ``kind``, either ``trust`` or ``distrust``; the
-    seeds of a kind share a score of one.
+    seeds of a kind share a score of one.  Scores move along the links until a
+    round changes them by no more than ``tolerance`` in total.
     """
     sizes = seeds.groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
     start = materialize(seeds.join(sizes, "kind").select("kind", "host", (1 / F.col("n")).alias("score")), "seeds")
     scores = start
     edges = materialize(_shares(links, "trust", "source", "target").unionByName(_shares(links, "distrust", "target", "source")), "edges")
     if not edges.isEmpty():
-        for _ in range(rounds):
+        change = 1.0
+        while change > tolerance:
             moved = (scores.join(edges, ["kind", "host"])
                      .select("kind", F.col("to").alias("host"), (damping * F.col("score") * F.col("share")).alias("score")))
-            scores = materialize(moved.unionByName(start.withColumn("score", (1 - damping) * F.col("score")))
-                                 .groupBy("kind", "host").agg(F.sum("score").alias("score")), "scores")
+            new = materialize(moved.unionByName(start.withColumn("score", (1 - damping) * F.col("score")))
+                              .groupBy("kind", "host").agg(F.sum("score").alias("score")), "scores")
+            apart = new.unionByName(scores.withColumn("score", -F.col("score"))).groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("by"))
+            change, scores = apart.agg(F.coalesce(F.sum("by"), F.lit(0.0))).first()[0], new
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -29,6 +29,8 @@ QUALITY_THRESHOLD = 0.7
 MIXTURE_LEVELS = ["form", "lang", "source"]
 MIXTURE_WEIGHTS = {("long",): 3.0, ("short",): 2.0} | {(form, "en"): 3.0 for form in ("long", "short")}
 MIXTURE_SHARE = 0.8
+#: How often a training run may repeat a small group with a large weight.
+MIXTURE_EPOCHS = 4
 
 
 def _remainder(n: int) -> Column:
@@ -90,15 +92,21 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return find_benchmark_items(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
-    """Four fifths of the words, mixed to the weights above; each document once at most."""
+def mixed_documents(docs: DataFrame, epochs: int = 1) -> DataFrame:
+    """As many words as four fifths of the documents hold, mixed to the weights above.
+
+    Returns ``document``, the row as it was, its ``form`` and its ``epoch``; a
+    document comes ``epochs`` times at most.
+    """
     form = F.when(F.octet_length("text") >= 4000, "long").otherwise("short")
-    return mix_documents(docs.withColumn("form", form), MIXTURE_LEVELS, MIXTURE_WEIGHTS, MIXTURE_SHARE, seed=8)
+    rows = docs.select("doc_id", "text", "lang", "source", form.alias("form"), F.struct(*docs.columns).alias("document"))
+    return mix_documents(rows, MIXTURE_LEVELS, MIXTURE_WEIGHTS, MIXTURE_SHARE, seed=8, epochs=epochs).select("document", "form", "epoch")
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The documents a training run takes when form, language and source are mixed to target weights."""
-    return mixed_documents(read_table(spark, root, "documents")).select("doc_id", "form", "lang", "source", "epoch")
+    mixed = mixed_documents(read_table(spark, root, "documents").select("doc_id", "text", "lang", "source"), MIXTURE_EPOCHS)
+    return mixed.select("document.doc_id", "form", "document.lang", "document.source", "epoch")
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:

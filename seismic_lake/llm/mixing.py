@@ -10,6 +10,8 @@ is larger than the leaf.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +59,7 @@ def mix_documents(docs: DataFrame, levels: list[str], weights: dict[tuple[str, .
     ``docs`` has ``doc_id``, ``text`` and the columns ``levels``, outermost first;
     nulls in these form a group of their own, named by the empty string.
     ``weights`` gives the weight of a group by its values from the outermost level
-    on; others have 1.  The budget is ``share`` of all words.  A leaf is used
+    on; others have 1, and groups of weight 0 are left out.  The budget is ``share`` of all words.  A leaf is used
     ``epochs`` times at most.  Documents are taken while the leaf's part is not
     filled, so it is passed by less than one document.
 
@@ -74,6 +76,10 @@ def mix_documents(docs: DataFrame, levels: list[str], weights: dict[tuple[str, .
         _counts, ", ".join(f"{n} string" for n in names) + ", key long, n_tokens long"), "sizes")
     parts = materialize(sizes.groupBy(*names, F.shiftright("key", 63 - _BUCKET_BITS).alias("bucket")).agg(F.sum("n_tokens").alias("n_tokens")), "parts")
     leaves = parts.groupBy(*names).agg(F.sum("n_tokens").alias("n_tokens"))
+    # Groups without weight take nothing, so they are no capacity of the groups around them either.
+    for path, weight in weights.items():
+        if weight <= 0:
+            leaves = leaves.where(~reduce(and_, [F.col(n) == value for n, value in zip(names, path)]))
     total = parts.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     budgets = None
     for depth in range(1, len(names) + 1):
@@ -98,5 +104,7 @@ def mix_documents(docs: DataFrame, levels: list[str], weights: dict[tuple[str, .
               .groupBy(*names).agg(F.max("key").alias("limit")))
     chosen = materialize(rests.select(*names, "whole").join(limits, names, "left"), "chosen")
     times = F.col("whole") + (F.col("key") <= F.coalesce("limit", F.lit(-1))).cast("int")
-    return (named.withColumns(group | {"key": key}).join(chosen, names).withColumn("times", times.cast("int")).where("times > 0")
-            .select(*named.columns, F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch")))
+    # The rows travel as one struct, so that no column of theirs meets a helper column's name.
+    rows = named.select(F.struct(*named.columns).alias("row"), *[c.alias(n) for n, c in group.items()], key.alias("key"))
+    return (rows.join(chosen, names).withColumn("times", times.cast("int")).where("times > 0")
+            .select("row.*", F.explode(F.sequence(F.lit(0), F.col("times") - 1)).alias("epoch")))

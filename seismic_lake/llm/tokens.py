@@ -30,6 +30,7 @@ from seismic_lake.sources.tables import materialize, run_dir
 _MAGIC = 0x3153424B4F544C53
 _SHARD_IDS = 1 << 21  # ids after which a shard is closed; one longer document stays whole
 _KNOWN_WORDS = 1 << 20  # words whose ids a worker remembers
+_SLICE_BYTES = 4 << 20  # text whose new words are encoded together
 _MARK = "\x7f"  # a control character that stands between words encoded together
 _TOGETHER = 1000
 
@@ -56,7 +57,7 @@ def _word_ids(tokenizer, words: list[bytes]) -> Iterator[bytes]:
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str, end_id: int):
-    """A function from a text's bytes to its ids with the end id, as little-endian 32-bit numbers.
+    """A function from texts' bytes to their ids with the end id, as little-endian 32-bit numbers.
 
     The vocabulary never joins text across white space, so each distinct word
     is encoded once and remembered, also for the worker's later tasks.
@@ -67,15 +68,16 @@ def _encoder(tokenizer_json: str, end_id: int):
     known: dict[bytes, bytes] = {}
     end = np.array([end_id], "<u4").tobytes()
 
-    def encode(text: bytes) -> bytes:
-        words = text.split()
-        new = list({w for w in words if w not in known})
-        if new:
-            if len(known) > _KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            known.update(zip(new, _word_ids(tokenizer, new)))
-        return b"".join(map(known.__getitem__, words)) + end
+    def encode(texts: list[bytes]) -> Iterator[bytes]:
+        split = [text.split() for text in texts]
+        words = set().union(*split)
+        new = list(words - known.keys())
+        if len(known) + len(new) > _KNOWN_WORDS:
+            # Frequent words are in nearly every slice of the input, so those at hand are the ones to keep.
+            for word in known.keys() - words:
+                del known[word]
+        known.update(zip(new, _word_ids(tokenizer, new)))
+        return (b"".join(map(known.__getitem__, text)) + end for text in split)
 
     return encode
 
@@ -117,11 +119,12 @@ def _write(folder: str, tokenizer_json: str, end_id: int):
             path = write_file(folder, ".tokens", _shard(doc_ids, texts))
             return pa.RecordBatch.from_pylist([{"path": path, "first_id": doc_ids[0], "n_docs": len(doc_ids), "n_ids": size}])
 
-        for batch in W.slices(batches, "text"):
+        for batch in W.slices(batches, "text", _SLICE_BYTES):
             encode = encode or _encoder(tokenizer_json, end_id)
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.large_binary()).to_pylist()):
+            whole = [text or b"" for text in batch.column("text").cast(pa.large_binary()).to_pylist()]
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(whole)):
                 doc_ids.append(doc_id)
-                texts.append(encode(text or b""))
+                texts.append(ids)
                 size += len(texts[-1]) // 4
                 if size >= _SHARD_IDS:
                     yield close()

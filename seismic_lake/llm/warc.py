@@ -24,6 +24,7 @@ from seismic_lake.sources.tables import materialize, run_dir
 _MAGIC = b"\x1f\x8b\x08"
 _ARCHIVE_BYTES = 64 << 20
 _RANGE_BYTES = 4 << 20
+_RANGES_PER_TASK = 16
 _CHUNK = 1 << 18
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _SALTS = 16
@@ -186,4 +187,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     ``payload_digest``, ``payload_bytes`` and ``payload`` (null for revisits).
     """
     ranges = archives.select("path", "size", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(_RANGE_BYTES).cast("long"))).alias("first"))
-    return ranges.repartition("path", "first").mapInArrow(_read, _RECORD)
+    # A number of its own, or Spark would merge the short list of ranges into one task.
+    n, cores = ranges.count(), archives.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(n, 4 * cores), n // _RANGES_PER_TASK)
+    return ranges.repartition(tasks, "path", "first").mapInArrow(_read, _RECORD)

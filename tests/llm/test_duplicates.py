@@ -35,6 +35,14 @@ def test_exact_duplicates(spark, seed):
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == want
 
 
+def test_repeated_rows_count_alike_in_one_batch_and_in_several(spark):
+    data = [(1, "a b"), (1, "a b"), (2, "a  b"), (3, "c")]
+    for parts in (1, 4):
+        docs = spark.createDataFrame(data, "doc_id long, text string").repartition(parts)
+        got = sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_duplicates(docs).collect())
+        assert got == [(1, 1, 3, True), (1, 1, 3, True), (2, 1, 3, False), (3, 3, 1, True)]
+
+
 def test_directory_splits_only_overfull_buckets():
     numbers = directory({0: 5, 1: 5, 7: 30}, capacity=10, bits=3)
     assert numbers == [0, 0, 0, 0, 1, 1, 2, 3]

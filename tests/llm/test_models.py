@@ -101,6 +101,15 @@ def test_mixture_reaches_targets(spark):
     assert mix_documents(odd, ["lang", "source"], {}, 1.0).where("text like '%a%'").count() == odd.where("text like '%a%'").count()
 
 
+def test_groups_without_weight_are_no_capacity(spark):
+    # Made up: half of group x may not be used, so x can give 200 of the 240 words it should, and y gives the rest.
+    data = [(i, "w", "x" if i < 300 else "y", "bad" if i < 100 else "ok") for i in range(400)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, key string, whole string").withColumn("times", F.lit("t")).withColumn("level_0", F.lit(1))
+    got = mix_documents(docs, ["key", "whole"], {("x",): 3, ("y",): 1, ("x", "bad"): 0}, 0.7)
+    assert got.columns == [*docs.columns, "epoch"]
+    assert {(r.key, r.whole): r.n for r in got.groupBy("key", "whole").agg(F.count("*").alias("n")).collect()} == {("x", "ok"): 200, ("y", "ok"): 80}
+
+
 def test_benchmark_items_with_other_values_are_found(spark):
     # Made-up exam questions and copies of them.
     item = "A train leaves Arden at 7 and reaches Borum after 12 km, then at 7 another train leaves the same town going twice as fast."

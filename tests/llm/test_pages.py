@@ -50,11 +50,11 @@ def test_scores_match_a_plain_walk(spark):
     edges = {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1, ("c", "a"): 3, ("d", "c"): 1}
     links = spark.createDataFrame([(*k, v) for k, v in edges.items()], "source string, target string, links long")
     seeds = spark.createDataFrame([("a", "trust"), ("d", "trust"), ("c", "distrust")], "host string, kind string")
-    got = {r.host: (r.trust, r.distrust) for r in host_scores(links, seeds, rounds=5).collect()}
+    got = {r.host: (r.trust, r.distrust) for r in host_scores(links, seeds, tolerance=0.05).collect()}
 
     def walk(start, moves):
         score = dict(start)
-        for _ in range(5):
+        for _ in range(200):
             after = {h: 0.15 * s for h, s in start.items()}
             for (u, v), n in moves.items():
                 after[v] = after.get(v, 0) + 0.85 * score.get(u, 0) * n / sum(m for (w, _), m in moves.items() if w == u)
@@ -63,7 +63,16 @@ def test_scores_match_a_plain_walk(spark):
 
     trust, distrust = walk({"a": 0.5, "d": 0.5}, edges), walk({"c": 1.0}, {(v, u): n for (u, v), n in edges.items()})
     for host, (t, d) in got.items():
-        assert abs(t - trust.get(host, 0)) < 1e-9 and abs(d - distrust.get(host, 0)) < 1e-9
+        # What is not yet spread is less than the last change over all rounds to come.
+        assert abs(t - trust.get(host, 0)) < 0.05 / 0.15 and abs(d - distrust.get(host, 0)) < 0.05 / 0.15
+    assert got.keys() == trust.keys() | distrust.keys()
+
+
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(15)], "source string, target string, links long")
+    seeds = spark.createDataFrame([("h15", "distrust")], "host string, kind string")
+    got = {r.host: r.distrust for r in host_scores(links, seeds).collect()}
+    assert all(abs(got[f"h{15 - i}"] - 0.15 * 0.85 ** i) < 1e-9 for i in range(16))
 
 
 def test_links_are_counted_between_hosts(spark):
@@ -91,6 +100,15 @@ def test_archives_round_trip(spark):
         assert r.payload == (payload if holder == page_id else None)
 
 
+def test_several_archives_are_read_by_several_tasks(spark, tmp_path):
+    archives = []
+    for i in range(12):
+        record = warc._record(i, "http://a/", b"x" * 50, None)
+        archives.append((warc.write_file(str(tmp_path), ".warc.gz", [record]), len(record)))
+    read = warc.read_archives(spark.createDataFrame(archives, "path string, size long"))
+    assert read.select(F.spark_partition_id()).distinct().count() > 3 and read.count() == 12
+
+
 def test_each_record_has_one_owner(monkeypatch, tmp_path):
     records = [warc._record(i, "http://a/", bytes([65 + i % 20]) * (i * 37 % 900), None) for i in range(60)]
     path = warc.write_file(str(tmp_path), ".warc.gz", records)
