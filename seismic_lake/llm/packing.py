@@ -33,16 +33,22 @@ def _fits(values: np.ndarray) -> np.ndarray:
     return selector
 
 
+def _followed(after: list[int]) -> np.ndarray:
+    """The positions met from 0 on when each names the next."""
+    at, i, end = [], 0, len(after)
+    add = at.append
+    while i < end:
+        add(i)
+        i = after[i]
+    return np.array(at, np.int64)
+
+
 def pack(values: np.ndarray) -> np.ndarray:
     """Pack one block of unsigned numbers."""
     values = values.astype(np.uint64)
     selector = _fits(values)
     step = np.array([0, *COUNTS, 1])[selector]
-    after, at, i = (np.arange(len(values)) + step).tolist(), [], 0
-    while i < len(after):
-        at.append(i)
-        i = after[i]
-    at = np.array(at, np.int64)
+    at = _followed((np.arange(len(values)) + step).tolist())
     chosen = selector[at]
     escaped = chosen == _ESCAPE
     place = np.arange(len(at)) + np.cumsum(escaped) - escaped
