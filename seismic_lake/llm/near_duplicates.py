@@ -7,12 +7,13 @@ which documents meet adapts by itself: where signatures are dense, neighbours
 agree on many values; where they are sparse, on the required few.  Neighbours
 become candidates, and links are confirmed on the full shingle sets.
 
-A first pass over few orders joins most copies of large groups, so that the full
-forest confirms only links between documents that are still apart.  Documents
-that share the required values in an order form a run.  Runs longer than the
-reach are searched again with a longer one, until no run is left that has
-documents further apart and not connected.  So every two documents of a run are
-either connected or compared; what is already connected costs no comparison.
+A first pass over few orders joins most copies of large groups.  Documents that
+share the required values in an order form a run.  In the full forest, short
+runs are compared by sketches.  Documents of longer runs that are not yet
+connected lie in a dense region: their sets are sent once per order instead of
+once per pair, and each stretch of the order is searched where it stands.  Such a
+stretch holds whole runs while they fit, and otherwise neighbours that share more
+values, so memory stays bounded however many documents look alike.
 """
 
 from __future__ import annotations
@@ -33,7 +34,10 @@ _TREES = 20
 _FIRST_TREES = 3  # orders of the first pass: three random paths through a group of copies leave it in few parts
 _PREFIX = 3  # values close neighbours must share in one order: 0.75 is missed by all 20 in 1 case of 50,000
 _DEPTH = 7  # values an order sorts by
-_GROWTH = 16  # how much further each pass over long runs reaches
+_SHORT = 6  # documents of a run that are compared by sketches alone
+_DENSE_TREES = 13  # orders in which dense regions are searched
+_DENSE_PREFIX = 2  # values a dense run shares: 0.75 is missed by all 13 in 1 case of 50,000
+_STRETCH = 2 << 20  # bytes of shingle sets searched at once
 _MARGIN = 0.2  # neighbours whose estimate lies this far under the threshold are no candidates: 1 link at 0.75 of 100,000
 
 
@@ -102,10 +106,7 @@ def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _tree_rows(trees: int):
-    """One row per document and order it is searched in: the order's number, then the values it sorts by.
-
-    Bit i of a document's ``orders`` says whether order i takes part.
-    """
+    """One row per document and order: the order's number, then the values it sorts by."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
@@ -113,95 +114,125 @@ def _tree_rows(trees: int):
                 continue
             values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u4").reshape(n, _VALUES)
             sketches = pa.array([x.tobytes() for x in _sketches(values, batch.column("n_shingles").to_numpy())], pa.binary())
-            orders = batch.column("orders").to_numpy()
             for tree in range(trees):
-                at = np.flatnonzero(orders >> tree & 1)
-                label = np.empty((len(at), _DEPTH + 1), ">u4")
+                label = np.empty((n, _DEPTH + 1), ">u4")
                 label[:, 0] = tree
-                label[:, 1:] = values[at][:, (np.arange(_DEPTH) + tree * _PREFIX) % _VALUES]
+                label[:, 1:] = values[:, (np.arange(_DEPTH) + tree * _PREFIX) % _VALUES]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.tobytes() for x in label], pa.binary()), batch.column("doc_id").take(pa.array(at)),
-                     batch.column("component").take(pa.array(at)), sketches.take(pa.array(at))],
+                    [pa.array([x.tobytes() for x in label], pa.binary()), batch.column("doc_id"), batch.column("component"), sketches],
                     ["label", "doc_id", "component", "sketch"])
     return run
 
 
-def _whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray, bool]]:
-    """Sorted rows cut only between runs, the n + 1 bounds of the runs, and whether the last one ends the input."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = _run_keys(batch)
-        if held and (_run_keys(held[-1].slice(held[-1].num_rows - 1)) != keys[0]).any():
-            yield *_with_bounds(held), False
-            held = []
-        last = int(np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1)]))[-1])
-        if last:
-            yield *_with_bounds([*held, batch.slice(0, last)]), False
-            held = []
-        held.append(batch.slice(last))
-    if held:
-        yield *_with_bounds(held), True
-
-
-def _run_keys(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """The order's number and the values that a run shares, one row per document."""
-    return np.frombuffer(b"".join(rows.column("label").to_pylist()), ">u4").reshape(rows.num_rows, -1)[:, :_PREFIX + 1]
-
+def _run_bounds(rows: pa.RecordBatch, prefix: int) -> np.ndarray:
+    """The n + 1 bounds of the runs of sorted rows that share an order and its first ``prefix`` values."""
+    keys = np.frombuffer(b"".join(rows.column("label").to_pylist()), ">u4").reshape(rows.num_rows, -1)[:, :prefix + 1]
+    return np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, [len(keys)]])
 
-def _with_bounds(held: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray]:
-    rows = pa.Table.from_batches(held)
-    keys = _run_keys(rows)
-    return rows, np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, [len(keys)]])
 
+def _neighbours(reach: int, longest: int | None, percent: int):
+    """Pairs up to ``reach`` places apart in one run that are not connected and may overlap enough.
 
-def _neighbours(near: int, far: int, percent: int, whole: bool):
-    """Pairs ``near`` to ``far`` places apart in one run that are not connected and may overlap enough.
-
-    A document paired with itself lies in a run that reaches further and is not
-    all connected, and so takes part in the next pass, in the order whose bit is
-    set in ``orders``.  Unless runs are ``whole``, those at either end of the
-    input may go on elsewhere and take part too.
+    Runs of more than ``longest`` documents that are not all connected give no
+    pairs: each of their documents is paired with itself, which marks it as dense.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        begins = True
-        for rows, bounds, ends in _whole_runs(batches):
+        for rows in batches:
+            if not rows.num_rows:
+                continue
+            bounds = _run_bounds(rows, _PREFIX)
             sizes = np.diff(bounds)
             ids, groups = rows.column("doc_id").to_numpy(), rows.column("component").to_numpy()
             apart = np.minimum.reduceat(groups, bounds[:-1]) != np.maximum.reduceat(groups, bounds[:-1])
-            dense = apart & (sizes > far + 1)
-            if not whole:
-                dense[0] |= begins
-                dense[-1] |= ends
-            begins = False
-            both = np.flatnonzero(np.repeat(dense, sizes))
-            bits = np.int64(1) << _run_keys(rows)[both, 0].astype(np.int64)
-            yield _pair_rows(ids[both], ids[both], bits)
+            if longest is not None:
+                dense = np.repeat(apart & (sizes > longest), sizes)
+                yield _pair_rows(ids[dense], ids[dense])
+                apart &= sizes <= longest
             after = np.repeat(bounds[1:], sizes) - np.arange(len(ids))  # places up to the end of the run
             at = np.flatnonzero(np.repeat(apart, sizes))
             if not len(at):
                 continue
             sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
-            for step in range(near, far + 1):
+            for step in range(1, reach + 1):
                 at = at[after[at] > step]
-                if not len(at):
-                    break
                 new = at[groups[at] != groups[at + step]]
                 new = new[_alike(sketches[new], sketches[new + step], percent)]
-                if len(new):
-                    yield _pair_rows(ids[new], ids[new + step], np.zeros(len(new), np.int64))
+                yield _pair_rows(ids[new], ids[new + step])
+    return run
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Dense runs one by one; a run with more than ``_STRETCH`` bytes of sets comes in several parts."""
+    held: list[pa.RecordBatch] = []
+    size, last = 0, None
+    for batch in W.slices(batches, "shingles", _STRETCH):
+        bounds = _run_bounds(batch, _DENSE_PREFIX)
+        for i, j in zip(bounds, bounds[1:]):
+            part = batch.slice(i, j - i)
+            key = part.column("label")[0].as_py()[:4 * (_DENSE_PREFIX + 1)]
+            more = int(W.text_bytes(part.column("shingles"))[1][-1])
+            if held and (key != last or size + more > _STRETCH):
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+            held.append(part)
+            size, last = size + more, key
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _links_within(sets: np.ndarray, bounds: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Links that connect documents of different groups, as few as connect them all.
+
+    One document at a time is compared with all others by array arithmetic.
+    Those of the largest group need no turn: the others meet them in theirs.
+    """
+    names, groups, counts = np.unique(groups, return_inverse=True, return_counts=True)
+    main = int(np.argmax(counts))
+    _, shingles, copies = np.unique(sets, return_inverse=True, return_counts=True)
+    sizes = np.diff(bounds)
+    shared = copies[shingles] > 1  # a shingle of one document alone is in no overlap
+    bounds = np.concatenate([[0], np.cumsum(shared)])[bounds]
+    shingles, own = shingles[shared], np.zeros(len(copies), np.int32)
+    for x in np.flatnonzero(groups != main):
+        if groups[x] == main:
+            continue
+        mine = shingles[bounds[x]:bounds[x + 1]]
+        own[mine] = 1
+        both = np.concatenate([[0], np.cumsum(own[shingles])])[bounds]
+        both = both[1:] - both[:-1]
+        own[mine] = 0
+        linked = np.flatnonzero((both > 0) & (100 * both >= percent * (sizes + sizes[x] - both)) & (groups != groups[x]))
+        for group, first in zip(*np.unique(groups[linked], return_index=True)):
+            yield int(x), int(linked[first])
+            if group == main:
+                groups[groups == groups[x]] = main
+            else:
+                groups[groups == group] = groups[x]
+
+
+def _dense_links(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _stretches(batches):
+            ids, groups = rows.column("doc_id").to_numpy(), rows.column("component").to_numpy()
+            if groups.min() == groups.max():
+                continue
+            data, offsets = W.text_bytes(rows.column("shingles").combine_chunks())
+            found = np.array(list(_links_within(data.view("<u4"), offsets // 4, groups, percent)), int).reshape(-1, 2)
+            yield _pair_rows(ids[found[:, 0]], ids[found[:, 1]])
     return run
 
 
-def _pair_rows(a: np.ndarray, b: np.ndarray, orders: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(orders)], ["u", "v", "orders"])
+def _pair_rows(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["u", "v"])
 
 
-def _set_rows(size: int):
+def _set_rows(size: int, short: bool = False):
+    """Each document's shingles as sorted 64-bit hashes, or only the upper half of each if ``short``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.slices(batches, "text", 2 << 20):
             found, bounds = _shingle_sets(batch, size)
+            if short:
+                found = (found >> np.uint64(32)).astype("<u4")
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([found[i:j].tobytes() for i, j in zip(bounds, bounds[1:])], pa.binary())],
                 ["doc_id", "shingles"])
@@ -221,6 +252,39 @@ def _confirmed(percent: int):
     return run
 
 
+def _links(texts: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The pairs that the full shingle sets confirm."""
+    ids = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
+    sets = materialize(texts.join(ids, "doc_id").mapInArrow(_set_rows(shingle_words), "doc_id long, shingles binary"), "sets")
+    return materialize(
+        pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")), "u")
+        .join(sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b")), "v")
+        .select("u", "v", "a", "b").mapInArrow(_confirmed(percent), "u long, v long"), "links")
+
+
+def _orders(docs: DataFrame, components: DataFrame | None, trees: int) -> DataFrame:
+    """Documents with signatures as rows of ``trees`` orders, with the component that each is known to belong to."""
+    if components is None:
+        named = docs.withColumn("component", F.col("doc_id"))
+    else:
+        named = (docs.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                 .withColumn("component", F.coalesce("component", "doc_id")))
+    return (named.select("doc_id", "component", "n_shingles", "signature")
+            .mapInArrow(_tree_rows(trees), "label binary, doc_id long, component long, sketch binary"))
+
+
+def _dense_pairs(texts: DataFrame, docs: DataFrame, components: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs that connect the documents of dense regions, found on their sets."""
+    rows = materialize(_orders(docs, components, _DENSE_TREES).select(
+        "label", "doc_id", "component", F.substring("label", 1, 4 * (_DENSE_PREFIX + 1)).alias("run")), "dense_rows")
+    apart = rows.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    sets = materialize(texts.join(docs.select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
+                       .mapInArrow(_set_rows(shingle_words, short=True), "doc_id long, shingles binary"), "dense_sets")
+    return (rows.join(apart, "run", "left_semi").drop("run").join(sets, "doc_id")
+            .repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
+            .select("label", "doc_id", "component", "shingles").mapInArrow(_dense_links(percent), "u long, v long"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose sets of word shingles overlap by ``percent`` of their union or more.
 
@@ -242,37 +306,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     firsts = materialize(members.where("doc_id = first_id and n_shingles > 0").select("doc_id")
                          .join(described.select("doc_id", "n_shingles", "signature"), "doc_id")
                          .dropDuplicates(["doc_id"]), "distinct")
-    links = components = None
-    trees, near, far, whole, searched = _FIRST_TREES, 1, 1, False, firsts.withColumn("orders", F.lit(-1).cast("long"))
-    while True:
-        now = searched.withColumn("component", F.col("doc_id")) if components is None else (
-            searched.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id")))
-        rows = (now.select("doc_id", "component", "n_shingles", "signature", "orders")
-                .mapInArrow(_tree_rows(trees), "label binary, doc_id long, component long, sketch binary"))
-        # Over all documents a run may be cut between two tasks; the next pass then gets it whole.
-        rows = rows.repartition(F.substring("label", 1, 4 * (_PREFIX + 1))) if whole else rows.repartitionByRange("label", "doc_id")
-        near_by = materialize(rows.sortWithinPartitions("label", "doc_id")
-                              .mapInArrow(_neighbours(near, far, percent, whole), "u long, v long, orders long")
-                              .groupBy("u", "v").agg(F.bit_or("orders").alias("orders")), "neighbours")
-        pairs = near_by.where("u < v").select("u", "v")
-        ids = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-        sets = materialize(texts.join(ids, "doc_id").mapInArrow(_set_rows(shingle_words), "doc_id long, shingles binary"), "sets")
-        found = materialize(
-            pairs.join(sets.select(F.col("doc_id").alias("u"), F.col("shingles").alias("a")), "u")
-            .join(sets.select(F.col("doc_id").alias("v"), F.col("shingles").alias("b")), "v")
-            .select("u", "v", "a", "b").mapInArrow(_confirmed(percent), "u long, v long"), "links")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
+    components = None
+    for trees, reach, longest in ((_FIRST_TREES, 1, None), (_TREES, _SHORT - 1, _SHORT)):
+        near_by = materialize(_orders(firsts, components, trees).repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
+                              .mapInArrow(_neighbours(reach, longest, percent), "u long, v long").distinct(), "neighbours")
+        pairs = near_by.where("u < v")
+        dense = near_by.where("u = v").select(F.col("u").alias("doc_id"))
+        if not dense.isEmpty():
+            found = _dense_pairs(texts, firsts.join(dense, "doc_id"), components, shingle_words, percent)
+            pairs = materialize(pairs.union(found).distinct(), "pairs")
+        links = _links(texts, pairs, shingle_words, percent)
+        if not links.isEmpty():
+            if components is not None:
+                links = links.union(components.select("node", "component"))
             components = materialize(connected_components(links), "components")
-        if trees < _TREES:
-            trees, far = _TREES, 2
-            continue
-        dense = near_by.where("u = v").select(F.col("u").alias("doc_id"), "orders")
-        if dense.isEmpty():
-            break
-        searched = firsts.join(dense, "doc_id")
-        near, far, whole = far + 1 if whole else 1, far * _GROWTH, True
     if components is None:
         grouped = members.withColumn("component_id", F.col("first_id"))
     else:

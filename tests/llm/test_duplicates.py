@@ -99,6 +99,29 @@ def test_links_between_pages_of_one_template(spark):
     assert got == {i: i - i % 2 for i in range(400)}
 
 
+def test_dense_regions_are_connected_by_as_few_links_as_needed():
+    rng = np.random.default_rng(5)
+    base = rng.choice(10**6, 100, replace=False)
+    sets = []
+    for i in range(120):  # copies of one text with 5 to 40 other shingles each, and a few empty ones
+        own = np.concatenate([rng.permutation(base)[rng.integers(5, 40):], rng.integers(10**6, 10**9, 10)])
+        sets.append(np.unique(own) if i % 30 else own[:0])
+    groups = np.where(np.arange(120) % 3 == 1, 1000, np.arange(120))
+    alike = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b)) > 0
+
+    def joined(links):
+        label = groups.copy()
+        for a, b in links:
+            label[label == label[b]] = label[a]
+        return {tuple(np.flatnonzero(label == x)) for x in set(label)}
+
+    bounds = np.cumsum([0, *map(len, sets)])
+    got = list(near_duplicates._links_within(np.concatenate(sets).astype("<u4"), bounds, groups, 75))
+    assert all(alike(sets[a], sets[b]) for a, b in got)
+    want = joined([(a, b) for a in range(120) for b in range(a) if alike(sets[a], sets[b])])
+    assert joined(got) == want and len(got) == len(set(groups)) - len(want) > 10
+
+
 def test_sketches_lose_no_more_links_than_the_orders():
     n, agree = near_duplicates._VALUES, 0.75 + 0.25 / 16  # two values of a pair at 0.75 are equal in four bits so often
     values = np.zeros((n + 1, n), np.uint32)
