@@ -103,8 +103,8 @@ def test_dense_regions_are_connected_by_as_few_links_as_needed():
     rng = np.random.default_rng(5)
     base = rng.choice(10**6, 100, replace=False)
     sets = []
-    for i in range(120):  # copies of one text with 5 to 40 other shingles each, and a few empty ones
-        own = np.concatenate([rng.permutation(base)[rng.integers(5, 40):], rng.integers(10**6, 10**9, 10)])
+    for i in range(120):  # copies of one text with 2 to 19 shingles less and 5 other ones each, and a few empty ones
+        own = np.concatenate([rng.permutation(base)[rng.integers(2, 20):], rng.integers(10**6, 10**9, 5)])
         sets.append(np.unique(own) if i % 30 else own[:0])
     groups = np.where(np.arange(120) % 3 == 1, 1000, np.arange(120))
     alike = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b)) > 0
