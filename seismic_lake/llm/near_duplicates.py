@@ -273,12 +273,12 @@ def _orders(docs: DataFrame, components: DataFrame | None, trees: int) -> DataFr
             .mapInArrow(_tree_rows(trees), "label binary, doc_id long, component long, sketch binary"))
 
 
-def _dense_pairs(texts: DataFrame, docs: DataFrame, components: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Pairs that connect the documents of dense regions, found on their sets."""
-    rows = materialize(_orders(docs, components, _DENSE_TREES).select(
+def _dense_pairs(texts: DataFrame, docs: DataFrame, dense: DataFrame, components: DataFrame | None, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs that connect the documents of dense regions, found on their sets; ``dense`` has the documents' ids."""
+    rows = materialize(_orders(docs.join(dense, "doc_id"), components, _DENSE_TREES).select(
         "label", "doc_id", "component", F.substring("label", 1, 4 * (_DENSE_PREFIX + 1)).alias("run")), "dense_rows")
     apart = rows.groupBy("run").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    sets = materialize(texts.join(docs.select("doc_id"), "doc_id").dropDuplicates(["doc_id"])
+    sets = materialize(texts.join(dense, "doc_id").dropDuplicates(["doc_id"])
                        .mapInArrow(_set_rows(shingle_words, short=True), "doc_id long, shingles binary"), "dense_sets")
     return (rows.join(apart, "run", "left_semi").drop("run").join(sets, "doc_id")
             .repartitionByRange("label", "doc_id").sortWithinPartitions("label", "doc_id")
@@ -313,7 +313,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         pairs = near_by.where("u < v")
         dense = near_by.where("u = v").select(F.col("u").alias("doc_id"))
         if not dense.isEmpty():
-            found = _dense_pairs(texts, firsts.join(dense, "doc_id"), components, shingle_words, percent)
+            found = _dense_pairs(texts, firsts, dense, components, shingle_words, percent)
             pairs = materialize(pairs.union(found).distinct(), "pairs")
         links = _links(texts, pairs, shingle_words, percent)
         if not links.isEmpty():
