@@ -4,9 +4,11 @@ Texts are compared as templates: numbers, units and names become typed
 placeholders, and the rest is compared without case and punctuation.  Windows
 of template words are joined by hash.  What stood in the placeholders must then
 match consistently: one value of the item always meets the same value of the
-document.  A capitalised word that opens a sentence may be a name or not, so it
-is read both ways.  Windows of little but placeholders, and items shorter than a
-window inside longer documents, are compared by their very words.
+document.  A capitalised word that opens a sentence may be a name or not.  In the
+few items it is read both ways; in documents it is a placeholder like any
+capitalised word, so each window is hashed once, and the words are compared
+afterwards.  Windows of little but placeholders, and items shorter than a window
+inside longer documents, are compared by their very words.
 """
 
 from __future__ import annotations
@@ -64,7 +66,7 @@ class _Templates:
         opens[1:] = rows[:-1, 2] != 0
         opens[bounds[:-1][np.diff(bounds) > 0]] = True
         opens &= rows[:, 1] == _NAME_SLOT
-        return rows[:, 0].copy(), np.where(opens, _PLAIN, rows[:, 1]).astype(np.uint64), opens, bounds
+        return rows[:, 0].copy(), rows[:, 1].copy(), opens, bounds
 
 
 def _row_hashes(rows: np.ndarray) -> np.ndarray:
@@ -97,6 +99,8 @@ def _name_readings(at: np.ndarray, length: int, labels: np.ndarray, slots: np.nd
 def _windows(size: int, wanted: np.ndarray | None = None, lengths: tuple[int, ...] = ()):
     """Windows of each text, with the values in their slots; given ``wanted``, only those that it may hold.
 
+    ``exact`` marks windows that have no template, only their very words.
+
     Without ``wanted`` the texts are items: one shorter than a window is a window
     of its own length.  Otherwise they are searched for items of these ``lengths`` too.
     """
@@ -105,42 +109,55 @@ def _windows(size: int, wanted: np.ndarray | None = None, lengths: tuple[int, ..
         for batch in W.slices(batches, "text", 1 << 20):
             ids = batch.column("doc_id").to_numpy()
             values, kinds, opens, bounds = templates(batch.column("text").cast(pa.large_binary()).to_pylist())
-            slots, counts = kinds != _PLAIN, np.diff(bounds)
-            labels = np.where(slots, kinds, values)
-            # The lowest bit of a slot's value says that it is a sentence opener read as a name.
-            values_even = values & ~np.uint64(1)
-            in_slots = np.concatenate([[0], np.cumsum(slots)])
+            counts, in_opens = np.diff(bounds), np.concatenate([[0], np.cumsum(opens)])
 
-            def found(at, hashes, length, exact, names=None):
+            def found(at, hashes, length, verbatim, names=None):
                 if wanted is not None:
                     keep = wanted[hashes >> np.uint64(64 - _FILTER_BITS)]
                     at, hashes, names = at[keep], hashes[keep], names if names is None else names[keep]
                 inside = at[:, None] + np.arange(length)
                 # Case decides what is a name, but not what the very words are.
-                filled = slots[inside] & ~(exact & (kinds[inside] == _NAME_SLOT))
-                value = values_even[inside]
+                filled = slots[inside] & ~(verbatim & (kinds[inside] == _NAME_SLOT))
+                value = marked[inside]
                 if names is not None:
                     np.put_along_axis(filled, names, True, 1)
                     np.put_along_axis(value, names, np.take_along_axis(value, names, 1) | np.uint64(1), 1)
                 text = np.searchsorted(bounds, at, "right") - 1
                 ends = np.concatenate([[0], np.cumsum(filled.sum(1))]).astype(np.int32)
+                exact = 2 * (in_slots[at + length] - in_slots[at]) > length if length == size else np.full(len(at), verbatim)
                 return pa.RecordBatch.from_arrays(
                     [pa.array(ids[text]), pa.array(hashes.view(np.int64)), pa.array(at - bounds[text]),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(value[filled].view(np.int64))),
-                     pa.array(np.full(len(at), exact)), pa.array(np.full(len(at), length))],
+                     pa.array(exact), pa.array(np.full(len(at), length))],
                     ["id", "window", "place", "slots", "exact", "length"])
 
             for length in range(1, size + 1) if wanted is None else (*lengths, size):
+                # Openers are names in the many windows of documents; items and short documents are read both ways.
+                both_ways = wanted is None or length < size
+                slots = (kinds != _PLAIN) & ~(opens & both_ways)
+                labels = np.where(slots, kinds, values)
+                in_slots = np.concatenate([[0], np.cumsum(slots)])
+                # The lowest bit of a slot's value says that it is a sentence opener read as a name.
+                marked = values & ~np.uint64(1) | (slots & opens)
                 every = W.inside(bounds, length)[0]
                 whole = every if length == size else bounds[:-1][counts == length]
+                taken = in_slots[whole + length] - in_slots[whole]
                 # As a template, a window of little but slots would fit anything.
-                open_ = 2 * (in_slots[whole + length] - in_slots[whole]) <= length
-                at = whole[open_]
+                open_ = 2 * taken <= length
+                # Without slots, a document's window is the same template as its very words.
+                at = whole[open_ & (both_ways | (taken > 0))]
                 if len(at):
                     yield found(at, W.window_hashes(labels, length)[at], length, False)
-                    for start, hashes, names in _name_readings(at, length, labels, slots, opens):
-                        yield found(start, hashes, length, False, names)
-                at = every if wanted is not None else whole[~open_] if length == size else whole
+                    if both_ways:
+                        for start, hashes, names in _name_readings(at, length, labels, slots, opens):
+                            yield found(start, hashes, length, False, names)
+                if wanted is not None:
+                    at = every
+                elif length == size:
+                    # Openers may be too many for a template of the document.
+                    at = whole[~open_ | (in_opens[whole + length] > in_opens[whole])]
+                else:
+                    at = whole
                 if len(at):
                     yield found(at, W.window_hashes(values, length)[at], length, True)
     return run
@@ -172,8 +189,9 @@ always meets the same value there.  An item shorter than a window is held
     given = item_windows.select(F.col("id").alias("item_id"), "window", F.col("place").alias("item_place"), F.col("slots").alias("given"),
                                 F.col("exact").alias("item_exact"))
     is_opener = lambda value: value.bitwiseAND(F.lit(1)) == 1
-    # Each stretch is judged with and without openers read as names: where these do not match consistently, the rest still can.
-    named = F.exists("given", is_opener) | F.exists("slots", is_opener)
+    # Each stretch is judged with and without openers that differ: where these do not match consistently, the rest still can.
+    named = F.exists(F.arrays_zip("given", F.col("slots").alias("found")), lambda v: (is_opener(v["given"]) | is_opener(v["found"]))
+                     & (F.shiftright(v["given"], 1) != F.shiftright(v["found"], 1)))
     # Windows of one occurrence keep their distance to the item's own places.
     stretch = ["doc_id", "item_id", "shift", "names"]
     pairs = materialize(held.join(given, "window").select(

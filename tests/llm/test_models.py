@@ -152,3 +152,11 @@ def test_short_items_are_found_inside_longer_documents(spark):
     fill = "some other words that stand around here "
     texts = [fill + items[0] + " " + fill, fill + "what is the capital of Spain? " + fill, fill + items[1], fill + "What is 5 plus 8?", "What is 6 plus 8?"]
     assert leaks(spark, items, texts) == {(0, 0): False, (2, 1): False, (4, 1): True}
+
+
+def test_openers_may_lose_their_capital(spark):
+    # Made-up exam question of short sentences, once inside a sentence and once with other values.
+    item = "Mix flour with 3 eggs in a bowl. Then wait until the dough has doubled. Now bake it for 40 minutes and let it rest."
+    fill = "some other words that stand around here "
+    texts = [fill + item.lower().replace(".", ",") + " " + fill, fill + item.replace("3", "5").replace("40", "65") + " " + fill, fill * 4]
+    assert leaks(spark, [item], texts) == {(0, 0): False, (1, 0): True}
