@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seismic_lake.functions import bad_number, epoch_ms_to_utc_text, loose_float
+from seismic_lake.functions import bad_number, epoch_ms_to_utc_text, event_date, loose_float
 from seismic_lake.operators.features import event_columns, feature_reasons
 from seismic_lake.schemas import EVENT_COLUMNS, FLOAT_PROPERTIES
 
@@ -115,6 +115,26 @@ def event_versions(messages: DataFrame) -> DataFrame:
         "id", "message_id", *EVENT_COLUMNS, F.col("received_at").alias("valid_from"), F.coalesce(following, "later").alias("valid_to"))
 
 
+def daily_report_restatements(versions: DataFrame) -> DataFrame:
+    """Each day's first report beside today's figures for the same day.
+
+    ``versions`` comes from :func:`event_versions`.  The first report is drawn up
+    at the midnight (UTC) that ends the day and sees the versions valid then.  As
+    a version belongs to one day, it alone tells whether either report counts it.
+    Deleted events and those without a time are in neither.
+    """
+    day = event_date("time")
+    rows = versions.where(F.col("time").isNotNull() & ~F.col("status").eqNullSafe("deleted")).select(
+        day.alias("event_date"), "mag", F.col("valid_to").isNull().alias("final"),
+        ((F.unix_date(day).cast("long") + 1) * 86_400_000_000).alias("report"),
+        F.unix_micros("valid_from").alias("start"), F.unix_micros("valid_to").alias("end"))
+    rows = rows.withColumn("first", (F.col("start") <= F.col("report")) & (F.col("end").isNull() | (F.col("end") > F.col("report"))))
+    figures = {"events": lambda seen: F.count(F.when(seen, 1)), "avg_mag": lambda seen: F.avg(F.when(seen, F.col("mag").cast("double"))),
+               "max_mag": lambda seen: F.max(F.when(seen, F.col("mag")))}
+    return rows.where("first or final").groupBy("event_date").agg(
+        *[figure(F.col(report)).alias(f"{report}_{name}") for name, figure in figures.items() for report in ("first", "final")])
+
+
 def revision_history(messages: DataFrame) -> DataFrame:
     """Per id: revision count, first and last revision, final status, receive span."""
     rows = _revision_rows(messages)
@@ -187,5 +207,5 @@ def distinct_place_areas(events: DataFrame, rule, name: str = "area") -> DataFra
 __all__ = [
     "well_formed", "loose_number_cast", "event_time_utc", "latest_by_id", "merge_latest", "latest_view",
     "revision_history", "review_latency", "magnitude_revision_model", "distinct_place_areas", "revision_rows",
-    "latest_aggregates", "event_versions",
+    "latest_aggregates", "event_versions", "daily_report_restatements",
 ]

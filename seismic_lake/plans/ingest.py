@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from seismic_lake.functions import area_after_of, event_date
 from seismic_lake.operators import documents as D
+from seismic_lake.operators import snapshots as S
 from seismic_lake.operators.features import (
     classify_replies,
     event_columns,
@@ -334,3 +335,19 @@ def feed_overlap(spark: SparkSession, root: str) -> DataFrame:
         F.min("run_date").alias("first_run_date"),
         F.max("run_date").alias("last_run_date"),
     )
+
+
+def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of time that no loadable document of an endpoint covers, where events may be missing."""
+    doc = F.col("doc")
+    docs = landed_documents(spark, root).where(doc["features"].isNotNull() & ~D.has_malformed_feature("doc"))
+    windows = read_table(spark, root, "feed_sources").select("source_id", "window_days")
+    return S.coverage_gaps(docs.select("source_id", "fetched_at").join(windows, "source_id"))
+
+
+def snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Events added, revised or withdrawn from each document of an endpoint to its next."""
+    rows = D.document_event_rows(landed_documents(spark, root), ["source_id", "run_date", "fetched_at"]).select(
+        "source_id", "run_date", "fetched_at", "net", "code", "updated", "time", "mag", "status")
+    # Written once: the snapshots and the events are both taken from these narrow rows.
+    return S.snapshot_changes(materialize(rows, "listed_events"), read_table(spark, root, "feed_sources"))

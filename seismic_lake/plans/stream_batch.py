@@ -45,6 +45,11 @@ def event_versions(spark: SparkSession, root: str) -> DataFrame:
     return M.event_versions(messages(spark, root))
 
 
+def daily_report_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How far each day's first report differs from today's figures, as events arrive late, are revised or deleted."""
+    return M.daily_report_restatements(M.event_versions(messages(spark, root)))
+
+
 def review_latency(spark: SparkSession, root: str) -> DataFrame:
     return M.review_latency(messages(spark, root))
 
