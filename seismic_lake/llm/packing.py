@@ -20,12 +20,17 @@ _TOP = np.uint64(60)
 def _fits(values: np.ndarray) -> np.ndarray:
     """The selector at each position: the largest count whose numbers all fit."""
     selector = np.full(len(values), _ESCAPE, np.uint8)
+    largest = int(values.max(initial=0))
     for number, count in reversed(list(enumerate(COUNTS, 1))):
         n = len(values) - count + 1
         if n <= 0:
             break
+        if largest >> 60 // count == 0:
+            selector[:n] = number
+            continue
         # A window is good if no too-wide number lies in it.
-        wide = np.concatenate([[0], np.cumsum(values >> np.uint64(60 // count) != 0)])
+        wide = np.zeros(len(values) + 1, np.int32)
+        np.cumsum(values >= np.uint64(1 << 60 // count), out=wide[1:])
         good = wide[count:] == wide[:-count]
         if not good.any():
             break
@@ -33,13 +38,13 @@ def _fits(values: np.ndarray) -> np.ndarray:
     return selector
 
 
-def _followed(after: list[int]) -> np.ndarray:
-    """The positions met from 0 on when each names the next."""
-    at, i, end = [], 0, len(after)
+def _followed(steps: bytes) -> np.ndarray:
+    """The positions met from 0 on when each says how far the next one is."""
+    at, i, end = [], 0, len(steps)
     add = at.append
     while i < end:
         add(i)
-        i = after[i]
+        i += steps[i]
     return np.array(at, np.int64)
 
 
@@ -47,8 +52,7 @@ def pack(values: np.ndarray) -> np.ndarray:
     """Pack one block of unsigned numbers."""
     values = values.astype(np.uint64)
     selector = _fits(values)
-    step = np.array([0, *COUNTS, 1])[selector]
-    at = _followed((np.arange(len(values)) + step).tolist())
+    at = _followed(np.array([0, *COUNTS, 1], np.uint8)[selector].tobytes())
     chosen = selector[at]
     escaped = chosen == _ESCAPE
     place = np.arange(len(at)) + np.cumsum(escaped) - escaped
