@@ -2,7 +2,9 @@
 
 The state store keeps four values per event, those of its current revision.
 Each arriving message is compared with them on the executor that holds the
-event's state, so nothing earlier is read again.
+event's state, so nothing earlier is read again.  Events share state entries by
+the hash of their id: handing an entry to Python costs far more than
+comparing a message, and most events have only a few messages.
 """
 
 from __future__ import annotations
@@ -24,30 +26,34 @@ _SCHEMA = T.StructType([
     T.StructField("old_status", T.StringType()), T.StructField("new_status", T.StringType()),
     T.StructField("downgrade", T.BooleanType()),
 ])
-_STATE = "updated_ms long, message_id long, mag double, status string"
+# The current revisions of the events of one entry, as parallel lists.
+_STATE = "id array<string>, updated_ms array<long>, message_id array<long>, mag array<double>, status array<string>"
+# Entries that the events are spread over.  A batch rewrites the entries it
+# touches, so they must stay small; a checkpoint is bound to this number.
+_ENTRIES = 1 << 12
 # Stands for a missing update time, which ranks below all others.
 _NO_TIME = -(1 << 63)
 
 
-def _known(value):
-    """``value``, or None for the missing values of pandas."""
-    return None if pd.isna(value) else value
+def _values(column: pd.Series) -> list:
+    """The values of a column, with None for the missing values of pandas."""
+    return column.astype(object).where(column.notna(), None).tolist()
 
 
-def _changes(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Compare one event's new messages, in order of arrival, with its current revision."""
+def _changes(key: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Compare the new messages of one entry's events, in order of arrival, with the events' current revisions."""
     rows = pd.concat(parts).sort_values(["received_us", "message_id"])
-    current, out = state.getOption, []
-    for received_us, message_id, updated_ms, mag, status in rows[["received_us", "message_id", "updated_ms", "mag", "status"]].itertuples(index=False):
-        if current is not None and (updated_ms, message_id) <= (current[0], current[1]):
-            continue  # stale, or a replay
-        mag, status = _known(mag), _known(status)
-        if current is not None:
-            old_mag, old_status = _known(current[2]), _known(current[3])
-            if old_mag != mag or old_status != status:
-                out.append((key[0], message_id, received_us, old_mag, mag, old_status, status))
-        current = (int(updated_ms), int(message_id), mag, status)
-    state.update(current)
+    current = {event: revision for event, *revision in zip(*state.get)} if state.exists else {}
+    out = []
+    for event, received_us, *new in zip(*[_values(rows[c]) for c in ("id", "received_us", "updated_ms", "message_id", "mag", "status")]):
+        old = current.get(event)
+        if old is not None:
+            if new[:2] <= old[:2]:
+                continue  # stale, or a replay
+            if new[2:] != old[2:]:
+                out.append((event, new[1], received_us, old[2], new[2], old[3], new[3]))
+        current[event] = new
+    state.update(tuple(map(list, zip(*[(event, *revision) for event, revision in current.items()]))))
     if out:
         yield pd.DataFrame(out, columns=["id", "message_id", "received_us", "old_mag", "new_mag", "old_status", "new_status"])
 
@@ -57,14 +63,14 @@ def revision_changes(stream: DataFrame) -> DataFrame:
 
     A message is current if its ``updated`` (null lowest), then ``message_id``,
     is larger than the current one's; others are stale and change nothing.
-    The messages that one micro-batch brings of one event are sorted in one
-    task: bound a backlog by files per trigger.
+    The messages that one micro-batch brings of one entry's events are sorted in
+    one task: bound a backlog by files per trigger.
     """
     rows = revision_rows(stream).select(
         "id", "message_id", F.unix_micros("received_at").alias("received_us"), "mag", "status",
-        F.coalesce("updated_ms", F.lit(_NO_TIME)).alias("updated_ms"))
+        F.coalesce("updated_ms", F.lit(_NO_TIME)).alias("updated_ms"), F.pmod(F.xxhash64("id"), F.lit(_ENTRIES)).alias("entry"))
     out = "id string, message_id long, received_us long, old_mag float, new_mag float, old_status string, new_status string"
-    changes = rows.groupBy("id").applyInPandasWithState(_changes, out, _STATE, "append", GroupStateTimeout.NoTimeout)
+    changes = rows.groupBy("entry").applyInPandasWithState(_changes, out, _STATE, "append", GroupStateTimeout.NoTimeout)
     lower = F.coalesce(F.col("new_mag") < F.col("old_mag"), F.lit(False))
     return changes.withColumn("received_at", F.timestamp_micros("received_us")).withColumn("downgrade", lower).select(*_SCHEMA.names)
 
