@@ -9,17 +9,18 @@ place and day:
    ``CELL_KM`` tall and wide, so two events of one group are within
    ``2 * CELL_KM`` and less than a day apart: every group is a clique and
    becomes one graph node, however many events a swarm puts into it.
-2. Pairs of occupied cells within reach are classified from their corners.
-   When every point of one cell is within the radius of every point of the
-   other, their groups link on the time test alone, which the groups' first
-   and last times decide.  These links give first components.
-3. Only cell pairs on the edge of the radius need a closer look, and only for
-   groups that step 2 left in different components; in a swarm, step 2 has
-   already merged nearly everything.  One pair of events within reach links two
-   groups, so both are split into ever smaller boxes of place and time: boxes
-   too far apart are dropped, and few events are left to compare by the time
-   boxes are small.  A dense ring at the radius costs about its own size.
-4. Components of both steps come from :func:`connected_components`.
+2. Groups near each other meet in blocks of ``BLOCK_KM`` and ``BLOCK_DAYS``.
+   The extent of their events decides most pairs: linked for sure, or out of
+   reach.  Each group first keeps its link to the least group only; what these
+   links leave apart is then joined by one link per pair of components.  So
+   there are about as many links as groups, however densely those lie.
+3. Pairs on the edge of the radius need a closer look only where step 2 left
+   their groups in different components; in a swarm, it has already merged
+   nearly everything.  One pair of events within reach links two groups, so both
+   are split into ever smaller boxes of place and time: boxes too far apart are
+   dropped, and few events are left to compare by the time boxes are small.  A
+   dense ring at the radius costs about its own size.
+4. Components of all steps come from :func:`connected_components`.
 """
 
 from __future__ import annotations
@@ -40,11 +41,13 @@ WINDOW_S = 24 * 3600
 # Height and width of a grid cell: two points of one cell are within
 # 2 * CELL_KM (along a meridian, then along a parallel), below the radius.
 CELL_KM = 2.5
-# Cell pairs whose bound on the farthest distance comes this close to the
-# radius are checked event by event, which absorbs rounding in the bound.
-_SURE_MARGIN_KM = 0.001
-# Near the poles cells grow wide; they are always checked event by event.
-_POLAR_LAT = 85.0
+# Side and length of the blocks in which groups meet.  Larger blocks copy fewer
+# groups over their borders, smaller ones compare fewer groups out of reach.
+BLOCK_KM = 50.0
+BLOCK_DAYS = 3
+# Group pairs whose distance comes this close to the radius are checked event by
+# event.  That absorbs rounding, and that a straight line is shorter than an arc.
+_MARGIN_KM = 0.001
 
 # Event pairs of two boxes that are compared rather than splitting the boxes
 # further, how often boxes are halved at most (then a side is below a second and
@@ -54,8 +57,6 @@ _MAX_LEVEL = 20
 _ROUNDING_KM = 1e-6
 
 _CELL_LAT_DEG = math.degrees(CELL_KM / EARTH_RADIUS_KM)
-_REACH_LAT_DEG = math.degrees(RADIUS_KM / EARTH_RADIUS_KM)
-_REACH_BANDS = math.ceil(_REACH_LAT_DEG / _CELL_LAT_DEG) + 1
 _DAY_OFFSET = 1 << 19
 
 
@@ -78,10 +79,6 @@ def _width_deg(band: Column) -> Column:
     return F.least(F.lit(360.0), F.degrees(F.lit(CELL_KM / EARTH_RADIUS_KM) / cos_max))
 
 
-def _n_cells(band: Column) -> Column:
-    return F.ceil(F.lit(360.0) / _width_deg(band)).cast("int")
-
-
 def _cell(lon: Column, band: Column) -> Column:
     return F.floor(F.pmod(lon + F.lit(180.0), F.lit(360.0)) / _width_deg(band)).cast("int")
 
@@ -104,114 +101,50 @@ def _points(latest: DataFrame) -> DataFrame:
     return pts.withColumn("node", _node(F.col("band"), F.col("cell"), F.col("day")))
 
 
-def _with_box(cells: DataFrame, band: str = "band", cell: str = "cell", prefix: str = "") -> DataFrame:
-    """Add the cell's box: ``lat0``, ``lat1``, ``lon0``, ``lon1`` (with ``prefix``)."""
-    b = F.col(band)
-    w = f"{prefix}width"
-    out = cells.withColumn(w, _width_deg(b))
-    out = out.withColumns({
-        f"{prefix}lat0": b * F.lit(_CELL_LAT_DEG),
-        f"{prefix}lat1": (b + 1) * F.lit(_CELL_LAT_DEG),
-        f"{prefix}lon0": F.col(cell) * F.col(w) - F.lit(180.0),
-    })
-    return out.withColumn(f"{prefix}lon1", F.least(F.col(f"{prefix}lon0") + F.col(w), F.lit(180.0)))
-
-
-def _reachable_cells(cells: DataFrame) -> DataFrame:
-    """Each occupied cell with every cell that may hold a point within reach of it."""
-    boxed = _with_box(cells)
-    bands = boxed.select(
-        "*", F.explode(F.sequence(F.col("band") - _REACH_BANDS, F.col("band") + _REACH_BANDS)).alias("nb"))
-    bands = bands.withColumns({
-        "nb_lat0": F.col("nb") * F.lit(_CELL_LAT_DEG),
-        "nb_lat1": (F.col("nb") + 1) * F.lit(_CELL_LAT_DEG),
-        "nb_width": _width_deg(F.col("nb")),
-    })
-    gap = F.greatest(F.lit(0.0), F.col("nb_lat0") - F.col("lat1"), F.col("lat0") - F.col("nb_lat1"))
-    bands = bands.where((gap <= F.lit(_REACH_LAT_DEG)) & (F.col("nb_lat1") > -90.0) & (F.col("nb_lat0") < 90.0))
-    # Longitude reach at the far latitude of both bands.
-    far = F.least(F.lit(90.0), F.greatest(F.abs("lat0"), F.abs("lat1"), F.abs("nb_lat0"), F.abs("nb_lat1")))
-    ratio = F.lit(math.sin(RADIUS_KM / EARTH_RADIUS_KM)) / F.greatest(F.cos(F.radians(far)), F.lit(1e-12))
-    bands = bands.withColumn("dlon", F.when(ratio >= 1, F.lit(180.0)).otherwise(F.degrees(F.asin(ratio))))
-    bands = bands.withColumns({
-        "last": F.ceil(F.lit(360.0) / F.col("nb_width")).cast("int") - 1,
-        "xl": F.col("lon0") - F.col("dlon") + F.lit(180.0),
-        "xh": F.col("lon1") + F.col("dlon") + F.lit(180.0),
-    })
-    w, last, xl, xh = F.col("nb_width"), F.col("last"), F.col("xl"), F.col("xh")
-    main = F.sequence(F.greatest(F.lit(0), F.floor(xl / w).cast("int")), F.least(last, F.floor(xh / w).cast("int")))
-    low = F.when(xl < 0, F.sequence(F.least(last, F.floor((xl + 360.0) / w).cast("int")), last))
-    high = F.when(xh >= 360.0, F.sequence(F.lit(0), F.least(last, F.floor((xh - 360.0) / w).cast("int"))))
-    empty = F.array().cast("array<int>")
-    ranged = F.array_distinct(F.concat(F.coalesce(main, empty), F.coalesce(low, empty), F.coalesce(high, empty)))
-    span = F.when(F.col("dlon") >= 180.0, F.sequence(F.lit(0), last)).otherwise(ranged)
-    return bands.select("band", "cell", "nb", F.explode(span).alias("nc"))
-
-
-def _sure() -> Column:
-    """Whether every point of one cell lies within the radius of every point of the other.
-
-    hav(d / R) = hav(dlat) + cos(lat1) cos(lat2) hav(dlon) grows with each
-    term, so the largest latitude and longitude differences between the boxes,
-    with the largest cosine over both, bound the distance of any two points.
-    Reads the boxes ``lat0..lon1`` and ``b_lat0..b_lon1``.
-    """
-    c = F.col
-    dlat = F.greatest(F.abs(c("b_lat1") - c("lat0")), F.abs(c("lat1") - c("b_lat0")))
-    lo, hi = c("b_lon0") - c("lon1"), c("b_lon1") - c("lon0")
-    shift = F.lit(360.0) * F.round((lo + hi) / 2 / F.lit(360.0))
-    lo, hi = lo - shift, hi - shift
-    dlon = F.when((lo < -180.0) | (hi > 180.0), F.lit(180.0)).otherwise(F.greatest(F.abs(lo), F.abs(hi)))
-    low_lat, high_lat = F.least(c("lat0"), c("b_lat0")), F.greatest(c("lat1"), c("b_lat1"))
-    nearest = F.when((low_lat <= 0) & (high_lat >= 0), F.lit(0.0)).otherwise(
-        F.least(F.abs(low_lat), F.abs(high_lat)))
-    cos_max = F.cos(F.radians(nearest))
-    h = F.pow(F.sin(F.radians(dlat) / 2), 2) + cos_max * cos_max * F.pow(F.sin(F.radians(dlon) / 2), 2)
-    far = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
-    polar = F.greatest(F.abs(low_lat), F.abs(high_lat)) > F.lit(_POLAR_LAT)
-    return (far <= F.lit(RADIUS_KM - _SURE_MARGIN_KM)) & ~polar
-
-
-def _cell_pairs(pts: DataFrame) -> DataFrame:
-    """Occupied cell pairs within reach, each once (self pairs included), with ``sure``."""
-    cells = pts.select("band", "cell").distinct()
-    reach = _reachable_cells(cells)
-    other = cells.select(F.col("band").alias("nb"), F.col("cell").alias("nc"))
-    ordered = (F.col("band") < F.col("nb")) | ((F.col("band") == F.col("nb")) & (F.col("cell") <= F.col("nc")))
-    pairs = reach.where(ordered).join(other, ["nb", "nc"])
-    boxed = _with_box(_with_box(pairs), "nb", "nc", "b_")
-    return boxed.select("band", "cell", "nb", "nc", _sure().alias("sure"))
-
-
-def _group_pairs(pts: DataFrame) -> DataFrame:
-    """Pairs of groups in cell pairs within reach and on the same or adjacent days."""
-    groups = pts.groupBy("band", "cell", "day", "node").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
-    g1 = groups.select("band", "cell", "day", F.col("node").alias("u"), F.col("t0").alias("u0"),
-                       F.col("t1").alias("u1"))
-    g2 = groups.select(F.col("band").alias("nb"), F.col("cell").alias("nc"), F.col("day").alias("vday"),
-                       F.col("node").alias("v"), F.col("t0").alias("v0"), F.col("t1").alias("v1"))
-    # Materialised: one row per cell pair, read by both kinds of link below,
-    # and no filter on ``sure`` can be pushed into the neighbour enumeration.
-    cp = materialize(_cell_pairs(pts), "cell_pairs")
-    left = cp.join(g1, ["band", "cell"]).select(
-        "*", F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("off"))
-    left = left.withColumn("vday", F.col("day") + F.col("off"))
-    both = left.join(g2, ["nb", "nc", "vday"])
-    same_cell = (F.col("band") == F.col("nb")) & (F.col("cell") == F.col("nc"))
-    both = both.where(~same_cell | (F.col("off") == 1))
-    in_time = (
-        (F.col("off") == 0)
-        | ((F.col("off") == 1) & (F.col("v0") - F.col("u1") <= WINDOW_S))
-        | ((F.col("off") == -1) & (F.col("u0") - F.col("v1") <= WINDOW_S))
-    )
-    return both.select("u", "v", "sure", in_time.alias("in_time"))
+def _groups(pts: DataFrame) -> DataFrame:
+    """One row per group: the extent of its events in time and, in km from the Earth's centre, in space."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    pts = pts.withColumns({"x": EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon), "y": EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon),
+                           "z": EARTH_RADIUS_KM * F.sin(lat)})
+    extent = [f(c).alias(f"{c}{i}") for c in "xyzt" for i, f in enumerate((F.min, F.max))]
+    return pts.groupBy("node", "day").agg(*extent, F.count(F.lit(1)).alias("n"), F.min(F.concat("net", "code")).alias("first_id"))
+
 
+def _group_pairs(groups: DataFrame, linked: bool) -> DataFrame:
+    """Pairs of groups ``u`` and ``v`` of different components ``cu`` and ``cv``, each once.
 
-def _labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Component of every node in ``nodes`` (a node without edges is its own)."""
-    comp = connected_components(edges)
-    return (nodes.join(comp, "node", "left")
-            .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component")))
+    With ``linked``, those whose extents show that their events are linked,
+    else those where only the events can tell.
+    """
+    columns = ["node", "day", "component", *[f"{c}{i}" for c in "xyzt" for i in (0, 1)]]
+    c = F.col
+    # Every group is in the block of its least corner, and meets those of all blocks where a linked group can have its own.
+    block = {a: F.floor(c(f"{a}0") / BLOCK_KM) for a in "xyz"} | {"period": F.floor(c("day") / BLOCK_DAYS)}
+    far = groups.select(*[v.alias(k) for k, v in block.items()], *[c(x).alias(f"b_{x}") for x in columns])
+    near = groups.select(*columns)
+    for a in "xyz":
+        first, last = c(f"{a}0") - (RADIUS_KM + 2 * CELL_KM + _MARGIN_KM), c(f"{a}1") + (RADIUS_KM + _MARGIN_KM)
+        near = near.withColumn(a, F.explode(F.sequence(F.floor(first / BLOCK_KM), F.floor(last / BLOCK_KM))))
+    near = near.withColumn("period", F.explode(F.sequence(F.floor((c("day") - 1) / BLOCK_DAYS), F.floor(c("day") / BLOCK_DAYS))))
+
+    def squares(sides: list[Column]) -> Column:
+        return sides[0] * sides[0] + sides[1] * sides[1] + sides[2] * sides[2]
+
+    nearest = squares([F.greatest(F.lit(0.0), c(f"b_{a}0") - c(f"{a}1"), c(f"{a}0") - c(f"b_{a}1")) for a in "xyz"])
+    farthest = squares([F.greatest(c(f"b_{a}1") - c(f"{a}0"), c(f"{a}1") - c(f"b_{a}0")) for a in "xyz"])
+    sure = farthest <= (RADIUS_KM - _MARGIN_KM) ** 2
+    once = (c("b_day") < c("day")) | ((c("b_day") == c("day")) & (c("b_node") < c("node")))
+    return (near.join(far, [*block])
+            .where((c("component") != c("b_component")) & once & (c("t0") - c("b_t1") <= WINDOW_S) & (c("b_t0") - c("t1") <= WINDOW_S))
+            .where(sure if linked else ~sure & (nearest <= (RADIUS_KM + _MARGIN_KM) ** 2))
+            .select(c("node").alias("u"), c("b_node").alias("v"), c("component").alias("cu"), c("b_component").alias("cv")))
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups with the components that ``links`` between their components make."""
+    merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("into"))
+    out = groups.join(merged, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
+    return materialize(out, "groups")
 
 
 def _boxed(pts: DataFrame, level: int) -> DataFrame:
@@ -296,32 +229,21 @@ def aftershock_sequences(spark: SparkSession, latest: DataFrame) -> DataFrame:
     ``geometry``).
     """
     pts = materialize(_points(latest), "points")
-    nodes = pts.select("node").distinct()
-    pairs = materialize(_group_pairs(pts), "group_pairs")
+    groups = materialize(_groups(pts).withColumn("component", F.col("node")), "groups")
 
-    # Step 2: links decided by cells and time ranges alone.
-    sure = pairs.where(F.col("sure") & F.col("in_time")).select("u", "v")
-    first = materialize(_labels(nodes, sure), "first_components")
+    # Step 2: each group's link to the least group, then one link between any two components that those leave.
+    least = _group_pairs(groups, linked=True).groupBy(F.greatest("u", "v").alias("u")).agg(F.min(F.least("u", "v")).alias("v"))
+    groups = _merged(groups, least)
+    groups = _merged(groups, _group_pairs(groups, linked=True).select(F.col("cu").alias("u"), F.col("cv").alias("v")))
 
     # Step 3: only groups still apart.
-    c1 = first.select(F.col("node").alias("u"), F.col("component").alias("cu"))
-    c2 = first.select(F.col("node").alias("v"), F.col("component").alias("cv"))
-    open_pairs = (pairs.where(~F.col("sure")).select("u", "v").distinct()
-                  .join(c1, "u").join(c2, "v").where(F.col("cu") != F.col("cv")))
-    linked = _edge_links(pts, open_pairs).select(F.col("cu").alias("u"), F.col("cv").alias("v"))
-    linked = materialize(linked, "component_links")
-    if linked.isEmpty():
-        final = first.select("node", F.col("component").alias("sequence"))
-    else:
-        comps = first.select(F.col("component").alias("node")).distinct()
-        second = _labels(comps, linked)
-        renamed = second.select(F.col("node").alias("component"), F.col("component").alias("sequence"))
-        final = first.join(renamed, "component").select("node", "sequence")
-
-    tagged = pts.join(final, "node").select("net", "code", "sequence")
-    stats = tagged.groupBy("sequence").agg(
-        F.min(F.concat("net", "code")).alias("sequence_id"), F.count(F.lit(1)).alias("sequence_size"))
-    return tagged.join(stats, "sequence").select("net", "code", "sequence_id", "sequence_size")
+    open_pairs = materialize(_group_pairs(groups, linked=False), "open_pairs")
+    if not open_pairs.isEmpty():
+        groups = _merged(groups, _edge_links(pts, open_pairs).select(F.col("cu").alias("u"), F.col("cv").alias("v")))
+
+    stats = groups.groupBy("component").agg(F.min("first_id").alias("sequence_id"), F.sum("n").alias("sequence_size"))
+    of_group = groups.select("node", "component").join(stats, "component").drop("component")
+    return pts.select("net", "code", "node").join(of_group, "node").select("net", "code", "sequence_id", "sequence_size")
 
 
 def sequence_summary(sequences: DataFrame, latest: DataFrame, min_events: int = 2) -> DataFrame:
