@@ -68,3 +68,22 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     star = cur.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component"))
     roots = star.select(F.col("component").alias("node"), "component").distinct()
     return star.unionByName(roots).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def forest_roots(parents: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """The root above every node of a forest, as ``node`` and ``component``; roots are not listed.
+
+    ``parents`` links each node ``u``, once, to a lesser node ``v``.  Each round
+    links nodes to their parent's parent, which halves their way to the root.
+    That moves far less than :func:`connected_components`, which takes any links.
+    """
+    cur = materialize(parents.select("u", "v", F.lit(True).alias("open")), "parents")
+    for _ in range(max_rounds):
+        above = cur.select(F.col("u").alias("v"), F.col("v").alias("next"))
+        moved = cur.where("open").join(above, "v", "left").select(
+            "u", F.coalesce("next", "v").alias("v"), F.col("next").isNotNull().alias("open"))
+        # A node that has reached its root stays there and is only looked up.
+        cur = materialize(moved.unionByName(cur.where(~F.col("open"))), "parents")
+        if cur.where("open").isEmpty():
+            return cur.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    raise RuntimeError("the links are no forest")

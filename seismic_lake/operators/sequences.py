@@ -20,7 +20,8 @@ place and day:
    are split into ever smaller boxes of place and time: boxes too far apart are
    dropped, and few events are left to compare by the time boxes are small.  A
    dense ring at the radius costs about its own size.
-4. Components of all steps come from :func:`connected_components`.
+4. The links to the least group form a forest, so :func:`forest_roots` merges them;
+   all others go through :func:`connected_components`.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seismic_lake.functions.time import utc_text_to_seconds
-from seismic_lake.operators.graph import connected_components
+from seismic_lake.operators.graph import connected_components, forest_roots
 from seismic_lake.sources.tables import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -43,11 +44,12 @@ WINDOW_S = 24 * 3600
 CELL_KM = 2.5
 # Side and length of the blocks in which groups meet.  Larger blocks copy fewer
 # groups over their borders, smaller ones compare fewer groups out of reach.
-BLOCK_KM = 50.0
+BLOCK_KM = 100.0
 BLOCK_DAYS = 3
 # Group pairs whose distance comes this close to the radius are checked event by
-# event.  That absorbs rounding, and that a straight line is shorter than an arc.
-_MARGIN_KM = 0.001
+# event.  That absorbs the rounding of extents to floats, below a metre, and that
+# a straight line is shorter than an arc.
+_MARGIN_KM = 0.002
 
 # Event pairs of two boxes that are compared rather than splitting the boxes
 # further, how often boxes are halved at most (then a side is below a second and
@@ -88,6 +90,15 @@ def _node(band: Column, cell: Column, day: Column) -> Column:
             + day.cast("long") + _DAY_OFFSET)
 
 
+def _day(node: Column) -> Column:
+    return node.bitwiseAND((1 << 20) - 1) - _DAY_OFFSET
+
+
+def _block(x: Column, y: Column, z: Column, period: Column) -> Column:
+    """One number per block: along each axis there are fewer than 1,024, and fewer than 2 ** 20 periods."""
+    return (((x * 1024 + y) * 1024 + z) * (1 << 20) + period).alias("block")
+
+
 def _points(latest: DataFrame) -> DataFrame:
     pts = (
         latest.select("net", "code", utc_text_to_seconds(F.col("time")).alias("t"),
@@ -102,12 +113,15 @@ def _points(latest: DataFrame) -> DataFrame:
 
 
 def _groups(pts: DataFrame) -> DataFrame:
-    """One row per group: the extent of its events in time and, in km from the Earth's centre, in space."""
+    """One row per group: the extent of its events in time and, in km from the Earth's centre, in space.
+
+    Places are floats, as the extents are what is shuffled most.
+    """
     lat, lon = F.radians("lat"), F.radians("lon")
     pts = pts.withColumns({"x": EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon), "y": EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon),
                            "z": EARTH_RADIUS_KM * F.sin(lat)})
-    extent = [f(c).alias(f"{c}{i}") for c in "xyzt" for i, f in enumerate((F.min, F.max))]
-    return pts.groupBy("node", "day").agg(*extent, F.count(F.lit(1)).alias("n"), F.min(F.concat("net", "code")).alias("first_id"))
+    extent = [f(F.col(c).cast("long" if c == "t" else "float")).alias(f"{c}{i}") for c in "xyzt" for i, f in enumerate((F.min, F.max))]
+    return pts.groupBy("node").agg(*extent, F.count(F.lit(1)).alias("n"), F.min(F.concat("net", "code")).alias("first_id"))
 
 
 def _group_pairs(groups: DataFrame, linked: bool) -> DataFrame:
@@ -116,16 +130,18 @@ def _group_pairs(groups: DataFrame, linked: bool) -> DataFrame:
     With ``linked``, those whose extents show that their events are linked,
     else those where only the events can tell.
     """
-    columns = ["node", "day", "component", *[f"{c}{i}" for c in "xyzt" for i in (0, 1)]]
+    columns = ["node", "component", *[f"{c}{i}" for c in "xyzt" for i in (0, 1)]]
     c = F.col
     # Every group is in the block of its least corner, and meets those of all blocks where a linked group can have its own.
-    block = {a: F.floor(c(f"{a}0") / BLOCK_KM) for a in "xyz"} | {"period": F.floor(c("day") / BLOCK_DAYS)}
-    far = groups.select(*[v.alias(k) for k, v in block.items()], *[c(x).alias(f"b_{x}") for x in columns])
+    far = groups.select(_block(*[F.floor(c(f"{a}0") / BLOCK_KM) for a in "xyz"], F.floor(_day(c("node")) / BLOCK_DAYS)),
+                        *[c(x).alias(f"b_{x}") for x in columns])
     near = groups.select(*columns)
     for a in "xyz":
         first, last = c(f"{a}0") - (RADIUS_KM + 2 * CELL_KM + _MARGIN_KM), c(f"{a}1") + (RADIUS_KM + _MARGIN_KM)
         near = near.withColumn(a, F.explode(F.sequence(F.floor(first / BLOCK_KM), F.floor(last / BLOCK_KM))))
-    near = near.withColumn("period", F.explode(F.sequence(F.floor((c("day") - 1) / BLOCK_DAYS), F.floor(c("day") / BLOCK_DAYS))))
+    day = _day(c("node"))
+    near = near.withColumn("period", F.explode(F.sequence(F.floor((day - 1) / BLOCK_DAYS), F.floor(day / BLOCK_DAYS))))
+    near = near.select(_block(c("x"), c("y"), c("z"), c("period")), *columns)
 
     def squares(sides: list[Column]) -> Column:
         return sides[0] * sides[0] + sides[1] * sides[1] + sides[2] * sides[2]
@@ -133,16 +149,17 @@ def _group_pairs(groups: DataFrame, linked: bool) -> DataFrame:
     nearest = squares([F.greatest(F.lit(0.0), c(f"b_{a}0") - c(f"{a}1"), c(f"{a}0") - c(f"b_{a}1")) for a in "xyz"])
     farthest = squares([F.greatest(c(f"b_{a}1") - c(f"{a}0"), c(f"{a}1") - c(f"b_{a}0")) for a in "xyz"])
     sure = farthest <= (RADIUS_KM - _MARGIN_KM) ** 2
-    once = (c("b_day") < c("day")) | ((c("b_day") == c("day")) & (c("b_node") < c("node")))
-    return (near.join(far, [*block])
+    b_day = _day(c("b_node"))
+    once = (b_day < day) | ((b_day == day) & (c("b_node") < c("node")))
+    return (near.join(far, "block")
             .where((c("component") != c("b_component")) & once & (c("t0") - c("b_t1") <= WINDOW_S) & (c("b_t0") - c("t1") <= WINDOW_S))
             .where(sure if linked else ~sure & (nearest <= (RADIUS_KM + _MARGIN_KM) ** 2))
             .select(c("node").alias("u"), c("b_node").alias("v"), c("component").alias("cu"), c("b_component").alias("cv")))
 
 
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups with the components that ``links`` between their components make."""
-    merged = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("into"))
+def _merged(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The groups when each ``node`` of ``components``, one of their components, becomes part of ``component``."""
+    merged = components.select(F.col("node").alias("component"), F.col("component").alias("into"))
     out = groups.join(merged, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
     return materialize(out, "groups")
 
@@ -229,18 +246,23 @@ def aftershock_sequences(spark: SparkSession, latest: DataFrame) -> DataFrame:
     ``geometry``).
     """
     pts = materialize(_points(latest), "points")
-    groups = materialize(_groups(pts).withColumn("component", F.col("node")), "groups")
+    all_groups = materialize(_groups(pts), "groups")
+    groups = all_groups.drop("n", "first_id").withColumn("component", F.col("node"))
 
     # Step 2: each group's link to the least group, then one link between any two components that those leave.
     least = _group_pairs(groups, linked=True).groupBy(F.greatest("u", "v").alias("u")).agg(F.min(F.least("u", "v")).alias("v"))
-    groups = _merged(groups, least)
-    groups = _merged(groups, _group_pairs(groups, linked=True).select(F.col("cu").alias("u"), F.col("cv").alias("v")))
+    groups = _merged(groups, forest_roots(least))
+    left_apart = _group_pairs(groups, linked=True).select(F.col("cu").alias("u"), F.col("cv").alias("v"))
+    groups = _merged(groups, connected_components(left_apart))
 
     # Step 3: only groups still apart.
     open_pairs = materialize(_group_pairs(groups, linked=False), "open_pairs")
+    groups = groups.select("node", "component")
     if not open_pairs.isEmpty():
-        groups = _merged(groups, _edge_links(pts, open_pairs).select(F.col("cu").alias("u"), F.col("cv").alias("v")))
+        edge_links = _edge_links(pts, open_pairs).select(F.col("cu").alias("u"), F.col("cv").alias("v"))
+        groups = _merged(groups, connected_components(edge_links))
 
+    groups = groups.join(all_groups.select("node", "n", "first_id"), "node")
     stats = groups.groupBy("component").agg(F.min("first_id").alias("sequence_id"), F.sum("n").alias("sequence_size"))
     of_group = groups.select("node", "component").join(stats, "component").drop("component")
     return pts.select("net", "code", "node").join(of_group, "node").select("net", "code", "sequence_id", "sequence_size")
