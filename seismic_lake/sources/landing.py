@@ -1,17 +1,20 @@
 """Landing zone, silver snapshots and the event table on any Spark filesystem.
 
-Layout, each partitioned by ``feed``, ``source_id`` and ``run_date``:
+A slot is one endpoint's run date: ``feed``, ``source_id`` and ``run_date``.
 
 * ``<landing>/documents``: each landed reply as one line of JSON text, with its
-  ``doc_id`` and ``fetched_at``.
-* ``<silver>``: the flattened event rows of each loaded slot, with ``area``.
+  ``source_id``, ``doc_id`` and ``fetched_at``; partitioned by ``feed`` and
+  ``run_date``.
+* ``<silver>``: the flattened event rows of each loaded slot, with ``area``;
+  partitioned by slot.
 
 Beside them, ``<landing>/failed_replies`` and ``<landing>/loads`` report which
 replies could not land and what each load made of a slot.
 
-Writes use dynamic partition overwrite, so a run replaces only its own slots
-and a failed write leaves every other slot as it was.  Loads append to the event
-table or replace it as a whole.
+Writes use dynamic partition overwrite, so a run replaces only its own slots.
+Landing rewrites the folders of its run dates, other endpoints' replies
+included: two landings of one feed and run date must not overlap.  Loads append
+to the event table or replace it as a whole.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ import uuid
 from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +33,7 @@ from seismic_lake.schemas import EVENT_SCHEMA, LOADED_SCHEMA
 log = logging.getLogger(__name__)
 
 PARTITIONS = ("feed", "source_id", "run_date")
+LANDING_PARTITIONS = ("feed", "run_date")
 _PARTITION_FIELDS = [
     T.StructField("feed", T.StringType()),
     T.StructField("source_id", T.LongType()),
@@ -43,8 +47,15 @@ LANDING_SCHEMA = T.StructType([
 SILVER_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("area", T.StringType())] + _PARTITION_FIELDS)
 
 
-def _dynamic(df: DataFrame):
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS)
+def _dynamic(df: DataFrame, partitions: tuple[str, ...] = PARTITIONS):
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+
+
+def _existing(spark: SparkSession, *folders: str) -> list[str]:
+    """Those of ``folders`` that exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    return [f for f in folders if path(f).getFileSystem(conf).exists(path(f))]
 
 
 def one_line(body) -> F.Column:
@@ -57,9 +68,29 @@ def one_line(body) -> F.Column:
 
 
 def write_landing(replies: DataFrame, landing: str) -> None:
-    """Land one reply per slot (``feed``, ``source_id``, ``run_date``, ``doc_id``, ``fetched_at``, ``body``)."""
-    _dynamic(replies.select("doc_id", "fetched_at", one_line(F.col("body")).alias("body"), *PARTITIONS)).parquet(
-        f"{landing}/documents")
+    """Land one reply per slot (``feed``, ``source_id``, ``run_date``, ``doc_id``, ``fetched_at``, ``body``).
+
+    The replies of a run date share a folder, in few files however many
+    endpoints there are; those of other slots are written again with them.
+    """
+    rows = replies.select("doc_id", "fetched_at", one_line(F.col("body")).alias("body"), *PARTITIONS)
+    rows = rows.unionByName(_landed_beside(replies.select(*PARTITIONS), landing))
+    _dynamic(rows.hint("rebalance", *LANDING_PARTITIONS), LANDING_PARTITIONS).parquet(f"{landing}/documents")
+
+
+def _landed_beside(slots: DataFrame, landing: str) -> DataFrame:
+    """What other slots of the run dates of ``slots`` hold; none while nothing has landed."""
+    spark = slots.sparkSession
+    if not _existing(spark, f"{landing}/documents"):
+        return spark.createDataFrame([], LANDING_SCHEMA)
+    held = read_landing(spark, landing)
+    dates = [r.run_date for r in slots.select("run_date").distinct().collect()]
+    new = slots.select(*[F.col(c).alias(f"_{c}") for c in PARTITIONS])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PARTITIONS]
+    touched = F.col("run_date").isin(dates)
+    if None in dates:
+        touched |= F.col("run_date").isNull()
+    return held.where(touched).join(new, same, "left_anti")
 
 
 def append_report(rows: DataFrame, landing: str, name: str) -> None:
@@ -120,11 +151,21 @@ def empty_silver(spark: SparkSession, silver: str, slots: DataFrame) -> None:
     A partition overwrite replaces only partitions that receive rows, so each
     of these is overwritten by itself.  Only slots that still hold rows need
     it: those whose document had events in an earlier run and has none now.
+    Only the folders of ``slots`` are listed, not all of silver.
     """
+    if not _existing(spark, silver):
+        return
+    folders = _existing(spark, *[_silver_folder(silver, slot) for slot in slots.select(*PARTITIONS).toLocalIterator()])
+    if not folders:
+        return
+    held = spark.read.schema(SILVER_SCHEMA).option("basePath", silver).parquet(*folders)
     nothing = spark.createDataFrame([], T.StructType(SILVER_SCHEMA.fields[:-len(PARTITIONS)]))
-    for slot in read_silver(spark, silver, slots).select(*PARTITIONS).distinct().toLocalIterator():
-        folder = "/".join(f"{name}={quote(str(slot[name]), safe=' ')}" for name in PARTITIONS)
-        nothing.write.mode("overwrite").parquet(f"{silver}/{folder}")
+    for slot in held.select(*PARTITIONS).distinct().collect():
+        nothing.write.mode("overwrite").parquet(_silver_folder(silver, slot))
+
+
+def _silver_folder(silver: str, slot: Row) -> str:
+    return "/".join([silver, *[f"{name}={quote(str(slot[name]), safe=' ')}" for name in PARTITIONS]])
 
 
 # ------------------------------------------------------------- event table

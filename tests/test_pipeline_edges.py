@@ -172,6 +172,20 @@ def test_other_run_dates_untouched(spark, zone):
     assert "\n" not in landed.body and json.loads(landed.body)["features"][1]["id"] == "xx5"
 
 
+def test_endpoints_share_the_landing_folder_of_a_run_date(spark, zone):
+    landing = zone[0]
+    day = replies(spark, [document([feature(1)])])
+    fetched = day
+    for k in range(1, 5):
+        fetched = fetched.union(day.withColumn("source_id", F.lit(k + 1).cast("long")).withColumn("doc_id", F.lit(k).cast("long")))
+    ingest.land(spark, fetched, landing)
+    ingest.land(spark, replies(spark, [document([feature(2), feature(3)])], start=9), landing)
+    got = L.read_landing(spark, landing)
+    assert sorted((r.source_id, r.doc_id) for r in got.collect()) == [(1, 9), (2, 1), (3, 2), (4, 3), (5, 4)]
+    # One file for the run date, however many endpoints it has.
+    assert len(got.inputFiles()) == 1
+
+
 def test_catalog_table_append_and_replace(spark):
     from seismic_lake.sources.tables import scan
     from seismic_lake.schemas import TABLE_SCHEMA
